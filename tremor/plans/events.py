@@ -156,7 +156,7 @@ def upsert_catalog(catalog: DataFrame, messages: DataFrame, root: str, merged_at
     rows = flatten_messages(messages, FLAT_COLUMNS, keep=_VERSION_KEEP)
     latest = events.latest_versions(rows, FLAT_COLUMNS)
     merged = events.merge_catalog(catalog, latest, merged_at).select(*events.CATALOG_COLUMNS)
-    return versioned.write_version(merged, root, partition_by=["event_date"])
+    return versioned.write_version(merged, root, partition_by=["event_date"], cluster_by=["id"])
 
 
 def event_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +191,9 @@ def event_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     date; each load commits a complete new version of the table."""
     use_utc(spark)
     root = new_run_dir(spark, "event_table")
-    versioned.write_version(event_table_rows(feed_messages(spark, data_dir)), root, ["event_date"])
+    versioned.write_version(
+        event_table_rows(feed_messages(spark, data_dir)), root, ["event_date"], cluster_by=["partition", "offset"]
+    )
     return versioned.read_current(spark, root, event_table_schema()).select(*EVENT_TABLE_COLUMNS)
 
 
