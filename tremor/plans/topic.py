@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from tremor.functions.features import epoch_millis_to_timestamp
 from tremor.operators import reports
 from tremor.operators.messages import distinct_messages, flagged, flatten_messages
-from tremor.plans.flat_sql import FLAT_MESSAGES_SQL, FLAT_SELECT_LIST
+from tremor.plans.flat_sql import FLAT_MESSAGES_SQL, FLAT_SELECT_LIST, MESSAGE_DOCS_SQL
 from tremor.schema import (
     COORDINATE_COLUMNS,
     ENVELOPE_COLUMNS,
     FLAT_COLUMNS,
     MESSAGE_KEY_COLUMNS,
+    PROPERTY_FIELDS,
     REPORT_COLUMNS,
     TIME_FIRST_COLUMNS,
 )
@@ -297,3 +298,35 @@ def approx_magnitude_quantiles(spark: SparkSession, data_dir: str, accuracy: int
     return rows.agg(q.alias("q")).select(
         F.col("q")[0].alias("p05"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p95")
     )
+
+
+def _mistyped_sql() -> str:
+    checks = []
+    for key, _, kind in PROPERTY_FIELDS:
+        path = f"'$.properties.{key}'"
+        if kind == "double":
+            checks.append(f"coalesce(json_type(f, {path}), 'NULL') IN ('VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY')")
+        elif kind == "bigint":
+            checks.append(
+                f"coalesce(json_type(f, {path}), 'NULL') IN ('DOUBLE', 'VARCHAR', 'BOOLEAN', 'OBJECT', 'ARRAY') "
+                f"OR (json_type(f, {path}) = 'UBIGINT' AND TRY_CAST(json_extract(f, {path}) AS BIGINT) IS NULL)"
+            )
+    checks.append("coalesce(json_type(f, '$.properties'), 'NULL') NOT IN ('NULL', 'OBJECT')")
+    checks.append("coalesce(json_type(f, '$.geometry'), 'NULL') NOT IN ('NULL', 'OBJECT')")
+    checks.append("coalesce(json_type(f, '$.geometry.coordinates'), 'NULL') NOT IN ('NULL', 'ARRAY')")
+    checks.append("(json_type(f, '$.geometry.coordinates') = 'ARRAY' AND c IS NULL)")
+    return " OR ".join(f"coalesce({c}, false)" for c in checks)
+
+
+# A message is malformed when its value is not a JSON object or a known field is mistyped.
+MALFORMED_MESSAGES_SQL = (
+    "WITH "
+    + MESSAGE_DOCS_SQL
+    + f""",
+checked AS (
+  SELECT *, (f IS NULL OR {_mistyped_sql()}) AS malformed FROM coords
+)
+"""
+)
+
+PARSE_MALFORMED_SQL = MALFORMED_MESSAGES_SQL + 'SELECT "partition", "offset", malformed FROM checked'

@@ -14,14 +14,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that lands in fewer tasks than the cluster has cores.
+
+    A file written as one large row group is read by one task, which would
+    then parse every message alone.  When the scan already has at least one
+    split per core (any large table), this returns `df` unchanged and adds
+    no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event topic as exported to files: one row per delivered message, copies included."""
-    return read_table(spark, data_dir, "feed_messages")
+    return spread(read_table(spark, data_dir, "feed_messages"))
 
 
 def feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per HTTP request for a time slice."""
-    return read_table(spark, data_dir, "feed_responses")
+    return spread(read_table(spark, data_dir, "feed_responses"))
 
 
 def fetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,10 @@ from tremor.functions.features import utc_date_of_millis
 from tremor.operators import events, reports
 from tremor.operators.messages import distinct_messages, flatten_messages
 from tremor.operators.events import CATALOG_COLUMNS
+from tremor.plans import events as _events_plans
+from tremor.plans import topic as _topic_plans
 from tremor.plans.events import EVENT_TABLE_COLUMNS, catalog_schema
+from tremor.plans.flat_sql import FLAT_MESSAGES_SQL, FLAT_SELECT_LIST
 from tremor.schema import ENVELOPE_COLUMNS, FLAT_COLUMNS, MESSAGE_KEY_COLUMNS, REPORT_COLUMNS, envelope_schema
 from tremor.session import new_run_dir, use_utc
 from tremor.sources import topic as topics
@@ -399,3 +402,33 @@ def stream_backfill(spark: SparkSession, data_dir: str, trigger_seconds: float |
     stage_slice_feed(feed_responses(spark, data_dir), f"{run_dir}/slice_feed")
     target = run_backfill(spark, f"{run_dir}/slice_feed", run_dir, trigger_seconds=trigger_seconds)
     return spark.read.parquet(target.path).select("key", "value", "topic")
+
+
+# --- DuckDB statements of the final state of each stream -------------------------
+
+STREAM_TOPIC_SCAN_SQL = _topic_plans.TOPIC_SCAN_SQL
+STREAM_FLATTEN_SQL = FLAT_MESSAGES_SQL + f'SELECT "partition", "offset", {FLAT_SELECT_LIST} FROM flat'
+STREAM_EVENT_TABLE_SQL = _events_plans.EVENT_TABLE_LOAD_SQL
+STREAM_MICROBATCH_REPORT_SQL = _topic_plans.TSUNAMI_REPORT_SQL
+STREAM_TSUNAMI_REPORT_SQL = (
+    FLAT_MESSAGES_SQL
+    + 'SELECT "partition", "offset", time, place, magnitude, longitude, latitude, depth FROM flat WHERE tsunami = 1'
+)
+STREAM_MAP_GRID_SQL = _topic_plans.MAP_GRID_SQL
+STREAM_LATEST_VERSIONS_SQL = _events_plans.LATEST_EVENT_VERSIONS_SQL
+STREAM_DAILY_COUNTS_SQL = (
+    FLAT_MESSAGES_SQL
+    + """SELECT CAST(epoch_ms(time) AS DATE) AS day, count(*) AS messages,
+  count(*) FILTER (WHERE tsunami = 1) AS tsunami_events, max(magnitude) AS max_magnitude
+FROM flat WHERE time IS NOT NULL GROUP BY 1"""
+)
+STREAM_INGEST_TOTALS_SQL = (
+    _topic_plans.MALFORMED_MESSAGES_SQL
+    + """SELECT count(*) AS messages, count(*) FILTER (WHERE malformed) AS malformed,
+  count(*) FILTER (WHERE NOT malformed AND json_type(f, '$.properties.tsunami') IN ('BIGINT', 'UBIGINT')
+                   AND TRY_CAST(json_extract(f, '$.properties.tsunami') AS BIGINT) = 1) AS tsunami_events
+FROM checked"""
+)
+STREAM_QUARANTINE_SQL = (
+    _topic_plans.MALFORMED_MESSAGES_SQL + 'SELECT "partition", "offset", "timestamp", key, value FROM checked WHERE malformed'
+)
