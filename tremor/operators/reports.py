@@ -48,12 +48,13 @@ def map_layers(flat: DataFrame, extra: list[str] = ("partition", "offset")) -> D
 def magnitude_scale(flat: DataFrame, extra: list[str] = ("partition", "offset")) -> DataFrame:
     """Each magnitude scaled linearly between the global least and greatest.
 
-    The bounds are scalar subqueries: Spark computes each once and uses it as
-    a constant, so there is no join and no shuffle of the rows.
+    Both bounds come from one scalar subquery: Spark computes it once (a
+    global aggregate, partial on every task) and uses it as a constant, so
+    there is no join and no shuffle of the rows.
     """
-    measured = flat.where(F.col("magnitude").isNotNull())
-    lo = flat.select(F.min("magnitude")).scalar()
-    hi = flat.select(F.max("magnitude")).scalar()
+    bounds = flat.select(F.struct(F.min("magnitude").alias("lo"), F.max("magnitude").alias("hi"))).scalar()
+    measured = flat.where(F.col("magnitude").isNotNull()).select(*extra, "magnitude", bounds.alias("_bounds"))
+    lo, hi = F.col("_bounds.lo"), F.col("_bounds.hi")
     return measured.select(
         *extra,
         "magnitude",
