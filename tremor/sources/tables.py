@@ -2,7 +2,46 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tremor.schema import envelope_schema
+
+RESPONSES_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("slice_id", T.IntegerType()),
+        T.StructField("slice_start", T.TimestampType()),
+        T.StructField("slice_end", T.TimestampType()),
+        T.StructField("attempt", T.IntegerType()),
+        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("status_code", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
+
+RANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("range_id", T.LongType()),
+        T.StructField("submitted_at", T.TimestampType()),
+        T.StructField("range_start", T.TimestampType()),
+        T.StructField("range_end", T.TimestampType()),
+        T.StructField("step_days", T.IntegerType()),
+        T.StructField("job_kind", T.StringType()),
+    ]
+)
+
+# Known layouts; reading with them skips Spark's schema-inference job.
+KNOWN_SCHEMAS = {
+    "feed_messages": envelope_schema(),
+    "feed_responses": RESPONSES_SCHEMA,
+    "fetch_ranges": RANGES_SCHEMA,
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -11,7 +50,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One stored Parquet table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    reader = spark.read
+    if name in KNOWN_SCHEMAS:
+        reader = reader.schema(KNOWN_SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, name))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -23,9 +65,11 @@ def spread(df: DataFrame) -> DataFrame:
     no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df._jdf.rdd().getNumPartitions() >= cores:
+        return df
+    # The row count observed here also keeps Catalyst from pushing filters on
+    # parsed fields below the repartition, back into the single scan task.
+    return df.repartition(cores).observe(f"spread_rows_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
 
 
 def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:

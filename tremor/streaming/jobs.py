@@ -29,7 +29,7 @@ from tremor.schema import ENVELOPE_COLUMNS, FLAT_COLUMNS, MESSAGE_KEY_COLUMNS, R
 from tremor.session import new_run_dir, use_utc
 from tremor.sources import topic as topics
 from tremor.sources import versioned
-from tremor.sources.tables import event_catalog
+from tremor.sources.tables import RESPONSES_SCHEMA, event_catalog
 from tremor.streaming import runner
 
 log = logging.getLogger(__name__)
@@ -332,21 +332,6 @@ def stream_dedup_ingest(spark: SparkSession, data_dir: str, trigger_seconds: flo
 
 # --- paced backfill -------------------------------------------------------------------
 
-RESPONSES_SCHEMA = T.StructType(
-    [
-        T.StructField("request_id", T.LongType()),
-        T.StructField("run_id", T.LongType()),
-        T.StructField("slice_id", T.IntegerType()),
-        T.StructField("slice_start", T.TimestampType()),
-        T.StructField("slice_end", T.TimestampType()),
-        T.StructField("attempt", T.IntegerType()),
-        T.StructField("requested_at", T.TimestampType()),
-        T.StructField("status_code", T.IntegerType()),
-        T.StructField("body", T.StringType()),
-        T.StructField("error", T.StringType()),
-    ]
-)
-
 
 def stage_slice_feed(responses: DataFrame, path: str, slices_per_file: int = 16) -> None:
     """Lay fetched slice responses out as a file feed in request-id order.
