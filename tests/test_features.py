@@ -54,6 +54,8 @@ CASES = [
     ("text coordinate", feature(geometry={"type": "Point", "coordinates": [1.0, "x", 3.0]}),
      {"longitude": None, "latitude": None, "depth": None}, True),
     ("null geometry", feature(geometry=None), {"longitude": None, "latitude": None}, False),
+    ("null coordinate", feature(geometry={"type": "Point", "coordinates": [1.0, None, 3.0]}),
+     {"longitude": 1.0, "latitude": None, "depth": 3.0}, False),
     ("number id", feature(id=7), {"id": "7"}, False),
     ("absent id", feature(id=KeyError), {"id": None}, False),
     ("extra key", feature(extra={"a": 1}), {"magnitude": 4.5}, False),

@@ -43,8 +43,9 @@ def parse_feature(text: Column, columns: list[str] | None = None, with_corrupt:
 
 def _non_finite(x: Column) -> Column:
     # The JSON reader turns the strings "NaN" and "Infinity" into doubles; a JSON
-    # number never gives these, so they mark text in a number field.
-    return F.isnan(x) | (F.abs(x) == F.lit(_INF))
+    # number never gives these, so they mark text in a number field.  A null
+    # is not text: it gives false, never null.
+    return F.coalesce(F.isnan(x) | (F.abs(x) == F.lit(_INF)), F.lit(False))
 
 
 def _finite_or_null(x: Column) -> Column:
