@@ -51,3 +51,31 @@ def test_request_times_show_microseconds_only_when_present(spark):
     )
     got = [r[0] for r in df.select(feed.request_time_text(F.col("ts"))).collect()]
     assert got == ["2023-01-01T05:06:07", "2023-01-01T05:06:07.000120"]
+
+
+def test_clip_ends_the_last_slice_at_the_range_end(spark):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ranges = spark.createDataFrame(
+        [(1, dt.datetime(2023, 1, 1), dt.datetime(2023, 12, 31), 30)],
+        "range_id bigint, range_start timestamp, range_end timestamp, step_days int",
+    )
+    rows = feed.time_slices(ranges, clip=True).orderBy("slice_id").collect()
+    assert len(rows) == 13
+    assert rows[-1]["slice_end"] == dt.datetime(2023, 12, 31)
+    assert rows[-2]["slice_end"] == rows[-1]["slice_start"]
+
+
+def test_date_only_requests(spark):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    slices = spark.createDataFrame(
+        [(1, 0, dt.datetime(2023, 1, 1), dt.datetime(2023, 1, 31, 12))],
+        "range_id bigint, slice_id int, slice_start timestamp, slice_end timestamp",
+    )
+    r = feed.slice_requests(slices, date_only=True).first()
+    assert (r["format"], r["starttime"], r["endtime"]) == ("geojson", "2023-01-01", "2023-01-31")
+
+
+def test_union_loads_keeps_repeats(spark):
+    a = spark.createDataFrame([(1, "x")], "request_id bigint, feature string")
+    b = spark.createDataFrame([("x", 1)], "feature string, request_id bigint")
+    assert feed.union_loads(a, b, a).count() == 3

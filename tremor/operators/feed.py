@@ -35,14 +35,15 @@ def time_slices(
     step_days: str | None = "step_days",
     end_inclusive: Column | bool = True,
     keep: list[str] = ("range_id",),
+    clip: bool = False,
 ) -> DataFrame:
     """Cut each range into back-to-back slices of a fixed number of days.
 
     Slice k starts at start + k steps and ends one step later; the last end
-    is not clipped.  Slices continue while slice_start <= end when
-    `end_inclusive` (a column or a constant), else while slice_start < end.
-    A range that ends before it starts has none.  Rows in, arrays out,
-    exploded in place: no shuffle.
+    is not clipped unless `clip`, which ends it at the range end instead.
+    Slices continue while slice_start <= end when `end_inclusive` (a column
+    or a constant), else while slice_start < end.  A range that ends before
+    it starts has none.  Rows in, arrays out, exploded in place: no shuffle.
     """
     step_days_col = F.coalesce(F.col(step_days), F.lit(DEFAULT_STEP_DAYS)) if step_days else F.lit(DEFAULT_STEP_DAYS)
     step = step_days_col.cast("bigint") * F.lit(_DAY_MICROS)
@@ -52,31 +53,41 @@ def time_slices(
     count_exclusive = F.when(span > 0, F.ceil(span / step)).otherwise(F.lit(0))
     count = F.when(inclusive, count_inclusive).otherwise(count_exclusive).cast("int")
     ks = F.when(count > 0, F.sequence(F.lit(0), count - 1))
-    sliced = ranges.select(*keep, F.col(start).alias("_start"), step.alias("_step"), F.explode(ks).alias("slice_id"))
+    sliced = ranges.select(
+        *keep, F.col(start).alias("_start"), F.col(end).alias("_end"), step.alias("_step"), F.explode(ks).alias("slice_id")
+    )
     begin = F.unix_micros(F.col("_start")) + F.col("slice_id").cast("bigint") * F.col("_step")
+    finish = F.timestamp_micros(begin + F.col("_step"))
+    if clip:
+        finish = F.least(finish, F.col("_end"))
     return sliced.select(
         *keep,
         "slice_id",
         F.timestamp_micros(begin).alias("slice_start"),
-        F.timestamp_micros(begin + F.col("_step")).alias("slice_end"),
+        finish.alias("slice_end"),
     )
 
 
-def request_time_text(ts: Column) -> Column:
-    """UTC yyyy-MM-ddTHH:mm:ss, with .ffffff only when the microseconds are not zero.
-    Needs the session time zone set to UTC."""
+def request_time_text(ts: Column, date_only: bool = False) -> Column:
+    """UTC yyyy-MM-ddTHH:mm:ss, with .ffffff only when the microseconds are not
+    zero; or just yyyy-MM-dd with `date_only`, as the record-by-record path
+    requests.  Needs the session time zone set to UTC."""
+    if date_only:
+        return F.date_format(ts, "yyyy-MM-dd")
     base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
     micros = F.unix_micros(ts) % F.lit(1_000_000)
     return F.when(micros == 0, base).otherwise(F.concat(base, F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
 
 
-def slice_requests(slices: DataFrame, keep: list[str] = ("range_id", "slice_id")) -> DataFrame:
+def slice_requests(
+    slices: DataFrame, keep: list[str] = ("range_id", "slice_id"), date_only: bool = False
+) -> DataFrame:
     """Query parameters of the feed request for each slice."""
     return slices.select(
         *keep,
         F.lit("geojson").alias("format"),
-        request_time_text(F.col("slice_start")).alias("starttime"),
-        request_time_text(F.col("slice_end")).alias("endtime"),
+        request_time_text(F.col("slice_start"), date_only).alias("starttime"),
+        request_time_text(F.col("slice_end"), date_only).alias("endtime"),
     )
 
 
@@ -110,6 +121,15 @@ def successful(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull())
 
 
+def union_loads(*loads: DataFrame) -> DataFrame:
+    """Combine features or responses from separate loads by column name,
+    keeping every repeat (a union all; nothing is shuffled)."""
+    combined = loads[0]
+    for other in loads[1:]:
+        combined = combined.unionByName(other)
+    return combined
+
+
 def explode_features(ok: DataFrame, keep: list[str]) -> DataFrame:
     """One row per element of each successful response's features, in order."""
     return ok.select(*keep, F.posexplode("features").alias("pos", "feature"))

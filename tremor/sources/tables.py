@@ -65,7 +65,7 @@ def spread(df: DataFrame) -> DataFrame:
     no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() >= cores:
         return df
     # The row count observed here also keeps Catalyst from pushing filters on
     # parsed fields below the repartition, back into the single scan task.

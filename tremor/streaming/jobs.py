@@ -97,17 +97,21 @@ def _batch_reports(run_dir: str, flat: DataFrame, batch_id: int, started: float)
         runner.overwrite_batch(flagged, f"{run_dir}/tsunami", batch_id)
         runner.overwrite_batch(reports.map_layers(flat), f"{run_dir}/map_layers", batch_id)
         runner.overwrite_batch(reports.preview_head_tail(flat), f"{run_dir}/preview", batch_id)
-        size = reports.data_size(flat)
-        status = reports.tsunami_status(flat)
-        m = size.first()
-        s = status.first()
+        # One aggregate gives the size and the tsunami status of the batch.
+        m = flat.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum(reports.logical_row_bytes()), F.lit(0)).cast("bigint").alias("bytes"),
+            F.count_if(reports.is_flagged(F.col("tsunami"))).cast("bigint").alias("tsunami_events"),
+        ).first()
+        mib = m["bytes"] / 1048576.0
+        message = reports.REPORT_HEADING if m["tsunami_events"] > 0 else reports.EMPTY_REPORT
         elapsed = time.time() - started
-        row = [(batch_id, m["rows"], m["bytes"], m["mib"], elapsed,
-                m["mib"] / elapsed if elapsed > 0 else None, s["tsunami_events"], s["message"])]
+        row = [(batch_id, m["rows"], m["bytes"], mib, elapsed,
+                mib / elapsed if elapsed > 0 else None, m["tsunami_events"], message)]
         flat.sparkSession.createDataFrame(row, BATCH_METRICS_SCHEMA).write.mode("overwrite").parquet(
             f"{run_dir}/batch_metrics/batch_id={batch_id}"
         )
-        log.info("batch %d: %s; rows=%d, %.2f MiB", batch_id, s["message"], m["rows"], m["mib"])
+        log.info("batch %d: %s; rows=%d, %.2f MiB", batch_id, message, m["rows"], mib)
     finally:
         flat.unpersist()
 
