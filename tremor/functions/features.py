@@ -52,15 +52,20 @@ def _finite_or_null(x: Column) -> Column:
     return F.when(~_non_finite(x), x)
 
 
-def _coordinates(parsed: Column) -> Column:
+def coordinates(parsed: Column) -> Column:
+    """The coordinate array of a parsed feature, or null when it holds text."""
     coords = parsed.getField("geometry").getField("coordinates")
     return F.when(~F.exists(coords, _non_finite), coords)
 
 
-def flat_column(parsed: Column, name: str) -> Column:
-    """One flat event column read from a parsed feature struct."""
+def flat_column(parsed: Column, name: str, coords: Column | None = None) -> Column:
+    """One flat event column read from a parsed feature struct.
+
+    `coords` may carry `coordinates(parsed)` computed once for all three
+    coordinate columns."""
     if name in COORDINATE_COLUMNS:
-        return F.get(_coordinates(parsed), COORDINATE_COLUMNS.index(name))
+        arr = coordinates(parsed) if coords is None else coords
+        return F.get(arr, COORDINATE_COLUMNS.index(name))
     if name == "id":
         return parsed.getField("id")
     value = parsed.getField("properties").getField(PROPERTY_KEY[name])
@@ -69,8 +74,8 @@ def flat_column(parsed: Column, name: str) -> Column:
     return value
 
 
-def flat_columns(parsed: Column, columns: list[str] | None = None) -> list[Column]:
-    return [flat_column(parsed, c).alias(c) for c in (columns or FLAT_COLUMNS)]
+def flat_columns(parsed: Column, columns: list[str] | None = None, coords: Column | None = None) -> list[Column]:
+    return [flat_column(parsed, c, coords).alias(c) for c in (columns or FLAT_COLUMNS)]
 
 
 def text_number_flag(parsed: Column, columns: list[str] | None = None) -> Column:

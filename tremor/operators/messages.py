@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremor.functions.features import (
+    coordinates,
     flat_columns,
     malformed_flag,
     message_text,
     parse_feature,
 )
-from tremor.schema import FLAT_COLUMNS, MESSAGE_KEY_COLUMNS
+from tremor.schema import COORDINATE_COLUMNS, FLAT_COLUMNS, MESSAGE_KEY_COLUMNS
 
 _FEATURE = "_feature"
+_COORDS = "_coords"
 
 
 def flatten_messages(
@@ -37,7 +39,12 @@ def flatten_messages(
     if with_malformed and "value" not in keep:
         staged_cols.append("value")
     staged = messages.select(*staged_cols, parsed.alias(_FEATURE))
-    out = [F.col(k) for k in keep] + flat_columns(F.col(_FEATURE), cols)
+    coords = None
+    if any(c in cols for c in COORDINATE_COLUMNS):
+        # Checked once per row, then read three times.
+        staged = staged.withColumn(_COORDS, coordinates(F.col(_FEATURE)))
+        coords = F.col(_COORDS)
+    out = [F.col(k) for k in keep] + flat_columns(F.col(_FEATURE), cols, coords)
     if with_malformed:
         out.append(malformed_flag(F.col("value"), F.col(_FEATURE)).alias("malformed"))
     return staged.select(*out)
