@@ -133,15 +133,16 @@ BATCH_METRICS_SCHEMA = T.StructType(
 def run_microbatch_reports(
     spark: SparkSession, data_dir: str, run_dir: str, trigger_seconds: float | None = None,
     max_offsets_per_trigger: int | None = None,
-) -> None:
+):
     """The streaming report job: flatten each micro-batch and write its preview,
-    map layers, tsunami list or empty message, and metrics by batch id."""
+    map layers, tsunami list or empty message, and metrics by batch id.
+    Returns the streaming query."""
     stream = topics.stream(spark, export_topic(data_dir), max_offsets_per_trigger=max_offsets_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         _batch_reports(run_dir, distinct_messages(batch), batch_id, time.time())
 
-    runner.start_batches(flat_stream(stream), each, f"{run_dir}/checkpoint", trigger_seconds=trigger_seconds)
+    return runner.start_batches(flat_stream(stream), each, f"{run_dir}/checkpoint", trigger_seconds=trigger_seconds)
 
 
 def _tsunami_union(spark: SparkSession, run_dir: str) -> DataFrame:
@@ -172,13 +173,28 @@ def stream_tsunami_report(spark: SparkSession, data_dir: str, trigger_seconds: f
     return _tsunami_union(spark, run_dir).select("partition", "offset", *REPORT_COLUMNS)
 
 
+PROGRESS_SCHEMA = "batch_id bigint, input_rows bigint, trigger_ms bigint"
+
+
+def progress_table(spark: SparkSession, query) -> DataFrame:
+    """Input rows and trigger duration of the query's recent batches, as Spark
+    reports them in its progress (at most the last few hundred batches)."""
+    rows = [
+        (p["batchId"], p.get("numInputRows"), (p.get("durationMs") or {}).get("triggerExecution"))
+        for p in query.recentProgress
+    ]
+    return spark.createDataFrame(rows, PROGRESS_SCHEMA)
+
+
 def stream_batch_metrics(spark: SparkSession, data_dir: str, trigger_seconds: float | None = None) -> DataFrame:
-    """Per micro-batch latency, rows, logical size and throughput, by batch id."""
+    """Per micro-batch latency, rows, logical size and throughput, by batch id,
+    with the trigger duration Spark measured for each batch."""
     use_utc(spark)
     run_dir = new_run_dir(spark, "stream_batch_metrics")
-    run_microbatch_reports(spark, data_dir, run_dir, trigger_seconds)
+    query = run_microbatch_reports(spark, data_dir, run_dir, trigger_seconds)
     metrics = spark.read.schema(BATCH_METRICS_SCHEMA).parquet(f"{run_dir}/batch_metrics")
-    return metrics.select(*BATCH_METRICS_SCHEMA.fieldNames())
+    progress = progress_table(spark, query).drop("input_rows")
+    return metrics.select(*BATCH_METRICS_SCHEMA.fieldNames()).join(progress, "batch_id", "left")
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str, trigger_seconds: float | None = None) -> DataFrame:
