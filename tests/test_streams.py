@@ -70,3 +70,15 @@ def test_backfill_publishes_each_feature_once_per_response(spark, sf001):
 
     published = jobs.stream_backfill(spark, sf001).count()
     assert published == feed.explode_features(spark, sf001).count()
+
+
+def test_batch_job_writes_its_summary(spark, sf0001):
+    from tremor.plans import jobs
+    from tremor.sources.tables import feed_responses
+
+    run_dir = tempfile.mkdtemp(prefix="tremor-run-")
+    flat, summary = jobs.run_feed_batch(spark, feed_responses(spark, sf0001), run_dir)
+    stored = spark.read.parquet(f"{run_dir}/events_summary").first()
+    assert stored["rows"] == flat.count() == summary.rows
+    assert stored["message"] in ("Tsunami Events Data:", "No Tsunami Events Found")
+    assert spark.read.parquet(f"{run_dir}/failed_slices").count() >= 0

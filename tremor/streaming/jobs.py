@@ -221,18 +221,21 @@ def stream_quarantine(spark: SparkSession, data_dir: str, trigger_seconds: float
 
 # --- stateful aggregations ---------------------------------------------------------
 
-def _dedupe_copies(stream: DataFrame, delay: str) -> DataFrame:
+def _dedupe_copies(stream: DataFrame, delay: str | None) -> DataFrame:
     """Drop exported copies of a message before it reaches aggregate state.
 
     Copies share their broker timestamp, so keys are remembered for `delay`
-    of broker time and then evicted; state stays bounded.
+    of broker time and then evicted; state stays bounded.  A Kafka topic has
+    no copies (its offsets are unique), so pass `delay=None` to skip this.
     """
+    if delay is None:
+        return stream
     return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(_KEYS)
 
 
 def _aggregate_job(
     spark: SparkSession, data_dir: str, job: str, build, keys: list[str],
-    trigger_seconds: float | None, copy_delay: str,
+    trigger_seconds: float | None, copy_delay: str | None,
 ) -> DataFrame:
     stream, run_dir = _start(spark, data_dir, job)
     aggregated = build(_dedupe_copies(stream, copy_delay))
@@ -251,7 +254,7 @@ def ingest_totals_stream(stream: DataFrame) -> DataFrame:
 
 
 def stream_ingest_totals(spark: SparkSession, data_dir: str, trigger_seconds: float | None = None,
-                         copy_delay: str = "1 day") -> DataFrame:
+                         copy_delay: str | None = "1 day") -> DataFrame:
     """Running totals: messages, malformed messages, flagged messages."""
     totals = _aggregate_job(spark, data_dir, "stream_ingest_totals", ingest_totals_stream, ["_all"],
                             trigger_seconds, copy_delay)
@@ -267,7 +270,7 @@ def map_grid_stream(stream: DataFrame) -> DataFrame:
 
 
 def stream_map_grid(spark: SparkSession, data_dir: str, trigger_seconds: float | None = None,
-                    copy_delay: str = "1 day") -> DataFrame:
+                    copy_delay: str | None = "1 day") -> DataFrame:
     """Continuously updated one-degree density grid; changed cells are emitted each batch."""
     return _aggregate_job(spark, data_dir, "stream_map_grid", map_grid_stream, ["cell_lon", "cell_lat"],
                           trigger_seconds, copy_delay)
@@ -283,7 +286,7 @@ def daily_counts_stream(stream: DataFrame) -> DataFrame:
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str, trigger_seconds: float | None = None,
-                        copy_delay: str = "1 day") -> DataFrame:
+                        copy_delay: str | None = "1 day") -> DataFrame:
     """Messages per UTC day of event time; late events update their day, none is dropped."""
     return _aggregate_job(spark, data_dir, "stream_daily_counts", daily_counts_stream, ["day"],
                           trigger_seconds, copy_delay)
