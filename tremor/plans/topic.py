@@ -19,6 +19,7 @@ from tremor.schema import (
     COORDINATE_COLUMNS,
     ENVELOPE_COLUMNS,
     FLAT_COLUMNS,
+    FLAT_TYPES,
     MESSAGE_KEY_COLUMNS,
     PROPERTY_FIELDS,
     REPORT_COLUMNS,
@@ -216,8 +217,6 @@ def _size_term(col: str, kind: str) -> str:
 
 
 def _data_size_sql() -> str:
-    from tremor.schema import FLAT_TYPES
-
     terms = " + ".join(_size_term(c, FLAT_TYPES[c]) for c in FLAT_COLUMNS)
     return (
         FLAT_MESSAGES_SQL

@@ -10,6 +10,7 @@ the final state of its output.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import time
 
@@ -18,18 +19,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tremor.functions.features import utc_date_of_millis
-from tremor.operators import events, reports
+from tremor.operators import events, feed, reports
 from tremor.operators.messages import distinct_messages, flatten_messages
 from tremor.operators.events import CATALOG_COLUMNS
 from tremor.plans import events as _events_plans
 from tremor.plans import topic as _topic_plans
 from tremor.plans.events import EVENT_TABLE_COLUMNS, catalog_schema
 from tremor.plans.flat_sql import FLAT_MESSAGES_SQL, FLAT_SELECT_LIST
+from tremor.plans.jobs import feature_messages
 from tremor.schema import ENVELOPE_COLUMNS, FLAT_COLUMNS, MESSAGE_KEY_COLUMNS, REPORT_COLUMNS, envelope_schema
 from tremor.session import new_run_dir, use_utc
 from tremor.sources import topic as topics
 from tremor.sources import versioned
-from tremor.sources.tables import RESPONSES_SCHEMA, event_catalog
+from tremor.sources.tables import RESPONSES_SCHEMA, event_catalog, feed_responses
 from tremor.streaming import runner
 
 log = logging.getLogger(__name__)
@@ -321,8 +323,6 @@ def stream_catalog_upsert(spark: SparkSession, data_dir: str, trigger_seconds: f
     rows = flatten_messages(stream, FLAT_COLUMNS, keep=_KEYS + ["timestamp"])
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        import datetime as dt
-
         current = versioned.read_current(spark, root, catalog_schema())
         latest = events.latest_versions(batch, FLAT_COLUMNS)
         merged_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -377,9 +377,6 @@ def run_backfill(
     side table, features of good slices are published to the topic.  Each
     batch writes under its own batch id, so a replay replaces rather than
     repeats, and the checkpoint makes a restart skip published files."""
-    from tremor.operators import feed
-    from tremor.plans.jobs import feature_messages
-
     target = topics.Topic(path=f"{run_dir}/topic")
     stream = spark.readStream.schema(RESPONSES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(feed_path)
 
@@ -403,8 +400,6 @@ def run_backfill(
 
 def stream_backfill(spark: SparkSession, data_dir: str, trigger_seconds: float | None = None) -> DataFrame:
     """Paced backfill of the fetched slices into the topic; returns the published messages."""
-    from tremor.sources.tables import feed_responses
-
     use_utc(spark)
     run_dir = new_run_dir(spark, "stream_backfill")
     stage_slice_feed(feed_responses(spark, data_dir), f"{run_dir}/slice_feed")
