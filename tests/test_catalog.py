@@ -21,7 +21,7 @@ def test_upsert_rerun_changes_nothing(spark, sf001):
     events.upsert_catalog(event_catalog(spark, sf001), msgs, root, dt.datetime(2024, 1, 1))
     first = versioned.read_current(spark, root, events.catalog_schema())
     first_rows = sorted(tuple(r) for r in first.collect())
-    events.upsert_catalog(first, msgs, root, dt.datetime(2024, 2, 1))
+    assert events.upsert_catalog(first, msgs, root, dt.datetime(2024, 2, 1)) is None
     second = versioned.read_current(spark, root, events.catalog_schema())
     assert sorted(tuple(r) for r in second.collect()) == first_rows
 

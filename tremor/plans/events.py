@@ -149,14 +149,28 @@ def catalog_schema() -> T.StructType:
     return T.StructType(fields)
 
 
-def upsert_catalog(catalog: DataFrame, messages: DataFrame, root: str, merged_at: dt.datetime) -> str:
+def merge_into_catalog(catalog: DataFrame, latest: DataFrame, root: str, merged_at: dt.datetime) -> str | None:
+    """Merge latest versions into `catalog` and commit the result as the next
+    version of the table at `root`, partitioned by event date.
+
+    When `root` already has a version and the merge would neither insert nor
+    update any event (a replayed batch, or only older versions), nothing is
+    written and None is returned; otherwise the committed folder."""
+    spark = catalog.sparkSession
+    if versioned.current_path(spark, root) is not None:
+        changes = events.catalog_changes(catalog, latest)
+        if changes.where(F.col("change").isin(events.CHANGE_INSERT, events.CHANGE_UPDATE)).isEmpty():
+            return None
+    merged = events.merge_catalog(catalog, latest, merged_at).select(*events.CATALOG_COLUMNS)
+    return versioned.write_version(merged, root, partition_by=["event_date"], cluster_by=["id"])
+
+
+def upsert_catalog(catalog: DataFrame, messages: DataFrame, root: str, merged_at: dt.datetime) -> str | None:
     """Merge the latest version of every event in `messages` into `catalog`
-    and write the result as the next version of the table at `root`,
-    partitioned by event date.  Returns the committed folder."""
+    and commit it at `root` (see `merge_into_catalog`)."""
     rows = flatten_messages(messages, FLAT_COLUMNS, keep=_VERSION_KEEP)
     latest = events.latest_versions(rows, FLAT_COLUMNS)
-    merged = events.merge_catalog(catalog, latest, merged_at).select(*events.CATALOG_COLUMNS)
-    return versioned.write_version(merged, root, partition_by=["event_date"], cluster_by=["id"])
+    return merge_into_catalog(catalog, latest, root, merged_at)
 
 
 def event_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from tremor.operators.messages import distinct_messages, flatten_messages
 from tremor.operators.events import CATALOG_COLUMNS
 from tremor.plans import events as _events_plans
 from tremor.plans import topic as _topic_plans
-from tremor.plans.events import EVENT_TABLE_COLUMNS, catalog_schema
+from tremor.plans.events import EVENT_TABLE_COLUMNS, catalog_schema, merge_into_catalog
 from tremor.plans.flat_sql import FLAT_MESSAGES_SQL, FLAT_SELECT_LIST
 from tremor.plans.jobs import feature_messages
 from tremor.schema import ENVELOPE_COLUMNS, FLAT_COLUMNS, MESSAGE_KEY_COLUMNS, REPORT_COLUMNS, envelope_schema
@@ -326,8 +326,7 @@ def stream_catalog_upsert(spark: SparkSession, data_dir: str, trigger_seconds: f
         current = versioned.read_current(spark, root, catalog_schema())
         latest = events.latest_versions(batch, FLAT_COLUMNS)
         merged_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        merged = events.merge_catalog(current, latest, merged_at).select(*CATALOG_COLUMNS)
-        versioned.write_version(merged, root, ["event_date"], ["id"])
+        merge_into_catalog(current, latest, root, merged_at)
 
     runner.start_batches(rows, each, f"{run_dir}/checkpoint", trigger_seconds=trigger_seconds)
     return versioned.read_current(spark, root, catalog_schema()).select(*CATALOG_COLUMNS)
