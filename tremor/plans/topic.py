@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremor.functions.features import epoch_millis_to_timestamp
+from tremor.functions.features import epoch_millis_to_timestamp, message_text, parse_feature
 from tremor.operators import reports
 from tremor.operators.messages import distinct_messages, flagged, flatten_messages
 from tremor.plans.flat_sql import FLAT_MESSAGES_SQL, FLAT_SELECT_LIST, MESSAGE_DOCS_SQL
@@ -49,6 +49,16 @@ TOPIC_SCAN_SQL = (
 )
 
 
+def parse_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message's value decoded as UTF-8 and parsed with the fixed feature
+    schema into the nested feature struct, before flattening; malformed
+    values give a null or all-null struct and a set `_corrupt_record`."""
+    use_utc(spark)
+    msgs = feed_messages(spark, data_dir)
+    parsed = msgs.select(*MESSAGE_KEY_COLUMNS, parse_feature(message_text(F.col("value")), with_corrupt=True).alias("feature"))
+    return distinct_messages(parsed).select("partition", "offset", "feature")
+
+
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as the 30-column flat event row; malformed ones stay as all-null rows."""
     rows = distinct_messages(_flat(spark, data_dir, FLAT_COLUMNS))

@@ -73,6 +73,21 @@ def stream_flatten(spark: SparkSession, data_dir: str, trigger_seconds: float |
     return distinct_messages(rows).select("partition", "offset", *FLAT_COLUMNS)
 
 
+def stream_triggered_run(spark: SparkSession, data_dir: str, trigger_seconds: float = 1.0) -> DataFrame:
+    """The flatten stream on a processing-time trigger (a batch every second by
+    default), as a long-running deployment runs it; here it is stopped once
+    everything available has been processed, and the sink is returned."""
+    stream, run_dir = _start(spark, data_dir, "stream_triggered_run")
+    query = runner.start_file_sink(flat_stream(stream), f"{run_dir}/flat", f"{run_dir}/checkpoint",
+                                   trigger_seconds=trigger_seconds, name=f"flatten_{run_dir.rsplit('-', 1)[-1]}")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rows = spark.read.parquet(f"{run_dir}/flat")
+    return distinct_messages(rows).select("partition", "offset", *FLAT_COLUMNS)
+
+
 def event_rows_stream(stream: DataFrame) -> DataFrame:
     rows = flatten_messages(stream, FLAT_COLUMNS, keep=_KEYS)
     return rows.withColumn("event_date", utc_date_of_millis(F.col("time")))
