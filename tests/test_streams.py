@@ -82,3 +82,20 @@ def test_batch_job_writes_its_summary(spark, sf0001):
     assert stored["rows"] == flat.count() == summary.rows
     assert stored["message"] in ("Tsunami Events Data:", "No Tsunami Events Found")
     assert spark.read.parquet(f"{run_dir}/failed_slices").count() >= 0
+
+
+def test_streams_read_folder_exports_and_empty_ones(spark, sf0001):
+    from tremor.plans import topic as topic_jobs
+    from tremor.schema import envelope_schema
+
+    work = tempfile.mkdtemp(prefix="tremor-export-")
+    folder = os.path.join(work, "full")
+    _copy_export(sf0001, os.path.join(folder, "feed_messages.parquet"), "part-00000.parquet")
+    assert jobs.stream_flatten(spark, folder).count() == topic_jobs.flatten_events(spark, sf0001).count()
+
+    empty = os.path.join(work, "empty")
+    spark.createDataFrame([], envelope_schema()).write.parquet(os.path.join(empty, "feed_messages.parquet"))
+    grid = jobs.stream_map_grid(spark, empty)
+    assert grid.count() == 0
+    assert grid.columns == ["cell_lon", "cell_lat", "events", "max_magnitude", "tsunami_events"]
+    assert jobs.stream_quarantine(spark, empty).count() == 0

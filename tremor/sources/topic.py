@@ -103,6 +103,17 @@ def publish(messages: DataFrame, topic: Topic) -> None:
     out.write.mode("append").parquet(topic.path)
 
 
+def exported(spark: SparkSession, data_dir: str, name: str = "feed_messages") -> Topic:
+    """The file form of a topic exported as the table `name` in `data_dir`,
+    whether that table is one Parquet file or a folder of them."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return Topic(path=path.toString())
+    return Topic(path=data_dir, file_name=f"{name}.parquet")
+
+
 def read_published(spark: SparkSession, topic: Topic) -> DataFrame:
     """The key, value and topic of every message in a file-form topic."""
     return spark.read.parquet(topic.path).select("key", "value", "topic")

@@ -27,7 +27,7 @@ from tremor.plans import topic as _topic_plans
 from tremor.plans.events import EVENT_TABLE_COLUMNS, catalog_schema, merge_into_catalog
 from tremor.plans.flat_sql import FLAT_MESSAGES_SQL, FLAT_SELECT_LIST
 from tremor.plans.jobs import feature_messages
-from tremor.schema import ENVELOPE_COLUMNS, FLAT_COLUMNS, MESSAGE_KEY_COLUMNS, REPORT_COLUMNS, envelope_schema
+from tremor.schema import ENVELOPE_COLUMNS, FLAT_COLUMNS, MESSAGE_KEY_COLUMNS, REPORT_COLUMNS, envelope_schema, flat_schema
 from tremor.session import new_run_dir, use_utc
 from tremor.sources import topic as topics
 from tremor.sources import versioned
@@ -39,14 +39,14 @@ log = logging.getLogger(__name__)
 _KEYS = MESSAGE_KEY_COLUMNS
 
 
-def export_topic(data_dir: str) -> topics.Topic:
-    """The file form of the topic as exported into a data folder."""
-    return topics.Topic(path=data_dir, file_name="feed_messages.parquet")
-
-
 def _start(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, str]:
     use_utc(spark)
-    return topics.stream(spark, export_topic(data_dir)), new_run_dir(spark, job)
+    return topics.stream(spark, topics.exported(spark, data_dir)), new_run_dir(spark, job)
+
+
+def _keyed_flat_schema() -> T.StructType:
+    keys = [f for f in envelope_schema().fields if f.name in _KEYS]
+    return T.StructType(keys + flat_schema().fields)
 
 
 # --- append streams -----------------------------------------------------------
@@ -69,7 +69,7 @@ def stream_flatten(spark: SparkSession, data_dir: str, trigger_seconds: float |
     stream, run_dir = _start(spark, data_dir, "stream_flatten")
     runner.start_file_sink(flat_stream(stream), f"{run_dir}/flat", f"{run_dir}/checkpoint",
                            trigger_seconds=trigger_seconds)
-    rows = spark.read.parquet(f"{run_dir}/flat")
+    rows = spark.read.schema(_keyed_flat_schema()).parquet(f"{run_dir}/flat")
     return distinct_messages(rows).select("partition", "offset", *FLAT_COLUMNS)
 
 
@@ -84,7 +84,7 @@ def stream_triggered_run(spark: SparkSession, data_dir: str, trigger_seconds: fl
         query.processAllAvailable()
     finally:
         query.stop()
-    rows = spark.read.parquet(f"{run_dir}/flat")
+    rows = spark.read.schema(_keyed_flat_schema()).parquet(f"{run_dir}/flat")
     return distinct_messages(rows).select("partition", "offset", *FLAT_COLUMNS)
 
 
@@ -98,7 +98,8 @@ def stream_event_table(spark: SparkSession, data_dir: str, trigger_seconds: floa
     stream, run_dir = _start(spark, data_dir, "stream_event_table")
     runner.start_file_sink(event_rows_stream(stream), f"{run_dir}/events", f"{run_dir}/checkpoint",
                            partition_by=["event_date"], trigger_seconds=trigger_seconds)
-    rows = spark.read.parquet(f"{run_dir}/events")
+    schema = T.StructType(_keyed_flat_schema().fields + [T.StructField("event_date", T.DateType())])
+    rows = spark.read.schema(schema).parquet(f"{run_dir}/events")
     return distinct_messages(rows.select(*_KEYS, *[c for c in EVENT_TABLE_COLUMNS if c not in _KEYS])).select(
         *EVENT_TABLE_COLUMNS
     )
@@ -154,7 +155,7 @@ def run_microbatch_reports(
     """The streaming report job: flatten each micro-batch and write its preview,
     map layers, tsunami list or empty message, and metrics by batch id.
     Returns the streaming query."""
-    stream = topics.stream(spark, export_topic(data_dir), max_offsets_per_trigger=max_offsets_per_trigger)
+    stream = topics.stream(spark, topics.exported(spark, data_dir), max_offsets_per_trigger=max_offsets_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         _batch_reports(run_dir, distinct_messages(batch), batch_id, time.time())
@@ -232,7 +233,9 @@ def stream_quarantine(spark: SparkSession, data_dir: str, trigger_seconds: float
             batch.unpersist()
 
     runner.start_batches(parsed, each, f"{run_dir}/checkpoint", trigger_seconds=trigger_seconds)
-    q = spark.read.parquet(f"{run_dir}/quarantine").drop("batch_id")
+    env = {f.name: f for f in envelope_schema().fields}
+    schema = T.StructType([env[c] for c in ["topic", "partition", "offset", "timestamp", "key", "value"]])
+    q = spark.read.schema(schema).parquet(f"{run_dir}/quarantine")
     return distinct_messages(q).select("partition", "offset", "timestamp", "key", "value")
 
 
@@ -258,7 +261,7 @@ def _aggregate_job(
     aggregated = build(_dedupe_copies(stream, copy_delay))
     runner.start_batches(aggregated, runner.changelog_writer(f"{run_dir}/changes"), f"{run_dir}/checkpoint",
                          output_mode="update", trigger_seconds=trigger_seconds)
-    return runner.read_changelog(spark, f"{run_dir}/changes", keys)
+    return runner.read_changelog(spark, f"{run_dir}/changes", keys, aggregated.schema)
 
 
 def ingest_totals_stream(stream: DataFrame) -> DataFrame:
@@ -320,9 +323,10 @@ def latest_versions_stream(stream: DataFrame) -> DataFrame:
 def stream_latest_versions(spark: SparkSession, data_dir: str, trigger_seconds: float | None = None) -> DataFrame:
     """The latest version of every event, kept as per-id state."""
     stream, run_dir = _start(spark, data_dir, "stream_latest_versions")
-    runner.start_batches(latest_versions_stream(stream), runner.changelog_writer(f"{run_dir}/changes"),
+    latest_stream = latest_versions_stream(stream)
+    runner.start_batches(latest_stream, runner.changelog_writer(f"{run_dir}/changes"),
                          f"{run_dir}/checkpoint", output_mode="update", trigger_seconds=trigger_seconds)
-    latest = runner.read_changelog(spark, f"{run_dir}/changes", ["id"])
+    latest = runner.read_changelog(spark, f"{run_dir}/changes", ["id"], latest_stream.schema)
     return latest.select(*FLAT_COLUMNS, "partition", "offset", "timestamp")
 
 
@@ -362,9 +366,9 @@ def stream_dedup_ingest(spark: SparkSession, data_dir: str, trigger_seconds: flo
     keyed = flat.where(F.col("id").isNotNull() & F.col("event_time").isNotNull())
     unkeyed = flat.where(F.col("id").isNull() | F.col("event_time").isNull())
     deduped = keyed.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["id"])
-    runner.start_file_sink(deduped.unionByName(unkeyed), f"{run_dir}/events", f"{run_dir}/checkpoint",
-                           trigger_seconds=trigger_seconds)
-    return spark.read.parquet(f"{run_dir}/events")
+    out = deduped.unionByName(unkeyed)
+    runner.start_file_sink(out, f"{run_dir}/events", f"{run_dir}/checkpoint", trigger_seconds=trigger_seconds)
+    return spark.read.schema(out.schema).parquet(f"{run_dir}/events")
 
 
 # --- paced backfill -------------------------------------------------------------------
@@ -418,7 +422,8 @@ def stream_backfill(spark: SparkSession, data_dir: str, trigger_seconds: float |
     run_dir = new_run_dir(spark, "stream_backfill")
     stage_slice_feed(feed_responses(spark, data_dir), f"{run_dir}/slice_feed")
     target = run_backfill(spark, f"{run_dir}/slice_feed", run_dir, trigger_seconds=trigger_seconds)
-    return spark.read.parquet(target.path).select("key", "value", "topic")
+    schema = "key binary, value binary, topic string, batch_id bigint"
+    return spark.read.schema(schema).parquet(target.path).select("key", "value", "topic")
 
 
 # --- DuckDB statements of the final state of each stream -------------------------

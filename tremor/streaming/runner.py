@@ -22,6 +22,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -91,12 +92,14 @@ def changelog_writer(path: str) -> BatchFn:
 def read_changelog(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame:
     """The newest row per key of a changelog written by `changelog_writer`.
 
-    `max` over a struct led by the batch id is computed partially on every
-    task, so a key changed in every batch is still one row per task.
+    `schema` is the schema of the changed rows (the batch id is added); with
+    it an empty changelog reads as an empty table.  `max` over a struct led
+    by the batch id is computed partially on every task, so a key changed in
+    every batch is still one row per task.
     """
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(schema)
+        reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())]))
     log = reader.parquet(path)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     newest = log.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_n"))
