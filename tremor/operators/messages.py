@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,12 @@ def flatten_messages(
     default), then `malformed` when asked for.  Only the fields that `columns`
     need are parsed, unless the malformed flag needs the full schema.  One
     row out per row in; nothing is filtered, so this works on streams too.
+
+    The flattened rows are counted with an observation.  Besides the count,
+    it keeps the parse exactly once per row: Catalyst does not push filters
+    through an observation, so a later filter on a flat column (id is not
+    null, located rows, ...) reads the parsed value instead of parsing the
+    message again inside the filter.
     """
     cols = list(columns or FLAT_COLUMNS)
     keep = list(keep)
@@ -47,7 +55,7 @@ def flatten_messages(
     out = [F.col(k) for k in keep] + flat_columns(F.col(_FEATURE), cols, coords)
     if with_malformed:
         out.append(malformed_flag(F.col("value"), F.col(_FEATURE)).alias("malformed"))
-    return staged.select(*out)
+    return staged.select(*out).observe(f"flat_rows_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
 
 
 def distinct_messages(rows: DataFrame) -> DataFrame:
