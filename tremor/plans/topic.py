@@ -215,9 +215,16 @@ SELECT 'tail', CAST(t AS INTEGER), "partition", "offset", time, id, place, magni
 
 
 def data_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logical size of the flat event table: rows, bytes and MiB."""
-    rows = distinct_messages(_flat(spark, data_dir, FLAT_COLUMNS))
-    return reports.data_size(rows)
+    """Logical size of the flat event table: rows, bytes and MiB.
+
+    Each row's size is computed before copies are removed (copies have equal
+    sizes), so the copy-removal shuffle carries four columns, not thirty."""
+    rows = _flat(spark, data_dir, FLAT_COLUMNS)
+    sized = distinct_messages(rows.select(*MESSAGE_KEY_COLUMNS, reports.logical_row_bytes().alias("row_bytes")))
+    return sized.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum("row_bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+    ).withColumn("mib", F.col("bytes") / F.lit(1048576.0))
 
 
 def _size_term(col: str, kind: str) -> str:
