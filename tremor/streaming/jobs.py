@@ -244,13 +244,17 @@ def stream_quarantine(spark: SparkSession, data_dir: str, trigger_seconds: float
 def _dedupe_copies(stream: DataFrame, delay: str | None) -> DataFrame:
     """Drop exported copies of a message before it reaches aggregate state.
 
-    Copies share their broker timestamp, so keys are remembered for `delay`
-    of broker time and then evicted; state stays bounded.  A Kafka topic has
-    no copies (its offsets are unique), so pass `delay=None` to skip this.
+    The watermark runs on the time each micro-batch is processed, so no
+    message is ever late and none is dropped for arriving late; a message
+    key is remembered for `delay` of processing time and then evicted, so
+    state stays bounded.  A copy delivered later than that would count
+    again.  A Kafka topic has no copies (its offsets are unique): pass
+    `delay=None` to skip this.
     """
     if delay is None:
         return stream
-    return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(_KEYS)
+    seen = stream.withColumn("_seen_at", F.current_timestamp())
+    return seen.withWatermark("_seen_at", delay).dropDuplicatesWithinWatermark(_KEYS).drop("_seen_at")
 
 
 def _aggregate_job(
