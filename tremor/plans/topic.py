@@ -26,7 +26,8 @@ from tremor.schema import (
     TIME_FIRST_COLUMNS,
 )
 from tremor.session import use_utc
-from tremor.sources.tables import feed_messages
+from tremor.sources import topic as topics
+from tremor.sources.tables import feed_messages, spread
 
 # 30-day slices of event time, counted from 2023-01-01T00:00Z.
 SLICE_ORIGIN_MS = 1672531200000
@@ -39,8 +40,12 @@ def _flat(spark: SparkSession, data_dir: str, columns: list[str], keep=MESSAGE_K
 
 
 def topic_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bounded read of the whole topic, envelope unchanged, one row per message."""
-    return distinct_messages(feed_messages(spark, data_dir).select(*ENVELOPE_COLUMNS))
+    """Bounded read of the whole topic from its earliest offset to its current
+    end, envelope unchanged, one row per message.  Reads the file form
+    exported into `data_dir`; `sources.topic.scan` with a Kafka `Topic`
+    reads a live topic the same way."""
+    scanned = spread(topics.scan(spark, topics.exported(spark, data_dir)))
+    return distinct_messages(scanned.select(*ENVELOPE_COLUMNS))
 
 
 TOPIC_SCAN_SQL = (
