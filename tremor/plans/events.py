@@ -193,11 +193,18 @@ def event_table_schema() -> T.StructType:
 
 
 def event_table_rows(messages: DataFrame) -> DataFrame:
-    """Distinct messages as durable event rows: position, flat row and UTC event date."""
-    rows = distinct_messages(flatten_messages(messages, FLAT_COLUMNS))
-    return rows.select(
-        "partition", "offset", *FLAT_COLUMNS, utc_date_of_millis(F.col("time")).alias("event_date")
+    """Distinct messages as durable event rows: position, flat row and UTC
+    event date, range-partitioned by (event_date, partition, offset).
+
+    Copies of a message share all three range keys, so they land in the same
+    task and copy removal reuses that partitioning: one shuffle serves both
+    the removal and the date-partitioned write."""
+    rows = flatten_messages(messages, FLAT_COLUMNS).withColumn(
+        "event_date", utc_date_of_millis(F.col("time"))
     )
+    n = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(n, "event_date", "partition", "offset")
+    return distinct_messages(ranged).select(*EVENT_TABLE_COLUMNS)
 
 
 def event_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,9 +212,7 @@ def event_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     date; each load commits a complete new version of the table."""
     use_utc(spark)
     root = new_run_dir(spark, "event_table")
-    versioned.write_version(
-        event_table_rows(feed_messages(spark, data_dir)), root, ["event_date"], cluster_by=["partition", "offset"]
-    )
+    versioned.write_version(event_table_rows(feed_messages(spark, data_dir)), root, ["event_date"], repartition=False)
     return versioned.read_current(spark, root, event_table_schema()).select(*EVENT_TABLE_COLUMNS)
 
 
