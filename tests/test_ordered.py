@@ -40,3 +40,13 @@ def test_global_order_without_groups(spark):
     for r in rows:
         assert r["r"] == best
         best = r["v"] if best is None else max(best, r["v"])
+
+
+def test_partition_count_grows_with_the_data(spark):
+    from tremor.session import partition_count
+
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    small = spark.range(10)
+    big = spark.range(10**6)
+    assert partition_count(small) == base
+    assert partition_count(big, target_bytes=1024) > base

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tremor.session import partition_count
+
 _PART = "_range_part"
 _LOCAL = "_local_agg"
 _TOTAL = "_part_total"
@@ -51,8 +53,7 @@ def running_aggregate(
         raise ValueError(f"how must be one of {sorted(_AGGS)}")
     group_by = list(group_by)
     agg = _AGGS[how]
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or partition_count(df)
     keys = group_by + list(order_by)
     ranged = (
         df.repartitionByRange(n, *keys)

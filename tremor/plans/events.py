@@ -16,7 +16,7 @@ from tremor.operators.ordered import running_aggregate
 from tremor.plans.flat_sql import FLAT_MESSAGES_SQL, LATEST_VERSIONS_SQL
 from tremor.plans.topic import SLICE_LENGTH_MS, SLICE_ORIGIN_MS, slice_of_millis
 from tremor.schema import DEFAULT_TOPIC, FLAT_COLUMNS, MESSAGE_KEY_COLUMNS, REPORT_COLUMNS, flat_schema
-from tremor.session import new_run_dir, use_utc
+from tremor.session import new_run_dir, partition_count, use_utc
 from tremor.sources import versioned
 from tremor.sources.tables import event_catalog, feed_messages
 
@@ -202,7 +202,7 @@ def event_table_rows(messages: DataFrame) -> DataFrame:
     rows = flatten_messages(messages, FLAT_COLUMNS).withColumn(
         "event_date", utc_date_of_millis(F.col("time"))
     )
-    n = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partition_count(rows)
     ranged = rows.repartitionByRange(n, "event_date", "partition", "offset")
     return distinct_messages(ranged).select(*EVENT_TABLE_COLUMNS)
 

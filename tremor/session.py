@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -12,6 +12,31 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+# Target bytes per task when a job chooses its own partition count.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+_MAX_PARTITIONS = 100_000
+
+
+def partition_count(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """How many partitions to cut `df` into: Spark's size estimate of its plan
+    divided by `target_bytes`, never fewer than spark.sql.shuffle.partitions.
+
+    Used where a job picks a count itself (range partitions of running
+    aggregates and partitioned writes), so that those stages grow with the
+    data instead of staying at a fixed setting.  Unknown sizes fall back to
+    the setting.
+    """
+    spark = df.sparkSession
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return base
+    if size <= 0 or size >= 2**62:
+        return base
+    return max(base, min(size // target_bytes + 1, _MAX_PARTITIONS))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in `spark.checkpoint.dir`.
 
