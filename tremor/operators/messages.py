@@ -65,8 +65,9 @@ def distinct_messages(rows: DataFrame) -> DataFrame:
     are byte-identical copies, so any projection that carries those three
     columns has identical copies too and a plain `distinct` removes them.  It
     plans as a hash aggregate with map-side partial aggregation, shuffling
-    rows by a hash of all their columns; no key can be hot, because each key
-    is a single message.
+    rows by a hash of all their columns.  The partial aggregation collapses
+    copies on every task before the shuffle, so a message copied a billion
+    times still ships one row per task.
     """
     missing = [c for c in MESSAGE_KEY_COLUMNS if c not in rows.columns]
     if missing:

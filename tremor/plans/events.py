@@ -16,7 +16,7 @@ from tremor.operators.ordered import running_aggregate
 from tremor.plans.flat_sql import FLAT_MESSAGES_SQL, LATEST_VERSIONS_SQL
 from tremor.plans.topic import SLICE_LENGTH_MS, SLICE_ORIGIN_MS, slice_of_millis
 from tremor.schema import DEFAULT_TOPIC, FLAT_COLUMNS, MESSAGE_KEY_COLUMNS, REPORT_COLUMNS, flat_schema
-from tremor.session import new_run_dir, partition_count, use_utc
+from tremor.session import new_run_dir, use_utc
 from tremor.sources import versioned
 from tremor.sources.tables import event_catalog, feed_messages
 
@@ -193,18 +193,16 @@ def event_table_schema() -> T.StructType:
 
 
 def event_table_rows(messages: DataFrame) -> DataFrame:
-    """Distinct messages as durable event rows: position, flat row and UTC
-    event date, range-partitioned by (event_date, partition, offset).
-
-    Copies of a message share all three range keys, so they land in the same
-    task and copy removal reuses that partitioning: one shuffle serves both
-    the removal and the date-partitioned write."""
-    rows = flatten_messages(messages, FLAT_COLUMNS).withColumn(
-        "event_date", utc_date_of_millis(F.col("time"))
+    """Distinct messages as durable event rows: position, flat row and UTC event date.
+
+    Copies are removed before the rows are laid out by date: the removal's
+    partial aggregation collapses copies on every task, so even a message
+    copied a billion times ships one row per task, whereas range-partitioning
+    first would send every copy of it to a single task."""
+    rows = distinct_messages(flatten_messages(messages, FLAT_COLUMNS))
+    return rows.select(
+        "partition", "offset", *FLAT_COLUMNS, utc_date_of_millis(F.col("time")).alias("event_date")
     )
-    n = partition_count(rows)
-    ranged = rows.repartitionByRange(n, "event_date", "partition", "offset")
-    return distinct_messages(ranged).select(*EVENT_TABLE_COLUMNS)
 
 
 def event_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +210,9 @@ def event_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     date; each load commits a complete new version of the table."""
     use_utc(spark)
     root = new_run_dir(spark, "event_table")
-    versioned.write_version(event_table_rows(feed_messages(spark, data_dir)), root, ["event_date"], repartition=False)
+    versioned.write_version(
+        event_table_rows(feed_messages(spark, data_dir)), root, ["event_date"], cluster_by=["partition", "offset"]
+    )
     return versioned.read_current(spark, root, event_table_schema()).select(*EVENT_TABLE_COLUMNS)
 
 
