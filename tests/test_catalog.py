@@ -49,3 +49,15 @@ def test_event_table_is_partitioned_by_date(spark, sf0001):
     assert table.columns[-1] == "event_date"
     bad = table.where(F.col("time").isNotNull() & (F.col("event_date") != F.to_date(F.timestamp_millis("time"))))
     assert bad.count() == 0
+
+
+def test_catalog_job_merges_into_an_existing_root(spark, sf0001):
+    root = os.path.join(tempfile.mkdtemp(prefix="tremor-catalog-"), "catalog")
+    first = sorted(tuple(r) for r in events.event_catalog_upsert(spark, sf0001, root=root).collect())
+    second = sorted(tuple(r) for r in events.event_catalog_upsert(spark, sf0001, root=root).collect())
+    assert first == second
+    table_root = os.path.join(tempfile.mkdtemp(prefix="tremor-table-"), "events")
+    a = events.event_table_load(spark, sf0001, root=table_root).count()
+    b = events.event_table_load(spark, sf0001, root=table_root).count()
+    assert a == b
+    assert sorted(os.listdir(table_root)) == ["version=00000001", "version=00000002"]

@@ -99,3 +99,21 @@ def test_streams_read_folder_exports_and_empty_ones(spark, sf0001):
     assert grid.count() == 0
     assert grid.columns == ["cell_lon", "cell_lat", "events", "max_magnitude", "tsunami_events"]
     assert jobs.stream_quarantine(spark, empty).count() == 0
+
+
+def test_jobs_resume_from_their_run_folder(spark, sf0001):
+    run_dir = tempfile.mkdtemp(prefix="tremor-resume-")
+    first = jobs.stream_flatten(spark, sf0001, run_dir=os.path.join(run_dir, "flatten"))
+    n = first.count()
+    files_before = sorted(os.listdir(os.path.join(run_dir, "flatten", "flat")))
+    again = jobs.stream_flatten(spark, sf0001, run_dir=os.path.join(run_dir, "flatten"))
+    assert again.count() == n
+    assert sorted(os.listdir(os.path.join(run_dir, "flatten", "flat"))) == files_before
+
+    grid_dir = os.path.join(run_dir, "grid")
+    events = jobs.stream_map_grid(spark, sf0001, run_dir=grid_dir).agg(F.sum("events")).first()[0]
+    assert jobs.stream_map_grid(spark, sf0001, run_dir=grid_dir).agg(F.sum("events")).first()[0] == events
+
+    cat_dir = os.path.join(run_dir, "catalog")
+    cat = sorted(tuple(r) for r in jobs.stream_catalog_upsert(spark, sf0001, run_dir=cat_dir).collect())
+    assert sorted(tuple(r) for r in jobs.stream_catalog_upsert(spark, sf0001, run_dir=cat_dir).collect()) == cat

@@ -173,13 +173,19 @@ def upsert_catalog(catalog: DataFrame, messages: DataFrame, root: str, merged_at
     return merge_into_catalog(catalog, latest, root, merged_at)
 
 
-def event_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_catalog_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The event catalog after merging the topic's latest versions into it,
-    committed as a new version of a durable table."""
+    committed as a new version of the durable table at `root` (a fresh folder
+    unless given).  A root that already holds the catalog is merged into;
+    otherwise the stored `event_catalog` of `data_dir` is the starting point."""
     use_utc(spark)
-    root = new_run_dir(spark, "event_catalog")
+    root = root or new_run_dir(spark, "event_catalog")
+    if versioned.current_path(spark, root) is not None:
+        catalog = versioned.read_current(spark, root, catalog_schema())
+    else:
+        catalog = event_catalog(spark, data_dir)
     merged_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    upsert_catalog(event_catalog(spark, data_dir), feed_messages(spark, data_dir), root, merged_at)
+    upsert_catalog(catalog, feed_messages(spark, data_dir), root, merged_at)
     return versioned.read_current(spark, root, catalog_schema()).select(*events.CATALOG_COLUMNS)
 
 
@@ -205,11 +211,12 @@ def event_table_rows(messages: DataFrame) -> DataFrame:
     )
 
 
-def event_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_table_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Parse the whole topic into a durable event table partitioned by event
-    date; each load commits a complete new version of the table."""
+    date at `root` (a fresh folder unless given); each load commits a
+    complete new version that replaces the table as a whole."""
     use_utc(spark)
-    root = new_run_dir(spark, "event_table")
+    root = root or new_run_dir(spark, "event_table")
     versioned.write_version(
         event_table_rows(feed_messages(spark, data_dir)), root, ["event_date"], cluster_by=["partition", "offset"]
     )

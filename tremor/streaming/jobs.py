@@ -4,8 +4,10 @@ Each job reads the topic from the earliest offset with a checkpoint, so a
 restart continues where it stopped.  Bounded runs (no trigger interval) read
 to the end of available data and stop; with `trigger_seconds` the query
 runs on that interval until stopped.  The `(spark, data_dir)` functions run
-a job over the topic export in `data_dir` in a fresh run folder and return
-the final state of its output.
+a job over the topic export in `data_dir` and return the final state of its
+output.  They keep output and checkpoint in `run_dir`, a fresh folder under
+the shared root unless given; calling a job again with the same `run_dir`
+resumes it from its checkpoint.
 """
 
 from __future__ import annotations
@@ -39,9 +41,9 @@ log = logging.getLogger(__name__)
 _KEYS = MESSAGE_KEY_COLUMNS
 
 
-def _start(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, str]:
+def _start(spark: SparkSession, data_dir: str, job: str, run_dir: str | None) -> tuple[DataFrame, str]:
     use_utc(spark)
-    return topics.stream(spark, topics.exported(spark, data_dir)), new_run_dir(spark, job)
+    return topics.stream(spark, topics.exported(spark, data_dir)), run_dir or new_run_dir(spark, job)
 
 
 def _keyed_flat_schema() -> T.StructType:
@@ -51,9 +53,14 @@ def _keyed_flat_schema() -> T.StructType:
 
 # --- append streams -----------------------------------------------------------
 
-def stream_topic_scan(spark: SparkSession, data_dir: str, trigger_seconds: float | None = None) -> DataFrame:
+def stream_topic_scan(
+    spark: SparkSession,
+    data_dir: str,
+    trigger_seconds: float | None = None,
+    run_dir: str | None = None,
+) -> DataFrame:
     """Unbounded read of the topic into a durable copy, envelope unchanged."""
-    stream, run_dir = _start(spark, data_dir, "stream_topic_scan")
+    stream, run_dir = _start(spark, data_dir, "stream_topic_scan", run_dir)
     runner.start_file_sink(stream.select(*ENVELOPE_COLUMNS), f"{run_dir}/messages", f"{run_dir}/checkpoint",
                            trigger_seconds=trigger_seconds)
     return distinct_messages(spark.read.schema(envelope_schema()).parquet(f"{run_dir}/messages"))
@@ -64,20 +71,30 @@ def flat_stream(stream: DataFrame) -> DataFrame:
     return flatten_messages(stream, FLAT_COLUMNS, keep=_KEYS)
 
 
-def stream_flatten(spark: SparkSession, data_dir: str, trigger_seconds: float | None = None) -> DataFrame:
+def stream_flatten(
+    spark: SparkSession,
+    data_dir: str,
+    trigger_seconds: float | None = None,
+    run_dir: str | None = None,
+) -> DataFrame:
     """Append every message's flat row to a durable table."""
-    stream, run_dir = _start(spark, data_dir, "stream_flatten")
+    stream, run_dir = _start(spark, data_dir, "stream_flatten", run_dir)
     runner.start_file_sink(flat_stream(stream), f"{run_dir}/flat", f"{run_dir}/checkpoint",
                            trigger_seconds=trigger_seconds)
     rows = spark.read.schema(_keyed_flat_schema()).parquet(f"{run_dir}/flat")
     return distinct_messages(rows).select("partition", "offset", *FLAT_COLUMNS)
 
 
-def stream_triggered_run(spark: SparkSession, data_dir: str, trigger_seconds: float = 1.0) -> DataFrame:
+def stream_triggered_run(
+    spark: SparkSession,
+    data_dir: str,
+    trigger_seconds: float = 1.0,
+    run_dir: str | None = None,
+) -> DataFrame:
     """The flatten stream on a processing-time trigger (a batch every second by
     default), as a long-running deployment runs it; here it is stopped once
     everything available has been processed, and the sink is returned."""
-    stream, run_dir = _start(spark, data_dir, "stream_triggered_run")
+    stream, run_dir = _start(spark, data_dir, "stream_triggered_run", run_dir)
     query = runner.start_file_sink(flat_stream(stream), f"{run_dir}/flat", f"{run_dir}/checkpoint",
                                    trigger_seconds=trigger_seconds, name=f"flatten_{run_dir.rsplit('-', 1)[-1]}")
     try:
@@ -93,9 +110,14 @@ def event_rows_stream(stream: DataFrame) -> DataFrame:
     return rows.withColumn("event_date", utc_date_of_millis(F.col("time")))
 
 
-def stream_event_table(spark: SparkSession, data_dir: str, trigger_seconds: float | None = None) -> DataFrame:
+def stream_event_table(
+    spark: SparkSession,
+    data_dir: str,
+    trigger_seconds: float | None = None,
+    run_dir: str | None = None,
+) -> DataFrame:
     """Streaming load of the topic into the durable event table, partitioned by event date."""
-    stream, run_dir = _start(spark, data_dir, "stream_event_table")
+    stream, run_dir = _start(spark, data_dir, "stream_event_table", run_dir)
     runner.start_file_sink(event_rows_stream(stream), f"{run_dir}/events", f"{run_dir}/checkpoint",
                            partition_by=["event_date"], trigger_seconds=trigger_seconds)
     schema = T.StructType(_keyed_flat_schema().fields + [T.StructField("event_date", T.DateType())])
@@ -175,18 +197,28 @@ def _tsunami_union(spark: SparkSession, run_dir: str) -> DataFrame:
     return distinct_messages(rows.drop("batch_id"))
 
 
-def stream_microbatch_report(spark: SparkSession, data_dir: str, trigger_seconds: float | None = None) -> DataFrame:
+def stream_microbatch_report(
+    spark: SparkSession,
+    data_dir: str,
+    trigger_seconds: float | None = None,
+    run_dir: str | None = None,
+) -> DataFrame:
     """Whole streaming report job; returns the tsunami rows of all batches."""
     use_utc(spark)
-    run_dir = new_run_dir(spark, "stream_microbatch_report")
+    run_dir = run_dir or new_run_dir(spark, "stream_microbatch_report")
     run_microbatch_reports(spark, data_dir, run_dir, trigger_seconds)
     return _tsunami_union(spark, run_dir).select(*REPORT_COLUMNS)
 
 
-def stream_tsunami_report(spark: SparkSession, data_dir: str, trigger_seconds: float | None = None) -> DataFrame:
+def stream_tsunami_report(
+    spark: SparkSession,
+    data_dir: str,
+    trigger_seconds: float | None = None,
+    run_dir: str | None = None,
+) -> DataFrame:
     """Per-batch tsunami reports; returns their union, each flagged message once."""
     use_utc(spark)
-    run_dir = new_run_dir(spark, "stream_tsunami_report")
+    run_dir = run_dir or new_run_dir(spark, "stream_tsunami_report")
     run_microbatch_reports(spark, data_dir, run_dir, trigger_seconds)
     return _tsunami_union(spark, run_dir).select("partition", "offset", *REPORT_COLUMNS)
 
@@ -204,21 +236,31 @@ def progress_table(spark: SparkSession, query) -> DataFrame:
     return spark.createDataFrame(rows, PROGRESS_SCHEMA)
 
 
-def stream_batch_metrics(spark: SparkSession, data_dir: str, trigger_seconds: float | None = None) -> DataFrame:
+def stream_batch_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    trigger_seconds: float | None = None,
+    run_dir: str | None = None,
+) -> DataFrame:
     """Per micro-batch latency, rows, logical size and throughput, by batch id,
     with the trigger duration Spark measured for each batch."""
     use_utc(spark)
-    run_dir = new_run_dir(spark, "stream_batch_metrics")
+    run_dir = run_dir or new_run_dir(spark, "stream_batch_metrics")
     query = run_microbatch_reports(spark, data_dir, run_dir, trigger_seconds)
     metrics = spark.read.schema(BATCH_METRICS_SCHEMA).parquet(f"{run_dir}/batch_metrics")
     progress = progress_table(spark, query).drop("input_rows")
     return metrics.select(*BATCH_METRICS_SCHEMA.fieldNames()).join(progress, "batch_id", "left")
 
 
-def stream_quarantine(spark: SparkSession, data_dir: str, trigger_seconds: float | None = None) -> DataFrame:
+def stream_quarantine(
+    spark: SparkSession,
+    data_dir: str,
+    trigger_seconds: float | None = None,
+    run_dir: str | None = None,
+) -> DataFrame:
     """Good messages to the event table, malformed ones with their raw bytes to a
     quarantine table; returns the quarantine."""
-    stream, run_dir = _start(spark, data_dir, "stream_quarantine")
+    stream, run_dir = _start(spark, data_dir, "stream_quarantine", run_dir)
     parsed = flatten_messages(stream, FLAT_COLUMNS, keep=ENVELOPE_COLUMNS, with_malformed=True)
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -259,9 +301,9 @@ def _dedupe_copies(stream: DataFrame, delay: str | None) -> DataFrame:
 
 def _aggregate_job(
     spark: SparkSession, data_dir: str, job: str, build, keys: list[str],
-    trigger_seconds: float | None, copy_delay: str | None,
+    trigger_seconds: float | None, copy_delay: str | None, run_dir: str | None,
 ) -> DataFrame:
-    stream, run_dir = _start(spark, data_dir, job)
+    stream, run_dir = _start(spark, data_dir, job, run_dir)
     aggregated = build(_dedupe_copies(stream, copy_delay))
     runner.start_batches(aggregated, runner.changelog_writer(f"{run_dir}/changes"), f"{run_dir}/checkpoint",
                          output_mode="update", trigger_seconds=trigger_seconds)
@@ -277,11 +319,16 @@ def ingest_totals_stream(stream: DataFrame) -> DataFrame:
     )
 
 
-def stream_ingest_totals(spark: SparkSession, data_dir: str, trigger_seconds: float | None = None,
-                         copy_delay: str | None = "1 day") -> DataFrame:
+def stream_ingest_totals(
+    spark: SparkSession,
+    data_dir: str,
+    trigger_seconds: float | None = None,
+    run_dir: str | None = None,
+    copy_delay: str | None = "1 day",
+) -> DataFrame:
     """Running totals: messages, malformed messages, flagged messages."""
     totals = _aggregate_job(spark, data_dir, "stream_ingest_totals", ingest_totals_stream, ["_all"],
-                            trigger_seconds, copy_delay)
+                            trigger_seconds, copy_delay, run_dir)
     zero = spark.range(1).select(F.lit(0).alias("_all"))
     return zero.join(totals, "_all", "left").select(
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["messages", "malformed", "tsunami_events"]]
@@ -293,11 +340,16 @@ def map_grid_stream(stream: DataFrame) -> DataFrame:
     return reports.density_grid(flat)
 
 
-def stream_map_grid(spark: SparkSession, data_dir: str, trigger_seconds: float | None = None,
-                    copy_delay: str | None = "1 day") -> DataFrame:
+def stream_map_grid(
+    spark: SparkSession,
+    data_dir: str,
+    trigger_seconds: float | None = None,
+    run_dir: str | None = None,
+    copy_delay: str | None = "1 day",
+) -> DataFrame:
     """Continuously updated one-degree density grid; changed cells are emitted each batch."""
     return _aggregate_job(spark, data_dir, "stream_map_grid", map_grid_stream, ["cell_lon", "cell_lat"],
-                          trigger_seconds, copy_delay)
+                          trigger_seconds, copy_delay, run_dir)
 
 
 def daily_counts_stream(stream: DataFrame) -> DataFrame:
@@ -309,11 +361,16 @@ def daily_counts_stream(stream: DataFrame) -> DataFrame:
     )
 
 
-def stream_daily_counts(spark: SparkSession, data_dir: str, trigger_seconds: float | None = None,
-                        copy_delay: str | None = "1 day") -> DataFrame:
+def stream_daily_counts(
+    spark: SparkSession,
+    data_dir: str,
+    trigger_seconds: float | None = None,
+    run_dir: str | None = None,
+    copy_delay: str | None = "1 day",
+) -> DataFrame:
     """Messages per UTC day of event time; late events update their day, none is dropped."""
     return _aggregate_job(spark, data_dir, "stream_daily_counts", daily_counts_stream, ["day"],
-                          trigger_seconds, copy_delay)
+                          trigger_seconds, copy_delay, run_dir)
 
 
 _LATEST_PAYLOAD = FLAT_COLUMNS + ["partition", "offset", "timestamp"]
@@ -324,9 +381,14 @@ def latest_versions_stream(stream: DataFrame) -> DataFrame:
     return events.latest_versions(rows, _LATEST_PAYLOAD)
 
 
-def stream_latest_versions(spark: SparkSession, data_dir: str, trigger_seconds: float | None = None) -> DataFrame:
+def stream_latest_versions(
+    spark: SparkSession,
+    data_dir: str,
+    trigger_seconds: float | None = None,
+    run_dir: str | None = None,
+) -> DataFrame:
     """The latest version of every event, kept as per-id state."""
-    stream, run_dir = _start(spark, data_dir, "stream_latest_versions")
+    stream, run_dir = _start(spark, data_dir, "stream_latest_versions", run_dir)
     latest_stream = latest_versions_stream(stream)
     runner.start_batches(latest_stream, runner.changelog_writer(f"{run_dir}/changes"),
                          f"{run_dir}/checkpoint", output_mode="update", trigger_seconds=trigger_seconds)
@@ -334,15 +396,21 @@ def stream_latest_versions(spark: SparkSession, data_dir: str, trigger_seconds:
     return latest.select(*FLAT_COLUMNS, "partition", "offset", "timestamp")
 
 
-def stream_catalog_upsert(spark: SparkSession, data_dir: str, trigger_seconds: float | None = None) -> DataFrame:
+def stream_catalog_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    trigger_seconds: float | None = None,
+    run_dir: str | None = None,
+) -> DataFrame:
     """Merge each micro-batch's latest versions into the durable event catalog.
 
     Each batch commits a new catalog version; merging keeps the later
     version of an event, so a replayed batch changes nothing and the final
     catalog does not depend on where batches split."""
-    stream, run_dir = _start(spark, data_dir, "stream_catalog_upsert")
+    stream, run_dir = _start(spark, data_dir, "stream_catalog_upsert", run_dir)
     root = f"{run_dir}/catalog"
-    versioned.write_version(event_catalog(spark, data_dir).select(*CATALOG_COLUMNS), root, ["event_date"], ["id"])
+    if versioned.current_path(spark, root) is None:
+        versioned.write_version(event_catalog(spark, data_dir).select(*CATALOG_COLUMNS), root, ["event_date"], ["id"])
     rows = flatten_messages(stream, FLAT_COLUMNS, keep=_KEYS + ["timestamp"])
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -355,15 +423,20 @@ def stream_catalog_upsert(spark: SparkSession, data_dir: str, trigger_seconds: f
     return versioned.read_current(spark, root, catalog_schema()).select(*CATALOG_COLUMNS)
 
 
-def stream_dedup_ingest(spark: SparkSession, data_dir: str, trigger_seconds: float | None = None,
-                        delay: str = "1 day") -> DataFrame:
+def stream_dedup_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    trigger_seconds: float | None = None,
+    run_dir: str | None = None,
+    delay: str = "1 day",
+) -> DataFrame:
     """Ingest that drops repeated events by id within an event-time watermark.
 
     Rows with a null id or null event time cannot be matched and go around
     the deduplication unchanged.  An event arriving more than `delay` behind
     the newest event time seen is dropped as late; use the batch
     latest-version jobs for history."""
-    stream, run_dir = _start(spark, data_dir, "stream_dedup_ingest")
+    stream, run_dir = _start(spark, data_dir, "stream_dedup_ingest", run_dir)
     flat = flatten_messages(stream, FLAT_COLUMNS, keep=_KEYS).withColumn(
         "event_time", F.timestamp_millis(F.col("time"))
     )
@@ -420,11 +493,18 @@ def run_backfill(
     return target
 
 
-def stream_backfill(spark: SparkSession, data_dir: str, trigger_seconds: float | None = None) -> DataFrame:
+def stream_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    trigger_seconds: float | None = None,
+    run_dir: str | None = None,
+) -> DataFrame:
     """Paced backfill of the fetched slices into the topic; returns the published messages."""
     use_utc(spark)
-    run_dir = new_run_dir(spark, "stream_backfill")
-    stage_slice_feed(feed_responses(spark, data_dir), f"{run_dir}/slice_feed")
+    fresh = run_dir is None
+    run_dir = run_dir or new_run_dir(spark, "stream_backfill")
+    if fresh:
+        stage_slice_feed(feed_responses(spark, data_dir), f"{run_dir}/slice_feed")
     target = run_backfill(spark, f"{run_dir}/slice_feed", run_dir, trigger_seconds=trigger_seconds)
     schema = "key binary, value binary, topic string, batch_id bigint"
     return spark.read.schema(schema).parquet(target.path).select("key", "value", "topic")
