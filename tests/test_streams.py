@@ -117,3 +117,9 @@ def test_jobs_resume_from_their_run_folder(spark, sf0001):
     cat_dir = os.path.join(run_dir, "catalog")
     cat = sorted(tuple(r) for r in jobs.stream_catalog_upsert(spark, sf0001, run_dir=cat_dir).collect())
     assert sorted(tuple(r) for r in jobs.stream_catalog_upsert(spark, sf0001, run_dir=cat_dir).collect()) == cat
+
+
+def test_backfill_resumes_without_publishing_twice(spark, sf0001):
+    run_dir = os.path.join(tempfile.mkdtemp(prefix="tremor-backfill-"), "run")
+    first = jobs.stream_backfill(spark, sf0001, run_dir=run_dir).count()
+    assert jobs.stream_backfill(spark, sf0001, run_dir=run_dir).count() == first

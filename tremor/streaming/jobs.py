@@ -501,9 +501,8 @@ def stream_backfill(
 ) -> DataFrame:
     """Paced backfill of the fetched slices into the topic; returns the published messages."""
     use_utc(spark)
-    fresh = run_dir is None
     run_dir = run_dir or new_run_dir(spark, "stream_backfill")
-    if fresh:
+    if not versioned.exists(spark, f"{run_dir}/slice_feed"):
         stage_slice_feed(feed_responses(spark, data_dir), f"{run_dir}/slice_feed")
     target = run_backfill(spark, f"{run_dir}/slice_feed", run_dir, trigger_seconds=trigger_seconds)
     schema = "key binary, value binary, topic string, batch_id bigint"
