@@ -8,8 +8,10 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tests.oracle import duck
-from tremor.plans import jobs, topic
+from tremor.plans import feed, jobs, topic
 from tremor.plans.flat_sql import FLAT_MESSAGES_SQL
 from tremor.streaming import jobs as streams
 
@@ -46,14 +48,10 @@ def test_record_table_infers_types_from_values(spark, sf001):
     assert table.columns[:8] == ["time", "place", "magnitude", "longitude", "latitude", "depth", "tsunami", "title"]
     assert types["time"] == "bigint"
     assert types["place"] == "string"
-    from tremor.plans import feed
-
     assert table.count() == feed.validate_truncate_slice(spark, sf001).count()
 
 
 def test_dedup_ingest_keeps_one_row_per_id_in_one_batch(spark, sf001):
-    from pyspark.sql import functions as F
-
     out = streams.stream_dedup_ingest(spark, sf001)
     keyed = out.where(F.col("id").isNotNull() & F.col("time").isNotNull())
     assert keyed.count() == keyed.select("id").distinct().count()
