@@ -304,6 +304,7 @@ def _aggregate_job(
     trigger_seconds: float | None, copy_delay: str | None, run_dir: str | None,
 ) -> DataFrame:
     stream, run_dir = _start(spark, data_dir, job, run_dir)
+    runner.prefer_rocksdb_state(spark)
     aggregated = build(_dedupe_copies(stream, copy_delay))
     runner.start_batches(aggregated, runner.changelog_writer(f"{run_dir}/changes"), f"{run_dir}/checkpoint",
                          output_mode="update", trigger_seconds=trigger_seconds)
@@ -389,6 +390,7 @@ def stream_latest_versions(
 ) -> DataFrame:
     """The latest version of every event, kept as per-id state."""
     stream, run_dir = _start(spark, data_dir, "stream_latest_versions", run_dir)
+    runner.prefer_rocksdb_state(spark)
     latest_stream = latest_versions_stream(stream)
     runner.start_batches(latest_stream, runner.changelog_writer(f"{run_dir}/changes"),
                          f"{run_dir}/checkpoint", output_mode="update", trigger_seconds=trigger_seconds)
@@ -437,6 +439,7 @@ def stream_dedup_ingest(
     the newest event time seen is dropped as late; use the batch
     latest-version jobs for history."""
     stream, run_dir = _start(spark, data_dir, "stream_dedup_ingest", run_dir)
+    runner.prefer_rocksdb_state(spark)
     flat = flatten_messages(stream, FLAT_COLUMNS, keep=_KEYS).withColumn(
         "event_time", F.timestamp_millis(F.col("time"))
     )

@@ -27,6 +27,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 BatchFn = Callable[[DataFrame, int], None]
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep large streaming state (one entry per event id) in RocksDB on local
+    disk instead of executor memory, unless a provider was chosen already.
+    A query keeps the provider its checkpoint was started with."""
+    if spark.conf.get(_STATE_PROVIDER, None) is None:
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+
 
 def _trigger(writer, trigger_seconds: float | None):
     if trigger_seconds:
