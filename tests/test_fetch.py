@@ -41,3 +41,20 @@ def test_fetch_records_every_slice_and_classifies_failures(spark):
     assert reasons == {0: None, 1: "http_status", 2: "no_response", 3: None}
     ok = feed.explode_features(feed.successful(classified), ["slice_id"])
     assert ok.select(F.col("pos")).count() == 2
+
+
+def test_repeated_keys_keep_the_last_value_and_the_response(spark):
+    from tremor.session import prepare_session
+
+    prepare_session(spark)
+    # Made-up response: one feature repeats its "id" key.
+    body = (
+        '{"features": [{"properties": {"time": 1, "place": "p", "mag": 1.0}, '
+        '"geometry": {"coordinates": [1, 2, 3]}, "id": "first", "id": "last"}]}'
+    )
+    df = spark.createDataFrame([(1, 200, body)], "request_id bigint, status_code int, body string")
+    classified = feed.classify_responses(df)
+    assert classified.first()["reason"] is None
+    docs = feed.explode_feature_docs(feed.successful(classified), ["request_id"])
+    row = docs.select(feed.feature_id_text(F.col("doc")).alias("id"), feed.reject_reason(F.col("doc")).alias("r")).first()
+    assert (row["id"], row["r"]) == ("last", None)

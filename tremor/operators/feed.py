@@ -23,7 +23,9 @@ REASON_NOT_JSON = "not_json"
 REASON_NO_FEATURES = "no_features"
 VALID = "valid"
 
-_RESPONSE_SCHEMA = "struct<features: array<string>, _corrupt_record: string>"
+# Each feature is read as a VARIANT: parsed once, kept exactly, and checked
+# by path without turning it back into text.
+_RESPONSE_SCHEMA = "struct<features: array<variant>, _corrupt_record: string>"
 
 
 # --- time slices -----------------------------------------------------------
@@ -94,9 +96,11 @@ def slice_requests(
 # --- responses ---------------------------------------------------------------
 
 def classify_responses(responses: DataFrame) -> DataFrame:
-    """Add `features` (the FeatureCollection's array, each element as JSON
-    text) and `reason`: null for a successful response, else the first of
-    no_response, http_status, not_json, no_features that applies."""
+    """Add `features` (the FeatureCollection's array, each element a VARIANT)
+    and `reason`: null for a successful response, else the first of
+    no_response, http_status, not_json, no_features that applies.  Run
+    `session.prepare_session` first so a feature with a repeated key keeps
+    its last value rather than failing its response."""
     body = F.col("body")
     parsed = F.from_json(body, _RESPONSE_SCHEMA, {"mode": "PERMISSIVE"})
     staged = responses.withColumn("_parsed", parsed)
@@ -130,9 +134,22 @@ def union_loads(*loads: DataFrame) -> DataFrame:
     return combined
 
 
+def feature_text(doc: Column) -> Column:
+    """A feature's JSON text; equal as a JSON value to the fetched element."""
+    return F.to_json(doc)
+
+
+def explode_feature_docs(ok: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per element of each successful response's features, in order,
+    as a VARIANT `doc`."""
+    return ok.select(*keep, F.posexplode("features").alias("pos", "doc"))
+
+
 def explode_features(ok: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per element of each successful response's features, in order."""
-    return ok.select(*keep, F.posexplode("features").alias("pos", "feature"))
+    """One row per element of each successful response's features, in order,
+    as JSON text."""
+    docs = explode_feature_docs(ok, keep)
+    return docs.select(*keep, "pos", feature_text(F.col("doc")).alias("feature"))
 
 
 # --- validation --------------------------------------------------------------
@@ -143,11 +160,10 @@ def _path_present(doc: Column, path: str) -> Column:
     return F.variant_get(doc, f"$.{path}", "variant").isNotNull()
 
 
-def reject_reason(feature: Column) -> Column:
-    """Code of the first failed required-key check of a feature's JSON text,
+def reject_reason(doc: Column) -> Column:
+    """Code of the first failed required-key check of a feature (a VARIANT),
     or null when it passes all of them.  Keys are case-sensitive; null
     values pass; a coordinates array needs at least three elements."""
-    doc = F.try_parse_json(feature)
     out = None
     for code, path in REQUIRED_KEY_CHECKS:
         if path == "geometry.coordinates":
@@ -159,9 +175,8 @@ def reject_reason(feature: Column) -> Column:
     return out
 
 
-def feature_id_text(feature: Column) -> Column:
-    """A feature's id as text: a string as is, a number as its text, else null."""
-    doc = F.try_parse_json(feature)
+def feature_id_text(doc: Column) -> Column:
+    """A feature's (VARIANT) id as text: a string as is, a number as its text, else null."""
     idv = F.variant_get(doc, "$.id", "variant")
     kind = F.schema_of_variant(idv)
     textual = ~(kind.isin("BOOLEAN", "VOID") | kind.startswith("OBJECT") | kind.startswith("ARRAY"))

@@ -16,7 +16,7 @@ from tremor.operators.ordered import running_aggregate
 from tremor.plans.flat_sql import FLAT_MESSAGES_SQL, LATEST_VERSIONS_SQL
 from tremor.plans.topic import SLICE_LENGTH_MS, SLICE_ORIGIN_MS, slice_of_millis
 from tremor.schema import DEFAULT_TOPIC, FLAT_COLUMNS, MESSAGE_KEY_COLUMNS, REPORT_COLUMNS, flat_schema
-from tremor.session import new_run_dir, use_utc
+from tremor.session import new_run_dir, prepare_session
 from tremor.sources import versioned
 from tremor.sources.tables import event_catalog, feed_messages
 
@@ -24,7 +24,7 @@ _VERSION_KEEP = MESSAGE_KEY_COLUMNS + ["timestamp"]
 
 
 def _latest(spark: SparkSession, data_dir: str, payload: list[str]) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     flat = [c for c in FLAT_COLUMNS if c in payload or c in ("id", "updated")]
     rows = flatten_messages(feed_messages(spark, data_dir), flat, keep=_VERSION_KEEP)
     return events.latest_versions(rows, payload)
@@ -95,7 +95,7 @@ FROM s GROUP BY slice_id"""
 
 def event_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's distinct revisions in update order, with delivery counts."""
-    use_utc(spark)
+    prepare_session(spark)
     rows = flatten_messages(feed_messages(spark, data_dir), ["updated", "id"], keep=_VERSION_KEEP)
     return events.revision_history(distinct_messages(rows))
 
@@ -111,7 +111,7 @@ SELECT id, updated, messages, first_seen,
 
 def duplicate_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repeated id: messages, distinct revisions and byte-identical copies."""
-    use_utc(spark)
+    prepare_session(spark)
     msgs = feed_messages(spark, data_dir).withColumn("value_hash", F.unhex(F.sha2(F.col("value"), 256)))
     rows = flatten_messages(msgs, ["updated", "id"], keep=MESSAGE_KEY_COLUMNS + ["value_hash"])
     return events.duplicate_audit(distinct_messages(rows))
@@ -178,7 +178,7 @@ def event_catalog_upsert(spark: SparkSession, data_dir: str, root: str | None =
     committed as a new version of the durable table at `root` (a fresh folder
     unless given).  A root that already holds the catalog is merged into;
     otherwise the stored `event_catalog` of `data_dir` is the starting point."""
-    use_utc(spark)
+    prepare_session(spark)
     root = root or new_run_dir(spark, "event_catalog")
     if versioned.current_path(spark, root) is not None:
         catalog = versioned.read_current(spark, root, catalog_schema())
@@ -215,7 +215,7 @@ def event_table_load(spark: SparkSession, data_dir: str, root: str | None = None
     """Parse the whole topic into a durable event table partitioned by event
     date at `root` (a fresh folder unless given); each load commits a
     complete new version that replaces the table as a whole."""
-    use_utc(spark)
+    prepare_session(spark)
     root = root or new_run_dir(spark, "event_table")
     versioned.write_version(
         event_table_rows(feed_messages(spark, data_dir)), root, ["event_date"], cluster_by=["partition", "offset"]
@@ -246,7 +246,7 @@ def watermark_late_events(spark: SparkSession, data_dir: str, delay_days: int =
     arrived before it, minus the delay.  That prefix maximum over the whole
     arrival order runs as a range-partitioned running aggregate, not as one
     global window."""
-    use_utc(spark)
+    prepare_session(spark)
     rows = flatten_messages(feed_messages(spark, data_dir), ["time", "id"], keep=_VERSION_KEEP)
     timed = distinct_messages(rows.where(F.col("time").isNotNull())).withColumn(
         "event_time", epoch_millis_to_timestamp(F.col("time"))

@@ -25,7 +25,7 @@ from tremor.schema import (
     REPORT_COLUMNS,
     TIME_FIRST_COLUMNS,
 )
-from tremor.session import use_utc
+from tremor.session import prepare_session
 from tremor.sources import topic as topics
 from tremor.sources.tables import feed_messages, spread
 
@@ -35,7 +35,7 @@ SLICE_LENGTH_MS = 30 * 86_400_000
 
 
 def _flat(spark: SparkSession, data_dir: str, columns: list[str], keep=MESSAGE_KEY_COLUMNS, **kw) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return flatten_messages(feed_messages(spark, data_dir), columns, keep=keep, **kw)
 
 
@@ -58,7 +58,7 @@ def parse_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's value decoded as UTF-8 and parsed with the fixed feature
     schema into the nested feature struct, before flattening; malformed
     values give a null or all-null struct and a set `_corrupt_record`."""
-    use_utc(spark)
+    prepare_session(spark)
     msgs = feed_messages(spark, data_dir)
     parsed = msgs.select(*MESSAGE_KEY_COLUMNS, parse_feature(message_text(F.col("value")), with_corrupt=True).alias("feature"))
     return distinct_messages(parsed).select("partition", "offset", "feature")

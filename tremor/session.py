@@ -12,6 +12,14 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Settings every job relies on: UTC time, and JSON objects with a
+    repeated key parse to its last value (as JSON readers usually do) when
+    features are read as VARIANT, instead of failing the whole document."""
+    use_utc(spark)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 # Target bytes per task when a job chooses its own partition count.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 _MAX_PARTITIONS = 100_000

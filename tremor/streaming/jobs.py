@@ -30,7 +30,7 @@ from tremor.plans.events import EVENT_TABLE_COLUMNS, catalog_schema, merge_into_
 from tremor.plans.flat_sql import FLAT_MESSAGES_SQL, FLAT_SELECT_LIST
 from tremor.plans.jobs import feature_messages
 from tremor.schema import ENVELOPE_COLUMNS, FLAT_COLUMNS, MESSAGE_KEY_COLUMNS, REPORT_COLUMNS, envelope_schema, flat_schema
-from tremor.session import new_run_dir, use_utc
+from tremor.session import new_run_dir, prepare_session
 from tremor.sources import topic as topics
 from tremor.sources import versioned
 from tremor.sources.tables import RESPONSES_SCHEMA, event_catalog, feed_responses
@@ -42,7 +42,7 @@ _KEYS = MESSAGE_KEY_COLUMNS
 
 
 def _start(spark: SparkSession, data_dir: str, job: str, run_dir: str | None) -> tuple[DataFrame, str]:
-    use_utc(spark)
+    prepare_session(spark)
     return topics.stream(spark, topics.exported(spark, data_dir)), run_dir or new_run_dir(spark, job)
 
 
@@ -204,7 +204,7 @@ def stream_microbatch_report(
     run_dir: str | None = None,
 ) -> DataFrame:
     """Whole streaming report job; returns the tsunami rows of all batches."""
-    use_utc(spark)
+    prepare_session(spark)
     run_dir = run_dir or new_run_dir(spark, "stream_microbatch_report")
     run_microbatch_reports(spark, data_dir, run_dir, trigger_seconds)
     return _tsunami_union(spark, run_dir).select(*REPORT_COLUMNS)
@@ -217,7 +217,7 @@ def stream_tsunami_report(
     run_dir: str | None = None,
 ) -> DataFrame:
     """Per-batch tsunami reports; returns their union, each flagged message once."""
-    use_utc(spark)
+    prepare_session(spark)
     run_dir = run_dir or new_run_dir(spark, "stream_tsunami_report")
     run_microbatch_reports(spark, data_dir, run_dir, trigger_seconds)
     return _tsunami_union(spark, run_dir).select("partition", "offset", *REPORT_COLUMNS)
@@ -244,7 +244,7 @@ def stream_batch_metrics(
 ) -> DataFrame:
     """Per micro-batch latency, rows, logical size and throughput, by batch id,
     with the trigger duration Spark measured for each batch."""
-    use_utc(spark)
+    prepare_session(spark)
     run_dir = run_dir or new_run_dir(spark, "stream_batch_metrics")
     query = run_microbatch_reports(spark, data_dir, run_dir, trigger_seconds)
     metrics = spark.read.schema(BATCH_METRICS_SCHEMA).parquet(f"{run_dir}/batch_metrics")
@@ -503,7 +503,7 @@ def stream_backfill(
     run_dir: str | None = None,
 ) -> DataFrame:
     """Paced backfill of the fetched slices into the topic; returns the published messages."""
-    use_utc(spark)
+    prepare_session(spark)
     run_dir = run_dir or new_run_dir(spark, "stream_backfill")
     if not versioned.exists(spark, f"{run_dir}/slice_feed"):
         stage_slice_feed(feed_responses(spark, data_dir), f"{run_dir}/slice_feed")
