@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tremor.schema import REQUIRED_KEY_CHECKS
 
@@ -23,9 +24,13 @@ REASON_NOT_JSON = "not_json"
 REASON_NO_FEATURES = "no_features"
 VALID = "valid"
 
-# Each feature is read as a VARIANT: parsed once, kept exactly, and checked
-# by path without turning it back into text.
-_RESPONSE_SCHEMA = "struct<features: array<variant>, _corrupt_record: string>"
+# Features are read either as VARIANTs (parsed once and checked by path, for
+# jobs that validate them) or as JSON text (for jobs that only flatten or
+# export them, which would otherwise turn each VARIANT back into text).
+_RESPONSE_SCHEMAS = {
+    "variant": "struct<features: array<variant>, _corrupt_record: string>",
+    "text": "struct<features: array<string>, _corrupt_record: string>",
+}
 
 
 # --- time slices -----------------------------------------------------------
@@ -95,14 +100,15 @@ def slice_requests(
 
 # --- responses ---------------------------------------------------------------
 
-def classify_responses(responses: DataFrame) -> DataFrame:
-    """Add `features` (the FeatureCollection's array, each element a VARIANT)
-    and `reason`: null for a successful response, else the first of
-    no_response, http_status, not_json, no_features that applies.  Run
-    `session.prepare_session` first so a feature with a repeated key keeps
-    its last value rather than failing its response."""
+def classify_responses(responses: DataFrame, features_as: str = "variant") -> DataFrame:
+    """Add `features` (the FeatureCollection's array, each element a VARIANT,
+    or JSON text with `features_as="text"`) and `reason`: null for a
+    successful response, else the first of no_response, http_status,
+    not_json, no_features that applies.  Run `session.prepare_session` first
+    so a feature with a repeated key keeps its last value rather than
+    failing its response."""
     body = F.col("body")
-    parsed = F.from_json(body, _RESPONSE_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = F.from_json(body, _RESPONSE_SCHEMAS[features_as], {"mode": "PERMISSIVE"})
     staged = responses.withColumn("_parsed", parsed)
     p = F.col("_parsed")
     # A document the reader flagged is either not JSON at all, or JSON of the
@@ -149,6 +155,8 @@ def explode_features(ok: DataFrame, keep: list[str]) -> DataFrame:
     """One row per element of each successful response's features, in order,
     as JSON text."""
     docs = explode_feature_docs(ok, keep)
+    if isinstance(ok.schema["features"].dataType.elementType, T.StringType):
+        return docs.withColumnRenamed("doc", "feature")
     return docs.select(*keep, "pos", feature_text(F.col("doc")).alias("feature"))
 
 

@@ -479,7 +479,7 @@ def run_backfill(
     stream = spark.readStream.schema(RESPONSES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(feed_path)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        classified = feed.classify_responses(batch).persist()
+        classified = feed.classify_responses(batch, "text").persist()
         try:
             failed = classified.where(F.col("reason").isNotNull()).select(
                 "request_id", "run_id", "slice_id", "attempt", "status_code", "error", "reason"
