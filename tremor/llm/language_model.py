@@ -31,9 +31,9 @@ _NUMBERED = 2**18  # words, and pairs of them, that every task may hold
 _ID_BITS = np.uint64(20)
 _RARE = np.uint64(2**63)  # marks the hash of a word, to tell it from a number
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
-_TOKENS = 2_000_000  # tokens a task gathers before it passes them on
+_TOKENS = 1_000_000  # tokens a task gathers before it passes them on
 _BUCKET_BYTES = 16 * 1024 * 1024
-_REMEMBERED = 400_000
+_REMEMBERED = 300_000
 
 COUNTS = "bucket int, keys binary, counts binary"
 ANSWERS = "chunk long, kind int, a binary, b binary, c binary, d binary"
@@ -113,35 +113,30 @@ def _table(batch) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*keys, np.empty(0, np.uint64)]), np.concatenate([*counts, np.empty(0, np.uint64)])
 
 
-def _tokens(texts) -> list[list[bytes]]:
-    return [[*t.lower().split(), END] for t in utf8_values(texts)]
-
-
-def _gather(batches, size: int = 256):
-    """Token lists and other columns of the documents, some `_TOKENS` tokens at a time."""
-    docs, rows, held = [], [], 0
+def _parts(batches, size: int = 256):
+    """Token lists and the other columns of a few documents at a time."""
     for batch in batches:
         for at in range(0, batch.num_rows, size):
             part = batch.slice(at, size)
-            new = _tokens(part.column("text"))
-            docs += new
-            rows += part.drop_columns(["text"]).to_pylist()
-            held += sum(map(len, new))
-            if held >= _TOKENS:
-                yield docs, rows
-                docs, rows, held = [], [], 0
-    if docs:
-        yield docs, rows
+            yield [[*t.lower().split(), END] for t in utf8_values(part.column("text"))], part.drop_columns(["text"]).to_pylist()
 
 
 def _count_words(buckets: int):
+    def rows(found: Counter) -> pa.RecordBatch:
+        order = np.argsort(keys := _hashes(list(found)))
+        return _count_rows(keys[order], np.fromiter(found.values(), np.uint64, len(found))[order], buckets)
+
     def run(batches):
-        for docs, _ in _gather(batches):
-            found: Counter = Counter()
+        found, held = Counter(), 0
+        for docs, _ in _parts(batches):
             for words in docs:
                 found.update(words)
-            order = np.argsort(keys := _hashes(list(found)))
-            yield _count_rows(keys[order], np.fromiter(found.values(), np.uint64, len(found))[order], buckets)
+                held += len(words)
+            if held >= _TOKENS:
+                yield rows(found)
+                found, held = Counter(), 0
+        if found:
+            yield rows(found)
 
     return run
 
@@ -174,12 +169,27 @@ class Numbers:
         return (before << _ID_BITS) | word
 
 
+def _coded(batches, numbers: Numbers):
+    """Codes, lengths and other columns of the documents, some `_TOKENS` tokens
+    at a time.  Only the codes are held, not the words."""
+    memory: dict[bytes, int] = {}
+    codes, lengths, rows, held = [], [], [], 0
+    for docs, own in _parts(batches):
+        codes.append(numbers.codes(docs, memory))
+        lengths += map(len, docs)
+        rows += own
+        held += len(codes[-1])
+        if held >= _TOKENS:
+            yield np.concatenate(codes), np.array(lengths), rows
+            codes, lengths, rows, held = [], [], [], 0
+    if lengths:
+        yield np.concatenate(codes), np.array(lengths), rows
+
+
 def _count_pairs(numbers, buckets: int):
     def run(batches):
-        memory: dict[bytes, int] = {}
-        for docs, _ in _gather(batches):
-            lengths = np.array([len(d) for d in docs])
-            keys, counts = np.unique(numbers.value.pairs(numbers.value.codes(docs, memory), lengths), return_counts=True)
+        for codes, lengths, _ in _coded(batches, numbers.value):
+            keys, counts = np.unique(numbers.value.pairs(codes, lengths), return_counts=True)
             yield _count_rows(keys, counts.astype(np.uint64), buckets)
 
     return run
@@ -344,21 +354,18 @@ def _ask(shared, buckets: int):
 
     def run(batches):
         model: KatzModel = shared.value
-        memory: dict[bytes, int] = {}
         log_count = np.log10(model.numbers.counts[:-1] + 1.0)
-        for docs, rows in _gather(batches):
-            chunk = rows[0]["row"]
-            lengths = np.array([len(d) for d in docs])
-            codes = model.numbers.codes(docs, memory)
-            owner = np.repeat(np.arange(len(docs)), lengths)
+        for codes, lengths, rows in _coded(batches, model.numbers):
+            chunk, docs = rows[0]["row"], len(rows)
+            owner = np.repeat(np.arange(docs), lengths)
             rare = codes >= _RARE
             common = codes[~rare].astype(np.int64)
-            base = np.bincount(owner[~rare], log_count[common], len(docs))
-            known = np.bincount(owner[~rare], minlength=len(docs))
+            base = np.bincount(owner[~rare], log_count[common], docs)
+            known = np.bincount(owner[~rare], minlength=docs)
             pairs = model.numbers.pairs(codes, lengths)
             counts = _find(model.pair_keys, model.pair_counts, pairs)
             here = counts > 0
-            score = np.bincount(owner[here], model.log_pairs(pairs[here], counts[here]), len(docs))
+            score = np.bincount(owner[here], model.log_pairs(pairs[here], counts[here]), docs)
             ids = np.array([r["doc_id"] for r in rows], object)
             head = np.array([[0 if i is None else i, i is None, n, k] for i, n, k in zip(ids, lengths, known)], np.int64)
             out = [(0, chunk, 0, head.tobytes(), np.column_stack([base, score]).tobytes())]
