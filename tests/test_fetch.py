@@ -55,6 +55,52 @@ def test_repeated_keys_keep_the_last_value_and_the_response(spark):
     df = spark.createDataFrame([(1, 200, body)], "request_id bigint, status_code int, body string")
     classified = feed.classify_responses(df)
     assert classified.first()["reason"] is None
-    docs = feed.explode_feature_docs(feed.successful(classified), ["request_id"])
-    row = docs.select(feed.feature_id_text(F.col("doc")).alias("id"), feed.reject_reason(F.col("doc")).alias("r")).first()
+    docs = feed.explode_features(feed.successful(feed.classify_responses(df, "text")), ["request_id"])
+    doc = F.try_parse_json("feature")
+    row = docs.select(feed.feature_id_text(F.col("feature")).alias("id"), feed.reject_reason(doc).alias("r")).first()
     assert (row["id"], row["r"]) == ("last", None)
+
+
+def test_elements_keep_their_json_text(spark):
+    from tremor.session import prepare_session
+
+    prepare_session(spark)
+    # Made-up response: elements of every JSON kind, numbers written with a fraction.
+    elements = ['{"id": 7.0, "properties": {"tsunami": 1.0}}', '"abc"', "null", "5", '{"id": 7}']
+    body = '{"features": [' + ", ".join(elements) + "]}"
+    df = spark.createDataFrame([(1, 200, body)], "request_id bigint, status_code int, body string")
+    rows = feed.explode_features(feed.successful(feed.classify_responses(df, "text")), ["request_id"]).orderBy("pos")
+    found = rows.select("feature", feed.feature_id_text(F.col("feature")).alias("id")).collect()
+    assert [json.loads(r["feature"]) for r in found] == [json.loads(e) for e in elements]
+    assert [r["id"] for r in found] == ["7.0", None, None, None, "7"]
+
+
+def test_record_path_flags_only_whole_ones(spark):
+    """A tsunami value of 1.0 is a mistyped flag, also after the cut at the first invalid feature."""
+    from tremor.plans import jobs
+    from tremor.session import new_run_dir, prepare_session
+
+    prepare_session(spark)
+    # Made-up features that differ only in how the flag is written.
+    feature = '{"properties": {"time": 10000000000000000, "place": "p", "mag": 1.0, "tsunami": %s}, "geometry": {"coordinates": [1e12, 2, 3]}, "id": "x"}'
+    body = '{"features": [' + ", ".join(feature % flag for flag in ("1", "1.0", "true", "null")) + "]}"
+    columns = "request_id bigint, run_id bigint, slice_id int, attempt int, status_code int, body string, error string"
+    df = spark.createDataFrame([(1, 1, 0, 1, 200, body, None)], columns)
+    flat, summary = jobs.run_feed_batch(spark, df, new_run_dir(spark, "flags"))
+    assert summary.rows == 4 and summary.tsunami_events == 1
+    assert flat.where("tsunami = 1").count() == 1
+
+
+def test_published_repeats_and_extreme_values_survive(spark):
+    from tremor.functions.features import epoch_millis_to_timestamp, utc_date_of_millis
+    from tremor.operators.messages import distinct_messages
+    from tremor.operators.reports import density_grid
+
+    rows = [("t", None, None, "a"), ("t", None, None, "a"), ("t", 0, 5, "b"), ("t", 0, 5, "b")]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, id string")
+    assert sorted(r["id"] for r in distinct_messages(df).collect()) == ["a", "a", "b"]
+    times = spark.createDataFrame([(10**16,), (2**63 - 1,), (0,)], "time bigint")
+    found = times.select(epoch_millis_to_timestamp(F.col("time")).alias("t"), utc_date_of_millis(F.col("time")).alias("d"))
+    assert [r["t"] is None and r["d"] is None for r in found.collect()] == [True, True, False]
+    flat = spark.createDataFrame([(1e12, 1.0, 2.0, 0)], "longitude double, latitude double, magnitude double, tsunami bigint")
+    assert density_grid(flat).select("events").first()[0] == 1

@@ -111,14 +111,21 @@ def malformed_flag(value: Column, parsed_with_corrupt: Column) -> Column:
     )
 
 
+def _in_calendar(ms: Column) -> Column:
+    return ms.between(-62_135_596_800_000, 253_402_300_799_999)
+
+
 def epoch_millis_to_timestamp(ms: Column) -> Column:
-    """Epoch milliseconds to a timestamp instant, keeping the fraction."""
-    return F.timestamp_millis(ms)
+    """Epoch milliseconds to a timestamp instant, keeping the fraction; null
+    outside the years 1 to 9999."""
+    return F.when(_in_calendar(ms), F.timestamp_millis(ms))
 
 
 def utc_date_of_millis(ms: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond instant, whatever the session zone."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int"))
+    """UTC calendar date of an epoch-millisecond instant, whatever the session zone;
+    null outside the years 1 to 9999."""
+    days = F.when(_in_calendar(ms), F.floor(ms / F.lit(86_400_000)))
+    return F.date_from_unix_date(days.cast("int"))
 
 
 def encode_feature(row_columns: dict[str, Column] | None = None) -> Column:

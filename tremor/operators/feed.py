@@ -122,11 +122,26 @@ def classify_responses(responses: DataFrame, features_as: str = "variant") -> Da
         .when(not_json, F.lit(REASON_NOT_JSON))
         .when(p.getField("features").isNull(), F.lit(REASON_NO_FEATURES))
     )
+    features = p.getField("features")
+    if features_as == "text":
+        features = _element_texts(features, body)
     return staged.withColumn("reason", reason).withColumn(
-        "features", F.when(F.col("reason").isNull(), p.getField("features"))
+        "features", F.when(F.col("reason").isNull(), features)
     ).drop("_parsed")
 
 
+def _element_texts(texts: Column, body: Column) -> Column:
+    """The JSON text of every element.  The reader gives objects as written but
+    strips strings of their quotes and nulls of their text, so a response that
+    holds an element other than an object is read again for those."""
+    values = F.from_json(body, _RESPONSE_SCHEMAS["variant"], {"mode": "PERMISSIVE"}).getField("features")
+    is_object = lambda text: F.coalesce(text.startswith("{"), F.lit(False))
+    exact = F.zip_with(
+        texts, values, lambda text, value: F.when(is_object(text), text).otherwise(F.coalesce(F.to_json(value), F.lit("null")))
+    )
+    return F.when(F.exists(texts, lambda text: ~is_object(text)), exact).otherwise(texts)
+
+
 def successful(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull())
 
@@ -183,16 +198,22 @@ def reject_reason(doc: Column) -> Column:
     return out
 
 
-def feature_id_text(doc: Column) -> Column:
-    """A feature's (VARIANT) id as text: a string as is, a number as its text, else null."""
-    idv = F.variant_get(doc, "$.id", "variant")
+def feature_id_text(feature: Column) -> Column:
+    """The id of a feature (JSON text) as text: a string as is, a number as it
+    is written, else null."""
+    idv = F.variant_get(F.try_parse_json(feature), "$.id", "variant")
     kind = F.schema_of_variant(idv)
     textual = ~(kind.isin("BOOLEAN", "VOID") | kind.startswith("OBJECT") | kind.startswith("ARRAY"))
-    return F.when(textual, F.try_variant_get(doc, "$.id", "string"))
+    fraction = kind.rlike("^(DECIMAL|DOUBLE|FLOAT)")
+    return F.when(fraction, F.get_json_object(feature, "$.id")).when(
+        textual, F.try_variant_get(F.try_parse_json(feature), "$.id", "string")
+    )
 
 
 def with_validation(ok: DataFrame) -> DataFrame:
     """Add `reasons`, the reject reason of every element of `features`."""
+    if isinstance(ok.schema["features"].dataType.elementType, T.StringType):
+        return ok.withColumn("reasons", F.transform("features", lambda text: reject_reason(F.try_parse_json(text))))
     return ok.withColumn("reasons", F.transform("features", reject_reason))
 
 

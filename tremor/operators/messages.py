@@ -68,11 +68,15 @@ def distinct_messages(rows: DataFrame) -> DataFrame:
     rows by a hash of all their columns.  The partial aggregation collapses
     copies on every task before the shuffle, so a message copied a billion
     times still ships one row per task.
+
+    Messages without an offset, as in a topic published to files, may be equal
+    and yet distinct, so each of them stays.
     """
     missing = [c for c in MESSAGE_KEY_COLUMNS if c not in rows.columns]
     if missing:
         raise ValueError(f"distinct_messages needs the message key columns, missing {missing}")
-    return rows.distinct()
+    own = F.when(F.col("offset").isNull(), F.monotonically_increasing_id())
+    return rows.withColumn("_unplaced", own).distinct().drop("_unplaced")
 
 
 def flagged(rows: DataFrame) -> DataFrame:

@@ -68,13 +68,14 @@ def density_grid(flat: DataFrame, cell_degrees: float = 1.0) -> DataFrame:
     """Counts per longitude-latitude cell: a map whose size does not grow with the rows.
 
     A hash aggregate with map-side partial aggregation: each task ships at
-    most one row per cell, so a crowded cell costs nothing extra.
+    most one row per cell, so a crowded cell costs nothing extra.  Coordinates
+    too large for a cell number are counted under a null one.
     """
     cell = F.lit(float(cell_degrees))
     located = flat.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
     return located.groupBy(
-        F.floor(F.col("longitude") / cell).cast("int").alias("cell_lon"),
-        F.floor(F.col("latitude") / cell).cast("int").alias("cell_lat"),
+        F.floor(F.col("longitude") / cell).try_cast("int").alias("cell_lon"),
+        F.floor(F.col("latitude") / cell).try_cast("int").alias("cell_lat"),
     ).agg(
         F.count(F.lit(1)).alias("events"),
         F.max("magnitude").alias("max_magnitude"),

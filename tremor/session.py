@@ -22,7 +22,6 @@ def prepare_session(spark: SparkSession) -> None:
 
 # Target bytes per task when a job chooses its own partition count.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-_MAX_PARTITIONS = 100_000
 
 
 def partition_count(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
@@ -42,7 +41,7 @@ def partition_count(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -
         return base
     if size <= 0 or size >= 2**62:
         return base
-    return max(base, min(size // target_bytes + 1, _MAX_PARTITIONS))
+    return max(base, size // target_bytes + 1)
 
 
 def shared_root(spark: SparkSession) -> str:

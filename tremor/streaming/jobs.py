@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tremor.functions.features import utc_date_of_millis
+from tremor.functions.features import epoch_millis_to_timestamp, utc_date_of_millis
 from tremor.operators import events, feed, reports
 from tremor.operators.messages import distinct_messages, flatten_messages
 from tremor.operators.events import CATALOG_COLUMNS
@@ -286,15 +286,13 @@ def stream_quarantine(
 def _dedupe_copies(stream: DataFrame, delay: str | None) -> DataFrame:
     """Drop exported copies of a message before it reaches aggregate state.
 
-    The watermark runs on the time each micro-batch is processed, so no
-    message is ever late and none is dropped for arriving late; a message
-    key is remembered for `delay` of processing time and then evicted, so
-    state stays bounded.  A copy delivered later than that would count
-    again.  A Kafka topic has no copies (its offsets are unique): pass
-    `delay=None` to skip this.
+    By default message keys are remembered for good, in the state store, so
+    no copy ever counts twice.  With a `delay`, a key is forgotten after that
+    much processing time, which bounds the state; a copy delivered later then
+    counts again.  No message is dropped for arriving late.
     """
     if delay is None:
-        return stream
+        return stream.dropDuplicates(_KEYS)
     seen = stream.withColumn("_seen_at", F.current_timestamp())
     return seen.withWatermark("_seen_at", delay).dropDuplicatesWithinWatermark(_KEYS).drop("_seen_at")
 
@@ -325,7 +323,7 @@ def stream_ingest_totals(
     data_dir: str,
     trigger_seconds: float | None = None,
     run_dir: str | None = None,
-    copy_delay: str | None = "1 day",
+    copy_delay: str | None = None,
 ) -> DataFrame:
     """Running totals: messages, malformed messages, flagged messages."""
     totals = _aggregate_job(spark, data_dir, "stream_ingest_totals", ingest_totals_stream, ["_all"],
@@ -346,7 +344,7 @@ def stream_map_grid(
     data_dir: str,
     trigger_seconds: float | None = None,
     run_dir: str | None = None,
-    copy_delay: str | None = "1 day",
+    copy_delay: str | None = None,
 ) -> DataFrame:
     """Continuously updated one-degree density grid; changed cells are emitted each batch."""
     return _aggregate_job(spark, data_dir, "stream_map_grid", map_grid_stream, ["cell_lon", "cell_lat"],
@@ -367,7 +365,7 @@ def stream_daily_counts(
     data_dir: str,
     trigger_seconds: float | None = None,
     run_dir: str | None = None,
-    copy_delay: str | None = "1 day",
+    copy_delay: str | None = None,
 ) -> DataFrame:
     """Messages per UTC day of event time; late events update their day, none is dropped."""
     return _aggregate_job(spark, data_dir, "stream_daily_counts", daily_counts_stream, ["day"],
@@ -441,7 +439,7 @@ def stream_dedup_ingest(
     stream, run_dir = _start(spark, data_dir, "stream_dedup_ingest", run_dir)
     runner.prefer_rocksdb_state(spark)
     flat = flatten_messages(stream, FLAT_COLUMNS, keep=_KEYS).withColumn(
-        "event_time", F.timestamp_millis(F.col("time"))
+        "event_time", epoch_millis_to_timestamp(F.col("time"))
     )
     keyed = flat.where(F.col("id").isNotNull() & F.col("event_time").isNotNull())
     unkeyed = flat.where(F.col("id").isNull() | F.col("event_time").isNull())
