@@ -31,8 +31,8 @@ _NUMBERED = 2**18  # words, and pairs of them, that every task may hold
 _ID_BITS = np.uint64(20)
 _RARE = np.uint64(2**63)  # marks the hash of a word, to tell it from a number
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
-_TOKENS = 1_000_000  # tokens a task gathers before it passes them on
-_BUCKET_BYTES = 16 * 1024 * 1024
+_TOKENS = 500_000  # tokens a task gathers before it passes them on
+_BUCKET_BYTES = 8 * 1024 * 1024
 _REMEMBERED = 300_000
 
 COUNTS = "bucket int, keys binary, counts binary"
