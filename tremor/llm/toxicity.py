@@ -103,7 +103,9 @@ def _count_pieces(batches):
         yield pa.RecordBatch.from_arrays(columns, ["piece", "clean", "toxic"])
 
 
-def log_odds(sample: DataFrame, prior: float = 0.1, significance: float = 4.0, max_pieces: int = 50_000) -> DataFrame:
+def log_odds(
+    sample: DataFrame, prior: float = 0.1, significance: float = 4.0, least: float = 3.0, max_pieces: int = 50_000
+) -> DataFrame:
     """Pieces that mark toxic documents, with their log-odds.
 
     A piece's share of each class is smoothed by a Dirichlet prior that follows
@@ -122,7 +124,7 @@ def log_odds(sample: DataFrame, prior: float = 0.1, significance: float = 4.0, m
     return (
         counts.filter("toxic >= 3")
         .select("piece", F.least(odds, F.lit(8.0)).alias("odds"), (odds / error).alias("sure"))
-        .filter(F.col("sure") > significance)
+        .filter((F.col("sure") > significance) & (F.col("odds") >= least))
         .orderBy(F.desc("sure"), "piece")
         .limit(max_pieces)
     )
