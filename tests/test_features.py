@@ -66,13 +66,22 @@ RAW_CASES = [
     ("not json", "not json"),
     ("truncated", feature()[:40]),
     ("array", "[" + feature() + "]"),
+    ("trailing text", feature() + " junk"),
+    ("two objects", feature() + feature()),
+    ("two objects, comma", feature() + "," + feature()),
+    ("more members", feature() + ',"w":1'),
+    ("closing brackets", feature() + "]} junk"),
+    ("single quotes", "{'id': 'x'}"),
+    ("bare NaN", '{"properties": {"mag": NaN}}'),
+    ("json null", "null"),
+    ("invalid utf-8", b'{"id": "\xff\xfe"}'),
     ("empty", ""),
     ("null", None),
 ]
 
 
 def _messages(spark, values):
-    rows = [("earthquake-data", 0, i, None if v is None else v.encode("utf-8")) for i, v in enumerate(values)]
+    rows = [("earthquake-data", 0, i, v.encode("utf-8") if isinstance(v, str) else v) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, "topic string, partition int, offset bigint, value binary")
 
 

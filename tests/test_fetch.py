@@ -104,3 +104,16 @@ def test_published_repeats_and_extreme_values_survive(spark):
     assert [r["t"] is None and r["d"] is None for r in found.collect()] == [True, True, False]
     flat = spark.createDataFrame([(1e12, 1.0, 2.0, 0)], "longitude double, latitude double, magnitude double, tsunami bigint")
     assert density_grid(flat).select("events").first()[0] == 1
+
+
+def test_only_whole_json_bodies_are_good(spark):
+    good = '{"features": []}'
+    # Made-up bodies and what is wrong with each.
+    bodies = [(good, None), (good + " tail", "not_json"), (good + good, "not_json"), (good + ',"w":1', "not_json"),
+              ("{'features': []}", "not_json"), ("", "not_json"), (None, "not_json"), (good[:-1], "not_json"),
+              ("[1]", "no_features"), ("null", "no_features"), ('{"features": null}', "no_features"),
+              ('{"features": "x"}', "no_features"), ('"text"', "no_features")]
+    df = spark.createDataFrame([(i, 200, b) for i, (b, _) in enumerate(bodies)], "request_id int, status_code int, body string")
+    for form in ("variant", "text"):
+        rows = feed.classify_responses(df, form).orderBy("request_id").collect()
+        assert [r["reason"] for r in rows] == [reason for _, reason in bodies]

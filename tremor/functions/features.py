@@ -9,53 +9,34 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tremor.functions.documents import parse_object
 from tremor.schema import (
     COORDINATE_COLUMNS,
     CORRUPT_COLUMN,
     FLAT_COLUMNS,
-    FLAT_TYPES,
     PROPERTY_FIELDS,
     PROPERTY_KEY,
     feature_schema,
 )
 
-_INF = float("inf")
-
 
 def message_text(value: Column) -> Column:
     """Message bytes decoded as UTF-8 text."""
     return value.cast("string")
 
 
-def parse_feature(text: Column, columns: list[str] | None = None, with_corrupt: bool = False) -> Column:
+def parse_feature(text: Column, columns: list[str] | None = None) -> Column:
     """Parse feature JSON with the fixed schema; bad input gives nulls, never an error.
 
-    With `with_corrupt`, the struct carries `_corrupt_record`, set whenever the
-    document is not a JSON object or a known field holds a JSON type its column
-    cannot take.
+    The struct carries `_corrupt_record`, set whenever the text is not exactly
+    one JSON object or a known field holds a JSON type its column cannot take.
     """
-    return F.from_json(
-        text,
-        feature_schema(columns, with_corrupt),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN},
-    )
-
-
-def _non_finite(x: Column) -> Column:
-    # The JSON reader turns the strings "NaN" and "Infinity" into doubles; a JSON
-    # number never gives these, so they mark text in a number field.  A null
-    # is not text: it gives false, never null.
-    return F.coalesce(F.isnan(x) | (F.abs(x) == F.lit(_INF)), F.lit(False))
-
-
-def _finite_or_null(x: Column) -> Column:
-    return F.when(~_non_finite(x), x)
+    return parse_object(text, feature_schema(columns))
 
 
 def coordinates(parsed: Column) -> Column:
     """The coordinate array of a parsed feature, or null when it holds text."""
-    coords = parsed.getField("geometry").getField("coordinates")
-    return F.when(~F.exists(coords, _non_finite), coords)
+    return parsed.getField("geometry").getField("coordinates")
 
 
 def flat_column(parsed: Column, name: str, coords: Column | None = None) -> Column:
@@ -68,47 +49,22 @@ def flat_column(parsed: Column, name: str, coords: Column | None = None) -> Colu
         return F.get(arr, COORDINATE_COLUMNS.index(name))
     if name == "id":
         return parsed.getField("id")
-    value = parsed.getField("properties").getField(PROPERTY_KEY[name])
-    if FLAT_TYPES[name] == "double":
-        return _finite_or_null(value)
-    return value
+    return parsed.getField("properties").getField(PROPERTY_KEY[name])
 
 
 def flat_columns(parsed: Column, columns: list[str] | None = None, coords: Column | None = None) -> list[Column]:
     return [flat_column(parsed, c, coords).alias(c) for c in (columns or FLAT_COLUMNS)]
 
 
-def text_number_flag(parsed: Column, columns: list[str] | None = None) -> Column:
-    """True when a double field or a coordinate holds "NaN"/"Infinity" text."""
-    wanted = columns or FLAT_COLUMNS
-    checks = [
-        F.coalesce(_non_finite(parsed.getField("properties").getField(key)), F.lit(False))
-        for key, flat, kind in PROPERTY_FIELDS
-        if kind == "double" and flat in wanted
-    ]
-    if any(c in wanted for c in COORDINATE_COLUMNS):
-        coords = parsed.getField("geometry").getField("coordinates")
-        checks.append(F.coalesce(F.exists(coords, _non_finite), F.lit(False)))
-    flag = F.lit(False)
-    for c in checks:
-        flag = flag | c
-    return flag
-
-
-def malformed_flag(value: Column, parsed_with_corrupt: Column) -> Column:
+def malformed_flag(value: Column, parsed: Column) -> Column:
     """True when a message value is not a well-formed feature.
 
-    That is: null or empty bytes, text that is not a JSON object, or a known
-    field holding a JSON type its column cannot take.  A number in a text
-    field and a missing key are fine.  `parsed_with_corrupt` must come from
-    `parse_feature(..., with_corrupt=True)` over the full schema.
+    That is: null or empty bytes, text that is not exactly one JSON object, or
+    a known field holding a JSON type its column cannot take.  A number in a
+    text field and a missing key are fine.  `parsed` must come from
+    `parse_feature` over the full schema.
     """
-    return (
-        value.isNull()
-        | (F.octet_length(value) == 0)
-        | parsed_with_corrupt.getField(CORRUPT_COLUMN).isNotNull()
-        | text_number_flag(parsed_with_corrupt)
-    )
+    return value.isNull() | (F.octet_length(value) == 0) | parsed.getField(CORRUPT_COLUMN).isNotNull()
 
 
 def _in_calendar(ms: Column) -> Column:

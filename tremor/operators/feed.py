@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tremor.schema import REQUIRED_KEY_CHECKS
+from tremor.functions.documents import is_json, parse_object
+from tremor.schema import CORRUPT_COLUMN, REQUIRED_KEY_CHECKS
 
 DEFAULT_STEP_DAYS = 30
 _DAY_MICROS = 86_400_000_000
@@ -28,8 +29,8 @@ VALID = "valid"
 # jobs that validate them) or as JSON text (for jobs that only flatten or
 # export them, which would otherwise turn each VARIANT back into text).
 _RESPONSE_SCHEMAS = {
-    "variant": "struct<features: array<variant>, _corrupt_record: string>",
-    "text": "struct<features: array<string>, _corrupt_record: string>",
+    "variant": T.StructType([T.StructField("features", T.ArrayType(T.VariantType()))]),
+    "text": T.StructType([T.StructField("features", T.ArrayType(T.StringType()))]),
 }
 
 
@@ -108,14 +109,12 @@ def classify_responses(responses: DataFrame, features_as: str = "variant") -> Da
     so a feature with a repeated key keeps its last value rather than
     failing its response."""
     body = F.col("body")
-    parsed = F.from_json(body, _RESPONSE_SCHEMAS[features_as], {"mode": "PERMISSIVE"})
+    parsed = parse_object(body, _RESPONSE_SCHEMAS[features_as])
     staged = responses.withColumn("_parsed", parsed)
     p = F.col("_parsed")
     # A document the reader flagged is either not JSON at all, or JSON of the
     # wrong shape; only flagged rows pay for the second, validating parse.
-    not_json = body.isNull() | p.isNull() | (
-        p.getField("_corrupt_record").isNotNull() & F.try_parse_json(body).isNull()
-    )
+    not_json = body.isNull() | (p.getField(CORRUPT_COLUMN).isNotNull() & ~is_json(body))
     reason = (
         F.when(F.col("status_code").isNull(), F.lit(REASON_NO_RESPONSE))
         .when(F.col("status_code") != 200, F.lit(REASON_HTTP_STATUS))
@@ -134,7 +133,7 @@ def _element_texts(texts: Column, body: Column) -> Column:
     """The JSON text of every element.  The reader gives objects as written but
     strips strings of their quotes and nulls of their text, so a response that
     holds an element other than an object is read again for those."""
-    values = F.from_json(body, _RESPONSE_SCHEMAS["variant"], {"mode": "PERMISSIVE"}).getField("features")
+    values = parse_object(body, _RESPONSE_SCHEMAS["variant"]).getField("features")
     is_object = lambda text: F.coalesce(text.startswith("{"), F.lit(False))
     exact = F.zip_with(
         texts, values, lambda text, value: F.when(is_object(text), text).otherwise(F.coalesce(F.to_json(value), F.lit("null")))

@@ -42,7 +42,7 @@ def flatten_messages(
     cols = list(columns or FLAT_COLUMNS)
     keep = list(keep)
     text = message_text(F.col("value"))
-    parsed = parse_feature(text, None if with_malformed else cols, with_corrupt=with_malformed)
+    parsed = parse_feature(text, None if with_malformed else cols)
     staged_cols = list(keep)
     if with_malformed and "value" not in keep:
         staged_cols.append("value")

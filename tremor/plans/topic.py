@@ -60,7 +60,7 @@ def parse_features(spark: SparkSession, data_dir: str) -> DataFrame:
     values give a null or all-null struct and a set `_corrupt_record`."""
     prepare_session(spark)
     msgs = feed_messages(spark, data_dir)
-    parsed = msgs.select(*MESSAGE_KEY_COLUMNS, parse_feature(message_text(F.col("value")), with_corrupt=True).alias("feature"))
+    parsed = msgs.select(*MESSAGE_KEY_COLUMNS, parse_feature(message_text(F.col("value"))).alias("feature"))
     return distinct_messages(parsed).select("partition", "offset", "feature")
 
 

@@ -78,7 +78,7 @@ def spark_type(kind: str) -> T.DataType:
     return _SPARK_TYPES[kind]
 
 
-def feature_schema(columns: list[str] | None = None, with_corrupt: bool = False) -> T.StructType:
+def feature_schema(columns: list[str] | None = None) -> T.StructType:
     """Nested parse schema of a feature, narrowed to what `columns` need.
 
     A narrow schema lets the JSON parser skip every other field.  Narrowing
@@ -101,8 +101,6 @@ def feature_schema(columns: list[str] | None = None, with_corrupt: bool = False)
         fields.append(T.StructField("geometry", T.StructType(geometry)))
     if "id" in wanted:
         fields.append(T.StructField("id", T.StringType()))
-    if with_corrupt:
-        fields.append(T.StructField(CORRUPT_COLUMN, T.StringType()))
     return T.StructType(fields)
 
 
