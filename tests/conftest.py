@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["feed_messages", "feed_responses", "fetch_ranges", "event_catalog"]
+TABLES = ["feed_messages", "feed_responses", "fetch_ranges", "event_catalog", "recorded_responses"]
 
 
 def data_root() -> str:

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["feed_messages", "feed_responses", "fetch_ranges", "event_catalog"]
+TABLES = ["feed_messages", "feed_responses", "fetch_ranges", "event_catalog", "recorded_responses"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

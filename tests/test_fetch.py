@@ -8,14 +8,15 @@ import json
 from pyspark.sql import functions as F
 
 from tremor.operators import feed
-from tremor.plans.jobs import fetch_feed
+from tremor.plans.jobs import fetch_feed, range_requests
+from tremor.session import new_run_dir
 
 
 class StubFeed:
     """Made-up service: answers by the slice start date."""
 
-    def __call__(self, params):
-        day = params["starttime"][:10]
+    def __call__(self, request, attempt):
+        day = request["starttime"][:10]
         if day == "2023-01-31":
             return 503, "busy", None
         if day == "2023-03-02":
@@ -31,12 +32,15 @@ def test_fetch_records_every_slice_and_classifies_failures(spark):
         [(1, dt.datetime(2023, 1, 1), dt.datetime(2023, 4, 1), 30, "batch")],
         "range_id bigint, range_start timestamp, range_end timestamp, step_days int, job_kind string",
     )
-    fetched = fetch_feed(spark, ranges, StubFeed(), parallelism=2, retries=1, backoff=0.0)
+    path = new_run_dir(spark, "fetch") + "/responses"
+    fetched = fetch_feed(range_requests(ranges), path, fetcher=StubFeed(), parallelism=2, max_attempts=2, backoff=0.0)
+    attempts = sorted((r["slice_id"], r["attempt"]) for r in fetched.collect())
+    assert attempts == [(0, 1), (1, 1), (1, 2), (2, 1), (2, 2), (3, 1)]
+    assert fetched.select("request_id").distinct().count() == 6
     rows = {r["slice_id"]: r for r in fetched.collect()}
-    assert sorted(rows) == [0, 1, 2, 3]
-    assert rows[1]["status_code"] == 503 and rows[1]["attempt"] == 2
+    assert rows[1]["status_code"] == 503
     assert rows[2]["error"].startswith("ConnectionError")
-    classified = feed.classify_responses(fetched.withColumnRenamed("range_id", "request_id"))
+    classified = feed.classify_responses(fetched)
     reasons = {r["slice_id"]: r["reason"] for r in classified.collect()}
     assert reasons == {0: None, 1: "http_status", 2: "no_response", 3: None}
     ok = feed.explode_features(feed.successful(classified), ["slice_id"])
@@ -117,3 +121,34 @@ def test_only_whole_json_bodies_are_good(spark):
     for form in ("variant", "text"):
         rows = feed.classify_responses(df, form).orderBy("request_id").collect()
         assert [r["reason"] for r in rows] == [reason for _, reason in bodies]
+
+
+def test_recorded_service_answers_attempts_in_order(spark):
+    from tremor.sources import http, recorded
+
+    # Made-up recording: two failures before a good answer, then one never asked for.
+    answers = [(4, 200, "late", None), (1, 503, "busy", None), (2, None, None, "reset"), (3, 200, "good", None)]
+    recordings = spark.createDataFrame(
+        [(i, "geojson", "a", "b", *rest) for i, *rest in answers],
+        "recording_id long, format string, starttime string, endtime string, status_code int, body string, error string",
+    )
+    moment = dt.datetime(2024, 1, 1)
+    requests = spark.createDataFrame(
+        [(1, 0, moment, moment, "geojson", "a", "b"), (1, 1, moment, moment, "geojson", "a", "b"),
+         (1, 2, moment, moment, "geojson", "x", "y")],
+        "run_id long, slice_id int, slice_start timestamp, slice_end timestamp, format string, starttime string, endtime string",
+    )
+    fetched = http.fetch_slices(
+        recorded.with_answers(requests, recordings), recorded.replay, backoff=0.0, final_statuses=frozenset({200})
+    )
+    found = sorted((r["slice_id"], r["attempt"], r["status_code"], r["body"], r["error"]) for r in fetched.collect())
+    story = [(1, 503, "busy", None), (2, None, None, "reset"), (3, 200, "good", None)]
+    assert found == [(s, *step) for s in (0, 1) for step in story] + [(2, 1, None, None, None)]
+
+
+def test_replayed_fetch_and_report_match_their_statements(spark, sf001):
+    from tests.oracle import assert_same
+    from tremor.plans import jobs
+
+    assert_same(jobs.replayed_fetch(spark, sf001).drop("request_id", "requested_at"), sf001, jobs.REPLAYED_FETCH_SQL)
+    assert_same(jobs.range_batch_report(spark, sf001), sf001, jobs.RANGE_BATCH_REPORT_SQL)

@@ -9,8 +9,6 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from tremor.schema import envelope_schema
 from tremor.sources import topic as topics
 from tremor.streaming import jobs, runner
@@ -64,7 +62,7 @@ def test_each_step_is_one_batch_with_its_own_report(spark):
         stream = topics.stream(spark, topic, max_files_per_trigger=1)
 
         def each(batch, batch_id):
-            jobs._batch_reports(run_dir, batch, batch_id, 0.0)
+            jobs.batch_reports(run_dir, batch, batch_id, 0.0)
             seen_batches.append(batch_id)
 
         runner.start_batches(jobs.flat_stream(stream), each, os.path.join(run_dir, "checkpoint"))
@@ -85,21 +83,14 @@ def test_each_step_is_one_batch_with_its_own_report(spark):
     assert len(seen_batches) == before
 
 
-def test_dedup_by_id_within_watermark_drops_repeats_and_late_events(spark):
+def test_dedup_ingest_keeps_late_first_deliveries(spark):
     work = tempfile.mkdtemp(prefix="tremor-script-")
-    feed_dir = os.path.join(work, "feed")
-    topic = topics.Topic(path=feed_dir)
-    sink, checkpoint = os.path.join(work, "events"), os.path.join(work, "cp")
+    topic = topics.Topic(path=os.path.join(work, "feed"))
     offset = 0
     for step, values in enumerate(STEPS):
-        _write_step(spark, feed_dir, step, values, offset)
+        _write_step(spark, topic.path, step, values, offset)
         offset += len(values)
-        flat = jobs.flat_stream(topics.stream(spark, topic, max_files_per_trigger=1)).withColumn(
-            "event_time", F.timestamp_millis("time")
-        )
-        keyed = flat.where(F.col("id").isNotNull() & F.col("event_time").isNotNull())
-        deduped = keyed.withWatermark("event_time", "1 day").dropDuplicatesWithinWatermark(["id"])
-        runner.start_file_sink(deduped, sink, checkpoint)
-    ids = sorted(r["id"] for r in spark.read.parquet(sink).collect())
-    # "a" repeats within the watermark and is dropped; "g" is older than the watermark.
-    assert ids == ["a", "b", "c", "d", "e", "f"]
+        rows = jobs.stream_dedup_ingest(spark, topic, run_dir=os.path.join(work, "run"))
+    # "a" repeats and is dropped; "g" is far older than the newest event but new; the
+    # message without an id stays.
+    assert sorted(str(r["id"]) for r in rows.collect()) == ["None", "a", "b", "c", "d", "e", "f", "g"]

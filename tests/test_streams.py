@@ -7,11 +7,16 @@ import os
 import shutil
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.oracle import assert_same
+from tests.oracle import assert_same, spark_rows
+from tremor.plans.events import event_catalog_upsert
+from tremor.plans.jobs import REPLAY, recorded_requests
+from tremor.session import prepare_session
 from tremor.sources import topic as topics
-from tremor.streaming import jobs, runner
+from tremor.sources import versioned
+from tremor.streaming import jobs, live, runner
 
 
 def _copy_export(src_dir: str, dst_dir: str, name: str) -> None:
@@ -123,3 +128,65 @@ def test_backfill_resumes_without_publishing_twice(spark, sf0001):
     run_dir = os.path.join(tempfile.mkdtemp(prefix="tremor-backfill-"), "run")
     first = jobs.stream_backfill(spark, sf0001, run_dir=run_dir).count()
     assert jobs.stream_backfill(spark, sf0001, run_dir=run_dir).count() == first
+
+
+def _split_topic(spark, sf_dir: str, parts: int):
+    """The topic export in `parts` steps of broker time: adds one step at each call."""
+    folder = tempfile.mkdtemp(prefix="tremor-steps-")
+    messages = spark.read.parquet(os.path.join(sf_dir, "feed_messages.parquet"))
+    step = F.ntile(parts).over(Window.orderBy("timestamp", "partition", "offset"))
+    steps = messages.withColumn("step", step).cache()
+    topic = topics.Topic(path=os.path.join(folder, "feed"))
+
+    def deliver(number: int) -> None:
+        steps.where(F.col("step") == number + 1).drop("step").coalesce(1).write.parquet(f"{topic.path}/step={number}")
+
+    return topic, deliver
+
+
+def test_catalog_does_not_depend_on_batches(spark, sf0001):
+    topic, deliver = _split_topic(spark, sf0001, 4)
+    run_dir = tempfile.mkdtemp(prefix="tremor-catalog-")
+    for number in range(4):
+        deliver(number)
+        streamed = jobs.stream_catalog_upsert(spark, topic, run_dir=run_dir, catalog_dir=sf0001)
+    at_once = jobs.stream_catalog_upsert(spark, sf0001)
+    merged = event_catalog_upsert(spark, sf0001)
+    rows = [spark_rows(df.drop("ingested_at")) for df in (streamed, at_once, merged)]
+    assert rows[0] == rows[1] == rows[2]
+
+
+def test_streams_on_a_trigger_interval_give_whole_results_and_stop(spark, sf0001):
+    for job in (jobs.stream_tsunami_report, jobs.stream_flatten, jobs.stream_event_table, jobs.stream_daily_counts):
+        assert spark_rows(job(spark, sf0001, trigger_seconds=1)) == spark_rows(job(spark, sf0001))
+        assert not spark.streams.active
+
+
+def test_backfill_takes_slices_in_request_order(spark, sf001):
+    path = tempfile.mkdtemp(prefix="tremor-feed-") + "/feed"
+    responses = spark.read.parquet(os.path.join(sf001, "feed_responses.parquet"))
+    jobs.stage_slice_feed(responses, path, bytes_per_file=50_000, slices_per_file=3)
+    versioned.date_files_in_order(spark, path)
+    taken = []
+    stream = spark.readStream.schema(responses.schema).option("maxFilesPerTrigger", 1).parquet(path)
+    runner.start_batches(stream, lambda batch, _: taken.append([r[0] for r in batch.select("request_id").collect()]),
+                         f"{path}-checkpoint")
+    assert len(taken) > 3 and max(map(len, taken)) <= 3
+    assert [i for ids in taken for i in ids] == sorted(r[0] for r in responses.select("request_id").collect())
+
+
+def test_live_run_stopped_midway_repeats_nothing(spark, sf001):
+    prepare_session(spark)
+    run_dir = tempfile.mkdtemp(prefix="tremor-live-")
+    live.stage_requests(recorded_requests(spark, sf001), f"{run_dir}/requests", slices_per_batch=10)
+    run = live.start(spark, run_dir, files_per_batch=1, **REPLAY)
+    run.queries[0].processAllAvailable()
+    run.stop()
+    assert_same(live.live_feed_run(spark, sf001, run_dir), sf001, live.LIVE_FEED_RUN_SQL)
+    assert not spark.streams.active
+
+
+def test_three_ways_of_processing_measure_the_same_events(spark, sf0001):
+    rows = {r["path"]: r for r in jobs.processing_comparison(spark, sf0001).collect()}
+    assert (rows["batch"]["rows"], rows["batch"]["bytes"]) == (rows["microbatch"]["rows"], rows["microbatch"]["bytes"])
+    assert 0 < rows["records"]["rows"] <= rows["batch"]["rows"]

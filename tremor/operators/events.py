@@ -103,12 +103,13 @@ CATALOG_COLUMNS = ["id"] + [c for c in FLAT_COLUMNS if c != "id"] + ["event_date
 def merge_catalog(catalog: DataFrame, latest: DataFrame, merged_at) -> DataFrame:
     """The catalog after merging latest versions: a version replaces a catalog
     row when the catalog's updated is null or lower than its non-null
-    updated; new ids are added.  Replaced and added rows get `merged_at` as
-    ingested_at; other rows keep theirs.  Merging the result again with the
+    updated; new ids are added.  Replaced and added rows get `merged_at` (a
+    time, or a column of `latest`) as ingested_at; other rows keep theirs.  Merging the result again with the
     same versions changes nothing."""
     flat = [c for c in FLAT_COLUMNS if c != "id"]
     cat = catalog.select(*[F.col(c).alias(f"c_{c}") for c in CATALOG_COLUMNS], F.lit(True).alias("_in_catalog"))
-    top = latest.select(*[F.col(c).alias(f"t_{c}") for c in ["id"] + flat], F.lit(True).alias("_in_topic"))
+    top = latest.select(*[F.col(c).alias(f"t_{c}") for c in ["id"] + flat],
+                        F.lit(merged_at).cast("timestamp").alias("t_ingested_at"), F.lit(True).alias("_in_topic"))
     j = cat.join(top, F.col("c_id") == F.col("t_id"), "full_outer")
     take_topic = F.col("_in_catalog").isNull() | (
         F.col("_in_topic").isNotNull() & _replaces(F.col("c_updated"), F.col("t_updated"))
@@ -118,5 +119,5 @@ def merge_catalog(catalog: DataFrame, latest: DataFrame, merged_at) -> DataFrame
     cols.append(
         F.when(take_topic, utc_date_of_millis(F.col("t_time"))).otherwise(F.col("c_event_date")).alias("event_date")
     )
-    cols.append(F.when(take_topic, F.lit(merged_at).cast("timestamp")).otherwise(F.col("c_ingested_at")).alias("ingested_at"))
+    cols.append(F.when(take_topic, F.col("t_ingested_at")).otherwise(F.col("c_ingested_at")).alias("ingested_at"))
     return j.select(*cols)

@@ -141,6 +141,13 @@ def _element_texts(texts: Column, body: Column) -> Column:
     return F.when(F.exists(texts, lambda text: ~is_object(text)), exact).otherwise(texts)
 
 
+def failed_requests(classified: DataFrame) -> DataFrame:
+    """The side table of failed requests, with the reason for each."""
+    return classified.where(F.col("reason").isNotNull()).select(
+        "request_id", "run_id", "slice_id", "attempt", "status_code", "error", "reason"
+    )
+
+
 def successful(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull())
 

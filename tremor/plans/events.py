@@ -158,6 +158,7 @@ def merge_into_catalog(catalog: DataFrame, latest: DataFrame, root: str, merged_
     written and None is returned; otherwise the committed folder."""
     spark = catalog.sparkSession
     if versioned.current_path(spark, root) is not None:
+        latest = latest.checkpoint()  # read twice below; parse the topic once
         changes = events.catalog_changes(catalog, latest)
         if changes.where(F.col("change").isin(events.CHANGE_INSERT, events.CHANGE_UPDATE)).isEmpty():
             return None

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tremor.schema import envelope_schema
+from tremor.sources.topic import Topic, scan
 
 RESPONSES_SCHEMA = T.StructType(
     [
@@ -72,8 +73,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores).observe(f"spread_rows_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
 
 
-def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event topic as exported to files: one row per delivered message, copies included."""
+def feed_messages(spark: SparkSession, data_dir: str | Topic) -> DataFrame:
+    """The event topic, one row per delivered message, copies included: the export
+    in `data_dir`, or a live topic given in its place."""
+    if isinstance(data_dir, Topic):
+        return scan(spark, data_dir)
     return spread(read_table(spark, data_dir, "feed_messages"))
 
 
@@ -90,3 +94,8 @@ def fetch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The durable flat event table, one row per event id."""
     return read_table(spark, data_dir, "event_catalog")
+
+
+def recorded_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers of a recorded feed service, by request parameters."""
+    return read_table(spark, data_dir, "recorded_responses")

@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tremor.schema import DEFAULT_TOPIC, envelope_schema
 
@@ -77,35 +78,57 @@ def stream(
     fail_on_data_loss: bool = True,
     max_offsets_per_trigger: int | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = 16 * 1024**3,
 ) -> DataFrame:
-    """Unbounded read of the topic from the earliest offset."""
+    """Unbounded read of the topic from the earliest offset.  A long history
+    is taken in micro-batches of a bounded number of offsets, files or bytes."""
     if topic.is_kafka:
         opts = kafka_options(topic, True, fail_on_data_loss, max_offsets_per_trigger)
         return spark.readStream.format("kafka").options(**opts).load()
     reader = _file_reader(spark.readStream, topic)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(topic.path)
 
 
-def publish(messages: DataFrame, topic: Topic) -> None:
-    """Append keyed messages (`key`, `value` as binary or text) to the topic."""
-    out = messages.select(
+def _outgoing(messages: DataFrame, topic: Topic) -> DataFrame:
+    return messages.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic.name).alias("topic"),
     )
+
+
+def _kafka_sink(writer, topic: Topic):
+    return writer.format("kafka").option("kafka.bootstrap.servers", topic.bootstrap_servers).options(**topic.options)
+
+
+def publish(messages: DataFrame, topic: Topic) -> None:
+    """Append keyed messages (`key`, `value` as binary or text) to the topic."""
+    out = _outgoing(messages, topic)
+    if topic.is_kafka:
+        _kafka_sink(out.write, topic).save()
+    else:
+        out.write.mode("append").parquet(topic.path)
+
+
+def start_publishing(messages: DataFrame, topic: Topic, checkpoint: str, trigger_seconds: float) -> StreamingQuery:
+    """Keep appending a stream of keyed messages to the topic until stopped."""
+    writer = _outgoing(messages, topic).writeStream.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
     if topic.is_kafka:
-        out.write.format("kafka").option("kafka.bootstrap.servers", topic.bootstrap_servers).options(
-            **topic.options
-        ).option("topic", topic.name).save()
-        return
-    out.write.mode("append").parquet(topic.path)
+        return _kafka_sink(writer, topic).start()
+    return writer.format("parquet").start(topic.path)
 
 
-def exported(spark: SparkSession, data_dir: str, name: str = "feed_messages") -> Topic:
+def exported(spark: SparkSession, data_dir: str | Topic, name: str = "feed_messages") -> Topic:
     """The file form of a topic exported as the table `name` in `data_dir`,
-    whether that table is one Parquet file or a folder of them."""
+    whether that table is one Parquet file or a folder of them.  A topic is
+    returned as it is, so jobs take either."""
+    if isinstance(data_dir, Topic):
+        return data_dir
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -1,9 +1,10 @@
 """Streaming jobs over the event topic.
 
 Each job reads the topic from the earliest offset with a checkpoint, so a
-restart continues where it stopped.  Bounded runs (no trigger interval) read
-to the end of available data and stop; with `trigger_seconds` the query
-runs on that interval until stopped.  The `(spark, data_dir)` functions run
+restart continues where it stopped.  Every job reads to the end of available
+data and stops; with `trigger_seconds` it starts a micro-batch on that
+interval.  `tremor.streaming.live` holds the job that runs until it is stopped.
+Wherever a job takes `data_dir`, it also takes a `Topic`, of Kafka or files.  The `(spark, data_dir)` functions run
 a job over the topic export in `data_dir` and return the final state of its
 output.  They keep output and checkpoint in `run_dir`, a fresh folder under
 the shared root unless given; calling a job again with the same `run_dir`
@@ -12,7 +13,6 @@ resumes it from its checkpoint.
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 import time
 
@@ -22,13 +22,13 @@ from pyspark.sql import types as T
 
 from tremor.functions.features import epoch_millis_to_timestamp, utc_date_of_millis
 from tremor.operators import events, feed, reports
-from tremor.operators.messages import distinct_messages, flatten_messages
+from tremor.operators.messages import distinct_messages, flagged, flatten_messages
 from tremor.operators.events import CATALOG_COLUMNS
 from tremor.plans import events as _events_plans
 from tremor.plans import topic as _topic_plans
-from tremor.plans.events import EVENT_TABLE_COLUMNS, catalog_schema, merge_into_catalog
+from tremor.plans.events import EVENT_TABLE_COLUMNS, catalog_schema
 from tremor.plans.flat_sql import FLAT_MESSAGES_SQL, FLAT_SELECT_LIST
-from tremor.plans.jobs import feature_messages
+from tremor.plans.jobs import feature_messages, flatten_topic, run_feed_batch
 from tremor.schema import ENVELOPE_COLUMNS, FLAT_COLUMNS, MESSAGE_KEY_COLUMNS, REPORT_COLUMNS, envelope_schema, flat_schema
 from tremor.session import new_run_dir, prepare_session
 from tremor.sources import topic as topics
@@ -41,7 +41,7 @@ log = logging.getLogger(__name__)
 _KEYS = MESSAGE_KEY_COLUMNS
 
 
-def _start(spark: SparkSession, data_dir: str, job: str, run_dir: str | None) -> tuple[DataFrame, str]:
+def _start(spark: SparkSession, data_dir: str | topics.Topic, job: str, run_dir: str | None) -> tuple[DataFrame, str]:
     prepare_session(spark)
     return topics.stream(spark, topics.exported(spark, data_dir)), run_dir or new_run_dir(spark, job)
 
@@ -55,7 +55,7 @@ def _keyed_flat_schema() -> T.StructType:
 
 def stream_topic_scan(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | topics.Topic,
     trigger_seconds: float | None = None,
     run_dir: str | None = None,
 ) -> DataFrame:
@@ -73,7 +73,7 @@ def flat_stream(stream: DataFrame) -> DataFrame:
 
 def stream_flatten(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | topics.Topic,
     trigger_seconds: float | None = None,
     run_dir: str | None = None,
 ) -> DataFrame:
@@ -87,7 +87,7 @@ def stream_flatten(
 
 def stream_triggered_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | topics.Topic,
     trigger_seconds: float = 1.0,
     run_dir: str | None = None,
 ) -> DataFrame:
@@ -95,12 +95,8 @@ def stream_triggered_run(
     default), as a long-running deployment runs it; here it is stopped once
     everything available has been processed, and the sink is returned."""
     stream, run_dir = _start(spark, data_dir, "stream_triggered_run", run_dir)
-    query = runner.start_file_sink(flat_stream(stream), f"{run_dir}/flat", f"{run_dir}/checkpoint",
-                                   trigger_seconds=trigger_seconds, name=f"flatten_{run_dir.rsplit('-', 1)[-1]}")
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    runner.start_file_sink(flat_stream(stream), f"{run_dir}/flat", f"{run_dir}/checkpoint",
+                           trigger_seconds=trigger_seconds)
     rows = spark.read.schema(_keyed_flat_schema()).parquet(f"{run_dir}/flat")
     return distinct_messages(rows).select("partition", "offset", *FLAT_COLUMNS)
 
@@ -112,27 +108,29 @@ def event_rows_stream(stream: DataFrame) -> DataFrame:
 
 def stream_event_table(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | topics.Topic,
     trigger_seconds: float | None = None,
     run_dir: str | None = None,
 ) -> DataFrame:
-    """Streaming load of the topic into the durable event table, partitioned by event date."""
+    """Streaming load of the topic into the durable event table, partitioned by
+    event date; copies of a message are dropped before they are stored."""
     stream, run_dir = _start(spark, data_dir, "stream_event_table", run_dir)
-    runner.start_file_sink(event_rows_stream(stream), f"{run_dir}/events", f"{run_dir}/checkpoint",
+    runner.prefer_rocksdb_state(spark)
+    runner.start_file_sink(event_rows_stream(_dedupe_copies(stream)), f"{run_dir}/events", f"{run_dir}/checkpoint",
                            partition_by=["event_date"], trigger_seconds=trigger_seconds)
     schema = T.StructType(_keyed_flat_schema().fields + [T.StructField("event_date", T.DateType())])
-    rows = spark.read.schema(schema).parquet(f"{run_dir}/events")
-    return distinct_messages(rows.select(*_KEYS, *[c for c in EVENT_TABLE_COLUMNS if c not in _KEYS])).select(
-        *EVENT_TABLE_COLUMNS
-    )
+    return spark.read.schema(schema).parquet(f"{run_dir}/events").select(*EVENT_TABLE_COLUMNS)
 
 
 # --- per-batch reports -----------------------------------------------------------
 
-def _batch_reports(run_dir: str, flat: DataFrame, batch_id: int, started: float) -> None:
-    """Everything the per-batch report shows, each part in its batch's folder."""
+def batch_reports(run_dir: str, flat: DataFrame, batch_id: int, started: float, keep_events: bool = False) -> None:
+    """Everything the per-batch report shows, each part in its batch's folder;
+    with `keep_events` the flat rows too."""
     flat.persist()
     try:
+        if keep_events:
+            runner.overwrite_batch(flat.select(*FLAT_COLUMNS), f"{run_dir}/events", batch_id)
         flagged = flat.where(F.col("tsunami") == 1).select(*_KEYS, *REPORT_COLUMNS)
         runner.overwrite_batch(flagged, f"{run_dir}/tsunami", batch_id)
         runner.overwrite_batch(reports.map_layers(flat), f"{run_dir}/map_layers", batch_id)
@@ -171,18 +169,17 @@ BATCH_METRICS_SCHEMA = T.StructType(
 
 
 def run_microbatch_reports(
-    spark: SparkSession, data_dir: str, run_dir: str, trigger_seconds: float | None = None,
+    spark: SparkSession, data_dir: str | topics.Topic, run_dir: str, trigger_seconds: float | None = None,
     max_offsets_per_trigger: int | None = None,
 ):
     """The streaming report job: flatten each micro-batch and write its preview,
-    map layers, tsunami list or empty message, and metrics by batch id.
-    Returns the streaming query."""
+    map layers, tsunami list or empty message, and metrics by batch id."""
     stream = topics.stream(spark, topics.exported(spark, data_dir), max_offsets_per_trigger=max_offsets_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        _batch_reports(run_dir, distinct_messages(batch), batch_id, time.time())
+        batch_reports(run_dir, distinct_messages(batch), batch_id, time.time())
 
-    return runner.start_batches(flat_stream(stream), each, f"{run_dir}/checkpoint", trigger_seconds=trigger_seconds)
+    runner.start_batches(flat_stream(stream), each, f"{run_dir}/checkpoint", trigger_seconds=trigger_seconds)
 
 
 def _tsunami_union(spark: SparkSession, run_dir: str) -> DataFrame:
@@ -199,7 +196,7 @@ def _tsunami_union(spark: SparkSession, run_dir: str) -> DataFrame:
 
 def stream_microbatch_report(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | topics.Topic,
     trigger_seconds: float | None = None,
     run_dir: str | None = None,
 ) -> DataFrame:
@@ -212,7 +209,7 @@ def stream_microbatch_report(
 
 def stream_tsunami_report(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | topics.Topic,
     trigger_seconds: float | None = None,
     run_dir: str | None = None,
 ) -> DataFrame:
@@ -223,52 +220,38 @@ def stream_tsunami_report(
     return _tsunami_union(spark, run_dir).select("partition", "offset", *REPORT_COLUMNS)
 
 
-PROGRESS_SCHEMA = "batch_id bigint, input_rows bigint, trigger_ms bigint"
-
-
-def progress_table(spark: SparkSession, query) -> DataFrame:
-    """Input rows and trigger duration of the query's recent batches, as Spark
-    reports them in its progress (at most the last few hundred batches)."""
-    rows = [
-        (p["batchId"], p.get("numInputRows"), (p.get("durationMs") or {}).get("triggerExecution"))
-        for p in query.recentProgress
-    ]
-    return spark.createDataFrame(rows, PROGRESS_SCHEMA)
-
-
 def stream_batch_metrics(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | topics.Topic,
     trigger_seconds: float | None = None,
     run_dir: str | None = None,
 ) -> DataFrame:
-    """Per micro-batch latency, rows, logical size and throughput, by batch id,
-    with the trigger duration Spark measured for each batch."""
+    """Per micro-batch latency, rows, logical size and throughput, by batch id."""
     prepare_session(spark)
     run_dir = run_dir or new_run_dir(spark, "stream_batch_metrics")
-    query = run_microbatch_reports(spark, data_dir, run_dir, trigger_seconds)
+    run_microbatch_reports(spark, data_dir, run_dir, trigger_seconds)
     metrics = spark.read.schema(BATCH_METRICS_SCHEMA).parquet(f"{run_dir}/batch_metrics")
-    progress = progress_table(spark, query).drop("input_rows")
-    return metrics.select(*BATCH_METRICS_SCHEMA.fieldNames()).join(progress, "batch_id", "left")
+    return metrics.select(*BATCH_METRICS_SCHEMA.fieldNames())
 
 
 def stream_quarantine(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | topics.Topic,
     trigger_seconds: float | None = None,
     run_dir: str | None = None,
 ) -> DataFrame:
     """Good messages to the event table, malformed ones with their raw bytes to a
     quarantine table; returns the quarantine."""
     stream, run_dir = _start(spark, data_dir, "stream_quarantine", run_dir)
-    parsed = flatten_messages(stream, FLAT_COLUMNS, keep=ENVELOPE_COLUMNS, with_malformed=True)
+    runner.prefer_rocksdb_state(spark)
+    parsed = flatten_messages(_dedupe_copies(stream), FLAT_COLUMNS, keep=ENVELOPE_COLUMNS, with_malformed=True)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             good = batch.where(~F.col("malformed")).select(*_KEYS, *FLAT_COLUMNS)
             runner.overwrite_batch(good.withColumn("event_date", utc_date_of_millis(F.col("time"))),
-                                   f"{run_dir}/events", batch_id)
+                                   f"{run_dir}/events", batch_id, ("event_date",))
             bad = batch.where(F.col("malformed")).select("topic", "partition", "offset", "timestamp", "key", "value")
             runner.overwrite_batch(bad, f"{run_dir}/quarantine", batch_id)
         finally:
@@ -278,27 +261,34 @@ def stream_quarantine(
     env = {f.name: f for f in envelope_schema().fields}
     schema = T.StructType([env[c] for c in ["topic", "partition", "offset", "timestamp", "key", "value"]])
     q = spark.read.schema(schema).parquet(f"{run_dir}/quarantine")
-    return distinct_messages(q).select("partition", "offset", "timestamp", "key", "value")
+    return q.select("partition", "offset", "timestamp", "key", "value")
 
 
 # --- stateful aggregations ---------------------------------------------------------
 
-def _dedupe_copies(stream: DataFrame, delay: str | None) -> DataFrame:
+def _dedupe_copies(stream: DataFrame, delay: str | None = None) -> DataFrame:
     """Drop exported copies of a message before it reaches aggregate state.
 
     By default message keys are remembered for good, in the state store, so
     no copy ever counts twice.  With a `delay`, a key is forgotten after that
     much processing time, which bounds the state; a copy delivered later then
-    counts again.  No message is dropped for arriving late.
+    counts again.  No message is dropped for arriving late, and messages
+    without an offset, as in a topic published to files, are all distinct.
     """
+    marked = stream.withColumn("_unplaced", F.when(F.col("offset").isNull(), F.uuid()))
+    return _drop_repeats(marked, [*_KEYS, "_unplaced"], delay).drop("_unplaced")
+
+
+def _drop_repeats(stream: DataFrame, keys: list[str], delay: str | None) -> DataFrame:
+    """The first row of each key: ever, or within `delay` of processing time."""
     if delay is None:
-        return stream.dropDuplicates(_KEYS)
+        return stream.dropDuplicates(keys)
     seen = stream.withColumn("_seen_at", F.current_timestamp())
-    return seen.withWatermark("_seen_at", delay).dropDuplicatesWithinWatermark(_KEYS).drop("_seen_at")
+    return seen.withWatermark("_seen_at", delay).dropDuplicatesWithinWatermark(keys).drop("_seen_at")
 
 
 def _aggregate_job(
-    spark: SparkSession, data_dir: str, job: str, build, keys: list[str],
+    spark: SparkSession, data_dir: str | topics.Topic, job: str, build, keys: list[str],
     trigger_seconds: float | None, copy_delay: str | None, run_dir: str | None,
 ) -> DataFrame:
     stream, run_dir = _start(spark, data_dir, job, run_dir)
@@ -320,7 +310,7 @@ def ingest_totals_stream(stream: DataFrame) -> DataFrame:
 
 def stream_ingest_totals(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | topics.Topic,
     trigger_seconds: float | None = None,
     run_dir: str | None = None,
     copy_delay: str | None = None,
@@ -341,7 +331,7 @@ def map_grid_stream(stream: DataFrame) -> DataFrame:
 
 def stream_map_grid(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | topics.Topic,
     trigger_seconds: float | None = None,
     run_dir: str | None = None,
     copy_delay: str | None = None,
@@ -362,7 +352,7 @@ def daily_counts_stream(stream: DataFrame) -> DataFrame:
 
 def stream_daily_counts(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | topics.Topic,
     trigger_seconds: float | None = None,
     run_dir: str | None = None,
     copy_delay: str | None = None,
@@ -382,7 +372,7 @@ def latest_versions_stream(stream: DataFrame) -> DataFrame:
 
 def stream_latest_versions(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | topics.Topic,
     trigger_seconds: float | None = None,
     run_dir: str | None = None,
 ) -> DataFrame:
@@ -398,53 +388,62 @@ def stream_latest_versions(
 
 def stream_catalog_upsert(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | topics.Topic,
     trigger_seconds: float | None = None,
     run_dir: str | None = None,
+    catalog_dir: str | None = None,
 ) -> DataFrame:
     """Merge each micro-batch's latest versions into the durable event catalog.
 
-    Each batch commits a new catalog version; merging keeps the later
-    version of an event, so a replayed batch changes nothing and the final
-    catalog does not depend on where batches split."""
+    A batch stores only its own changes, under its batch id, with the broker
+    position that settles ties; the catalog is its starting version with the
+    latest change of every event merged in.  So no batch rewrites the catalog, a
+    replayed batch replaces itself, and batch boundaries make no difference."""
     stream, run_dir = _start(spark, data_dir, "stream_catalog_upsert", run_dir)
     root = f"{run_dir}/catalog"
     if versioned.current_path(spark, root) is None:
-        versioned.write_version(event_catalog(spark, data_dir).select(*CATALOG_COLUMNS), root, ["event_date"], ["id"])
+        start = event_catalog(spark, catalog_dir or data_dir)
+        versioned.write_version(start.select(*CATALOG_COLUMNS), root, ["event_date"], ["id"])
     rows = flatten_messages(stream, FLAT_COLUMNS, keep=_KEYS + ["timestamp"])
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        current = versioned.read_current(spark, root, catalog_schema())
-        latest = events.latest_versions(batch, FLAT_COLUMNS)
-        merged_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        merge_into_catalog(current, latest, root, merged_at)
+        changes = events.latest_versions(batch, FLAT_COLUMNS).withColumn("ingested_at", F.current_timestamp())
+        runner.overwrite_batch(changes, f"{run_dir}/changes", batch_id)
 
     runner.start_batches(rows, each, f"{run_dir}/checkpoint", trigger_seconds=trigger_seconds)
-    return versioned.read_current(spark, root, catalog_schema()).select(*CATALOG_COLUMNS)
+    return merged_catalog(spark, run_dir)
+
+
+def merged_catalog(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The event catalog of a streaming upsert, as far as its stream has come."""
+    envelope = [f for f in envelope_schema().fields if f.name in ("partition", "offset", "timestamp")]
+    schema = T.StructType(flat_schema().fields + envelope + [T.StructField("ingested_at", T.TimestampType())])
+    changes = spark.read.schema(schema).parquet(f"{run_dir}/changes")
+    latest = events.latest_versions(changes, FLAT_COLUMNS + ["ingested_at"])
+    catalog = versioned.read_current(spark, f"{run_dir}/catalog", catalog_schema())
+    return events.merge_catalog(catalog, latest, F.col("ingested_at")).select(*CATALOG_COLUMNS)
 
 
 def stream_dedup_ingest(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | topics.Topic,
     trigger_seconds: float | None = None,
     run_dir: str | None = None,
     delay: str = "1 day",
 ) -> DataFrame:
-    """Ingest that drops repeated events by id within an event-time watermark.
+    """Ingest that keeps the first delivery of every event and drops those that
+    repeat its id within `delay`.
 
-    Rows with a null id or null event time cannot be matched and go around
-    the deduplication unchanged.  An event arriving more than `delay` behind
-    the newest event time seen is dropped as late; use the batch
-    latest-version jobs for history."""
+    The watermark follows the time of ingestion, not of the earthquake: an old
+    event that is delivered late for the first time is stored like any other.
+    Rows without an id cannot be matched and are all kept."""
     stream, run_dir = _start(spark, data_dir, "stream_dedup_ingest", run_dir)
     runner.prefer_rocksdb_state(spark)
     flat = flatten_messages(stream, FLAT_COLUMNS, keep=_KEYS).withColumn(
         "event_time", epoch_millis_to_timestamp(F.col("time"))
     )
-    keyed = flat.where(F.col("id").isNotNull() & F.col("event_time").isNotNull())
-    unkeyed = flat.where(F.col("id").isNull() | F.col("event_time").isNull())
-    deduped = keyed.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["id"])
-    out = deduped.unionByName(unkeyed)
+    matched = flat.withColumn("_unmatched", F.when(F.col("id").isNull(), F.uuid()))
+    out = _drop_repeats(matched, ["id", "_unmatched"], delay).drop("_unmatched")
     runner.start_file_sink(out, f"{run_dir}/events", f"{run_dir}/checkpoint", trigger_seconds=trigger_seconds)
     return spark.read.schema(out.schema).parquet(f"{run_dir}/events")
 
@@ -452,17 +451,16 @@ def stream_dedup_ingest(
 # --- paced backfill -------------------------------------------------------------------
 
 
-def stage_slice_feed(responses: DataFrame, path: str, slices_per_file: int = 16) -> None:
-    """Lay fetched slice responses out as a file feed in request-id order.
-
-    Responses are range-partitioned by request id into files of about
-    `slices_per_file` slices, so a file stream that takes a few files per
-    micro-batch ingests the history a few slices at a time, in order.
-    """
-    n = max(1, -(-responses.count() // slices_per_file))
-    responses.repartitionByRange(n, "request_id").sortWithinPartitions("request_id").write.mode(
-        "errorifexists"
-    ).parquet(path)
+def stage_slice_feed(
+    responses: DataFrame, path: str, bytes_per_file: int = 64 * 1024 * 1024, slices_per_file: int = 1000
+) -> None:
+    """Lay fetched slice responses out as a file feed in request-id order, in
+    files of about `bytes_per_file` and at most `slices_per_file` slices, so a
+    file stream that takes a few files per micro-batch ingests the history a
+    bounded number of slices at a time."""
+    size = responses.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    ordered = responses.repartitionByRange(size // bytes_per_file + 1, "request_id").sortWithinPartitions("request_id")
+    ordered.write.mode("errorifexists").option("maxRecordsPerFile", slices_per_file).parquet(path)
 
 
 def run_backfill(
@@ -474,15 +472,13 @@ def run_backfill(
     batch writes under its own batch id, so a replay replaces rather than
     repeats, and the checkpoint makes a restart skip published files."""
     target = topics.Topic(path=f"{run_dir}/topic")
+    versioned.date_files_in_order(spark, feed_path)
     stream = spark.readStream.schema(RESPONSES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(feed_path)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         classified = feed.classify_responses(batch, "text").persist()
         try:
-            failed = classified.where(F.col("reason").isNotNull()).select(
-                "request_id", "run_id", "slice_id", "attempt", "status_code", "error", "reason"
-            )
-            runner.overwrite_batch(failed, f"{run_dir}/failed_slices", batch_id)
+            runner.overwrite_batch(feed.failed_requests(classified), f"{run_dir}/failed_slices", batch_id)
             messages = feature_messages(classified).select(
                 "key", "value", F.lit(target.name).alias("topic")
             )
@@ -494,6 +490,13 @@ def run_backfill(
     return target
 
 
+def _backfilled(spark: SparkSession, data_dir: str, trigger_seconds: float | None, run_dir: str) -> topics.Topic:
+    prepare_session(spark)
+    if not versioned.exists(spark, f"{run_dir}/slice_feed"):
+        stage_slice_feed(feed_responses(spark, data_dir), f"{run_dir}/slice_feed")
+    return run_backfill(spark, f"{run_dir}/slice_feed", run_dir, trigger_seconds=trigger_seconds)
+
+
 def stream_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -501,15 +504,64 @@ def stream_backfill(
     run_dir: str | None = None,
 ) -> DataFrame:
     """Paced backfill of the fetched slices into the topic; returns the published messages."""
-    prepare_session(spark)
-    run_dir = run_dir or new_run_dir(spark, "stream_backfill")
-    if not versioned.exists(spark, f"{run_dir}/slice_feed"):
-        stage_slice_feed(feed_responses(spark, data_dir), f"{run_dir}/slice_feed")
-    target = run_backfill(spark, f"{run_dir}/slice_feed", run_dir, trigger_seconds=trigger_seconds)
+    target = _backfilled(spark, data_dir, trigger_seconds, run_dir or new_run_dir(spark, "stream_backfill"))
     schema = "key binary, value binary, topic string, batch_id bigint"
     return spark.read.schema(schema).parquet(target.path).select("key", "value", "topic")
 
 
+def stream_backfill_failed_slices(
+    spark: SparkSession,
+    data_dir: str,
+    trigger_seconds: float | None = None,
+    run_dir: str | None = None,
+) -> DataFrame:
+    """The failed requests that the paced backfill sets aside, with the reason for each."""
+    run_dir = run_dir or new_run_dir(spark, "stream_backfill")
+    _backfilled(spark, data_dir, trigger_seconds, run_dir)
+    schema = "request_id bigint, run_id bigint, slice_id int, attempt int, status_code int, reason string"
+    failed = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{run_dir}/failed_slices")
+    return failed.drop("batch_id")
+
+
+# --- comparison -----------------------------------------------------------------------
+
+
+def processing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same fetched events processed record by record, in one batch over the
+    topic, and in micro-batches: rows, logical size, seconds from the stored
+    input to the finished tsunami report, and throughput.  The three run one
+    after another, so that none takes another's cores."""
+    prepare_session(spark)
+    run_dir = new_run_dir(spark, "processing_comparison")
+    responses = feed_responses(spark, data_dir)
+    published = topics.Topic(path=f"{run_dir}/topic")
+    topics.publish(feature_messages(feed.classify_responses(responses, "text")), published)
+
+    def report(flat: DataFrame, path: str) -> None:
+        flagged(flat).select(*REPORT_COLUMNS).write.parquet(f"{run_dir}/{path}/tsunami")
+
+    started = time.time()
+    flat, records = run_feed_batch(spark, responses, f"{run_dir}/records")
+    report(flat, "records")
+    measured = [("records", records.rows, records.bytes, time.time() - started)]
+
+    started = time.time()
+    flat, batch = flatten_topic(spark, published, f"{run_dir}/batch", started)
+    report(flat, "batch")
+    measured.append(("batch", batch.rows, batch.bytes, time.time() - started))
+
+    started = time.time()
+    run_microbatch_reports(spark, published, f"{run_dir}/microbatch")
+    seconds = time.time() - started
+    metrics = spark.read.schema(BATCH_METRICS_SCHEMA).parquet(f"{run_dir}/microbatch/batch_metrics")
+    total = metrics.agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes")).first()
+    measured.append(("microbatch", total["rows"] or 0, total["bytes"] or 0, seconds))
+
+    table = spark.createDataFrame(measured, "path string, rows bigint, bytes bigint, seconds double")
+    mib = F.col("bytes") / F.lit(1048576.0)
+    return table.select("path", "rows", "bytes", mib.alias("mib"), "seconds", (mib / F.col("seconds")).alias("mib_per_second"))
+
+
 # --- DuckDB statements of the final state of each stream -------------------------
 
 STREAM_TOPIC_SCAN_SQL = _topic_plans.TOPIC_SCAN_SQL

@@ -45,12 +45,18 @@ def _trigger(writer, trigger_seconds: float | None):
     return writer.trigger(availableNow=True)
 
 
-def run(query: StreamingQuery, trigger_seconds: float | None) -> StreamingQuery:
-    """Bounded runs (no trigger interval) wait for the end of available data."""
-    if not trigger_seconds:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+def finish(query: StreamingQuery, trigger_seconds: float | None) -> StreamingQuery:
+    """Wait until everything available is processed; nothing keeps running.  A
+    query on a trigger interval would go on for ever, so it is stopped then."""
+    if trigger_seconds:
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return query
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
     return query
 
 
@@ -60,15 +66,15 @@ def start_file_sink(
     checkpoint: str,
     partition_by: list[str] | None = None,
     trigger_seconds: float | None = None,
-    name: str | None = None,
+    wait: bool = True,
 ) -> StreamingQuery:
-    """Append a stream to a Parquet table, exactly once per batch."""
+    """Append a stream to a Parquet table, exactly once per batch.  With
+    `wait=False` the running query is returned, for the caller to stop."""
     writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if name:
-        writer = writer.queryName(name)
-    return run(_trigger(writer, trigger_seconds).start(path), trigger_seconds)
+    query = _trigger(writer, trigger_seconds).start(path)
+    return finish(query, trigger_seconds) if wait else query
 
 
 def start_batches(
@@ -77,18 +83,18 @@ def start_batches(
     checkpoint: str,
     output_mode: str = "append",
     trigger_seconds: float | None = None,
-    name: str | None = None,
+    wait: bool = True,
 ) -> StreamingQuery:
-    """Run `fn(batch_df, batch_id)` for every micro-batch."""
+    """Run `fn(batch_df, batch_id)` for every micro-batch.  With `wait=False` the
+    running query is returned, for the caller to stop."""
     writer = stream.writeStream.foreachBatch(fn).outputMode(output_mode).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    return run(_trigger(writer, trigger_seconds).start(), trigger_seconds)
+    query = _trigger(writer, trigger_seconds).start()
+    return finish(query, trigger_seconds) if wait else query
 
 
-def overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def overwrite_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Write one batch's output to its own folder, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/batch_id={batch_id}")
 
 
 def changelog_writer(path: str) -> BatchFn:
