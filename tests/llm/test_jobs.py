@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -102,20 +103,59 @@ def test_nearest_equals_brute_force(spark, odd_dir):
     assert sorted(map(tuple, found)) == sorted(want)
 
 
-def test_katz_probabilities_sum_to_one(spark, odd_dir):
-    docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
-    model, words, pairs, _ = language_model.train(docs, new_run_dir(spark, "katz"))
-    counts = {}
-    for row in pairs.collect():
-        counts |= dict(zip(language_model._unpack_sorted(row["keys"]).tolist(), language_model._unpack(row["counts"]).tolist()))
-    numbers = len(model.numbers.counts)
-    for before in {k >> 20 for k in counts}:
-        keys = np.array([before << 20 | w for w in range(numbers)], np.uint64)
-        chance = 10 ** model.log_pairs(keys, np.array([counts.get(int(k), 0) for k in keys]))
-        assert abs(chance.sum() - 1) < 1e-9
-    assert numbers > 10 and model.words.total == docs.agg(
-        F.sum(F.size(F.expr("filter(split(coalesce(text, ''), '[ \\n]+'), x -> x <> '')")) + 1)
-    ).first()[0]
+class PlainKatz:
+    """The language model over plain dictionaries."""
+
+    def __init__(self, texts):
+        self.counts, self.after = [Counter(), Counter(), Counter()], defaultdict(set)
+        for words in texts:
+            padded = [None, None, *words]
+            for i in range(2, len(padded)):
+                for n in range(3):
+                    self.counts[n][tuple(padded[i - n : i + 1])] += 1
+                    self.after[tuple(padded[i - n : i])].add(padded[i])
+        stats = []
+        for counts in self.counts:
+            times = Counter(counts.values())
+            stats.append([sum(counts.values()), len(counts), *(times[r] for r in range(language_model.DISCOUNTED + 2))])
+        self.discounts = [language_model.Discounts.of(np.array(s)) for s in stats]
+
+    def chance(self, context, word):
+        n = len(context)
+        seen = self.after[context]
+        worth = lambda w: float(self.discounts[n].worth(np.array(self.counts[n][*context, w])))
+        total = sum(self.counts[n][*context, w] for w in seen)
+        if word in seen:
+            return worth(word) / total
+        if not n:
+            return self.discounts[0].unseen
+        if not seen:
+            return self.chance(context[1:], word)
+        left = 1 - sum(map(worth, seen)) / total
+        return left / (1 - sum(self.chance(context[1:], w) for w in seen)) * self.chance(context[1:], word)
+
+
+def test_katz_probabilities_sum_to_one(spark):
+    """Rare words, pairs and triples all count, and every context's chances add up."""
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(40)]
+    texts = [" ".join(rng.choices(words, [1 / (i + 1) for i in range(40)], k=rng.randint(0, 30))) for _ in range(150)]
+    texts += ["w1 w2 never", "W3 w3 w3 w1"]
+    rows = [(i, t, i % 5 > 0 and i < 150) for i, t in enumerate(texts)]
+    found, total = language_model.score(
+        spark.createDataFrame(rows, "doc_id long, text string, training boolean").repartition(4), new_run_dir(spark, "katz")
+    )
+    tokens = [[*t.lower().split(), " "] for t in texts]
+    plain = PlainKatz([t for t, (_, _, training) in zip(tokens, rows) if training])
+    vocabulary = [w for (w,) in plain.counts[0]]
+    for context in list(plain.after):
+        assert abs(sum(plain.chance(context, w) for w in [*vocabulary, "never"]) - 1) < 1e-9
+    assert total == sum(plain.counts[0].values())
+    scores = {r.doc_id: r.score for r in found.collect()}
+    for i, own in enumerate(tokens):
+        padded = [None, None, *own]
+        want = sum(np.log10(plain.chance(tuple(padded[j - 2 : j]), padded[j])) for j in range(2, len(padded)))
+        assert abs(scores[i] - want) < 1e-6
 
 
 def test_held_out_toxicity(spark, sf001):

@@ -1,20 +1,19 @@
-"""Katz back-off language model over a whole corpus, counted and evaluated by Spark.
+"""Katz back-off language model of order three over a whole corpus, counted and evaluated by Spark.
 
-Words that occur often get a number of their own.  The long tail of rare words
-shares one class: the model predicts the class from the word before, then the
-word from its own count.  So what follows a word depends on a table of word
-pairs that grows with the corpus, while the back-off weight of every context
-fits into one small array that each task can hold.
+Every word, word pair and word triple has a count of its own, under a 64-bit
+hash.  No table of them has to fit into a task: texts are held in chunks of
+token hashes, each chunk sends its keys to buckets cut by key range, and the
+buckets send back the counts over the whole corpus in the same order.
 
-Counts live in two tables, of words and of word pairs, partitioned by a hash of
-the whole key, so no frequent word overloads a partition.  A row of a table is
-a sorted block of keys with their counts.
+A chunk then knows all counts of its own texts.  From them it adds up its share
+of the back-off weight of each context, and a second round of buckets completes
+the weights that texts outside the training set need.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,26 +25,26 @@ from tremor.llm.common import in_fold, read, utf8_values
 from tremor.session import new_run_dir, partition_count
 
 END = b" "  # the token after a text's last word; no word holds a space
-DISCOUNTED = 5  # counts up to this are discounted
-_NUMBERED = 2**18  # words, and pairs of them, that every task may hold
-_ID_BITS = np.uint64(20)
-_RARE = np.uint64(2**63)  # marks the hash of a word, to tell it from a number
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
-_TOKENS = 500_000  # tokens a task gathers before it passes them on
-_BUCKET_BYTES = 8 * 1024 * 1024
+ORDER = 3
+DISCOUNTED = 5  # counts up to this have discounts estimated from the corpus
+_TOKENS = 500_000  # tokens of a chunk
+_BUCKET_BYTES = 4 * 1024 * 1024
 _REMEMBERED = 300_000
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"  # Spark drops a write's shuffle files once it ends
 
-COUNTS = "bucket int, keys binary, counts binary"
-ANSWERS = "chunk long, kind int, a binary, b binary, c binary, d binary"
+DOCS = np.dtype([("doc_id", "i8"), ("missing", "?"), ("training", "?"), ("tokens", "i8"), ("known", "i8"), ("base", "f8"), ("score", "f8")])
+CHUNKS = "chunk long, docs binary, words binary, tokens binary"
+COUNTS = "chunk long, bucket int, counts binary"
+CONTEXTS = "chunk long, docs binary, bucket int, keys binary, left binary, mass binary, own binary"
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """64-bit integers byte by byte, all lowest bytes first: small numbers compress well."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Numbers byte by byte, all lowest bytes first: small and similar ones compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+def _unpack(packed: bytes, kind: str = "<u8") -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def _pack_sorted(keys: np.ndarray) -> bytes:
@@ -56,412 +55,297 @@ def _unpack_sorted(packed: bytes) -> np.ndarray:
     return np.cumsum(_unpack(packed), dtype=np.uint64)
 
 
-def _buckets(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return (((keys * _SPREAD) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+def _by_bucket(keys: np.ndarray, buckets: int) -> list[tuple[int, slice]]:
+    """The buckets that sorted keys fall into, each with its stretch of them."""
+    bounds = np.array([b * 2**64 // buckets for b in range(1, buckets)], np.uint64)
+    edges = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
+    return [(b, slice(*edges[b : b + 2])) for b in range(buckets) if edges[b] < edges[b + 1]]
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) | _RARE
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
-def _sum_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, np.int64)
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+def _schema(ddl: str) -> pa.Schema:
+    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    return pa.schema([(name, kinds[kind]) for name, kind in map(str.split, ddl.split(","))])
 
 
-def _find(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The count of each of `wanted` in a sorted table, 0 if absent."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, counts[at], 0).astype(np.int64)
-
-
-def _by_bucket(keys: np.ndarray, buckets: int):
-    """(bucket, positions) of sorted keys, positions in order."""
-    bucket = _buckets(keys, buckets)
-    order = np.argsort(bucket, kind="stable")
-    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    return [(b, order[edges[b] : edges[b + 1]]) for b in range(buckets) if edges[b] < edges[b + 1]]
-
-
-def _count_rows(keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
-    rows = [(b, _pack_sorted(keys[at]), _pack(counts[at])) for b, at in _by_bucket(keys, buckets)]
-    columns = [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))]
-    return pa.RecordBatch.from_arrays(columns, ["bucket", "keys", "counts"])
+def _chunk(batches):
+    """Documents as token hashes, some `_TOKENS` at a time: the distinct hashes
+    and each token's position among them."""
+    memory: dict[bytes, int] = {}
+    hashes, docs, held = [], [], 0
 
+    def row():
+        words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
+        return _batch([(first, np.concatenate(docs).tobytes(), _pack_sorted(words), _pack(tokens.astype("<u4")))], _schema(CHUNKS))
 
-def _merge(bucket: pa.Table) -> pa.Table:
-    keys = np.concatenate([_unpack_sorted(k) for k in bucket.column("keys").to_pylist()])
-    counts = np.concatenate([_unpack(c) for c in bucket.column("counts").to_pylist()])
-    keys, counts = _sum_counts(keys, counts)
-    return pa.table({"bucket": bucket.column("bucket")[:1], "keys": [_pack_sorted(keys)], "counts": [_pack(counts)]})
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            part = batch.slice(at, 256)
+            texts = [[*t.lower().split(), END] for t in utf8_values(part.column("text"))]
+            if len(memory) > _REMEMBERED:
+                memory.clear()
+            memory.update((w, xxhash.xxh64_intdigest(w)) for w in set().union(*texts).difference(memory))
+            own = np.zeros(len(texts), DOCS)
+            own["doc_id"] = part.column("doc_id").fill_null(0).to_numpy()
+            own["missing"] = part.column("doc_id").is_null().to_numpy(zero_copy_only=False)
+            own["training"] = part.column("training").to_numpy(zero_copy_only=False)
+            own["tokens"] = [len(t) for t in texts]
+            if not held:
+                first = part.column("row")[0].as_py()
+            hashes.append(np.fromiter((memory[w] for t in texts for w in t), np.uint64, own["tokens"].sum()))
+            docs.append(own)
+            held += len(hashes[-1])
+            if held >= _TOKENS:
+                yield row()
+                hashes, docs, held = [], [], 0
+    if held:
+        yield row()
 
 
-def _store(partial: DataFrame, path: str) -> DataFrame:
-    """Add up partial counts and keep them as a table partitioned by bucket."""
-    partial.groupBy("bucket").applyInArrow(_merge, COUNTS).write.partitionBy("bucket").parquet(path)
-    return partial.sparkSession.read.schema(COUNTS).parquet(path)
+def _join(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A hash of each two hashes, in order."""
+    out = (a ^ (a >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + b
+    for factor in (0x94D049BB133111EB, 0xD6E8FEB86659FD93):
+        out = (out ^ (out >> np.uint64(32))) * np.uint64(factor)
+    return out
 
 
-def _table(batch) -> tuple[np.ndarray, np.ndarray]:
-    """All keys and counts of a batch or table of blocks."""
-    keys = [_unpack_sorted(k) for k in batch.column("keys").to_pylist()]
-    counts = [_unpack(c) for c in batch.column("counts").to_pylist()]
-    return np.concatenate([*keys, np.empty(0, np.uint64)]), np.concatenate([*counts, np.empty(0, np.uint64)])
+START = np.full(1, 0x9E3779B97F4A7C15, np.uint64)  # stands before a text's first word
+STARTS = (START[0], _join(START, START)[0])  # one and two of them
 
 
-def _parts(batches, size: int = 256):
-    """Token lists and the other columns of a few documents at a time."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, size):
-            part = batch.slice(at, size)
-            yield [[*t.lower().split(), END] for t in utf8_values(part.column("text"))], part.drop_columns(["text"]).to_pylist()
+def _before(values: np.ndarray, first: np.ndarray, start) -> np.ndarray:
+    """For each token the value of the one before it, `start` for a text's first."""
+    out = np.roll(values, 1)
+    out[first] = start
+    return out
 
 
-def _count_words(buckets: int):
-    def rows(found: Counter) -> pa.RecordBatch:
-        order = np.argsort(keys := _hashes(list(found)))
-        return _count_rows(keys[order], np.fromiter(found.values(), np.uint64, len(found))[order], buckets)
+class Chunk(NamedTuple):
+    """A chunk's documents and, for each token, the keys of the one, two and three words that end there."""
 
-    def run(batches):
-        found, held = Counter(), 0
-        for docs, _ in _parts(batches):
-            for words in docs:
-                found.update(words)
-                held += len(words)
-            if held >= _TOKENS:
-                yield rows(found)
-                found, held = Counter(), 0
-        if found:
-            yield rows(found)
+    docs: np.ndarray
+    owner: np.ndarray
+    first: np.ndarray
+    keys: np.ndarray
 
-    return run
+    @classmethod
+    def of(cls, row: dict) -> "Chunk":
+        docs = np.frombuffer(row["docs"], DOCS).copy()
+        words = _unpack_sorted(row["words"])[_unpack(row["tokens"], "<u4")]
+        first = np.cumsum(docs["tokens"]) - docs["tokens"]
+        before = _before(words, first, STARTS[0])
+        pairs = _join(before, words)
+        triples = _join(_before(pairs, first, STARTS[1]), words)
+        return cls(docs, np.repeat(np.arange(len(docs)), docs["tokens"]), first, np.stack([words, pairs, triples]))
 
 
-@dataclass
-class Numbers:
-    """The numbered words: sorted hashes, and counts with those of the rare class last."""
+def _send(order: int, buckets: int):
+    """A chunk's distinct keys of one order, each with twice its count in training texts, plus
+    one if it occurs in another text."""
 
-    keys: np.ndarray
-    counts: np.ndarray
-
-    def codes(self, docs: list[list[bytes]], memory: dict[bytes, int]) -> np.ndarray:
-        """Each token's number, or its marked hash if it is rare."""
-        if len(memory) > _REMEMBERED:
-            memory.clear()
-        new = list(set().union(*docs).difference(memory))
-        keys = _hashes(new)
-        at = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
-        known = self.keys[at] == keys if len(self.keys) else np.zeros(len(new), bool)
-        memory.update(zip(new, np.where(known, at.astype(np.uint64), keys).tolist()))
-        total = sum(map(len, docs))
-        return np.fromiter((memory[w] for words in docs for w in words), np.uint64, total)
-
-    def pairs(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For each token the pair of the number before it and its own."""
-        rare = np.uint64(len(self.keys))
-        word = np.where(codes >= _RARE, rare, codes)
-        before = np.concatenate([[rare + np.uint64(1)], word[:-1]]).astype(np.uint64)
-        before[np.cumsum(lengths) - lengths] = rare + np.uint64(1)  # nothing comes before a text's first word
-        return (before << _ID_BITS) | word
-
-
-def _coded(batches, numbers: Numbers):
-    """Codes, lengths and other columns of the documents, some `_TOKENS` tokens
-    at a time.  Only the codes are held, not the words."""
-    memory: dict[bytes, int] = {}
-    codes, lengths, rows, held = [], [], [], 0
-    for docs, own in _parts(batches):
-        codes.append(numbers.codes(docs, memory))
-        lengths += map(len, docs)
-        rows += own
-        held += len(codes[-1])
-        if held >= _TOKENS:
-            yield np.concatenate(codes), np.array(lengths), rows
-            codes, lengths, rows, held = [], [], [], 0
-    if lengths:
-        yield np.concatenate(codes), np.array(lengths), rows
-
-
-def _count_pairs(numbers, buckets: int):
     def run(batches):
-        for codes, lengths, _ in _coded(batches, numbers.value):
-            keys, counts = np.unique(numbers.value.pairs(codes, lengths), return_counts=True)
-            yield _count_rows(keys, counts.astype(np.uint64), buckets)
+        for batch in batches:
+            for row in batch.to_pylist():
+                chunk = Chunk.of(row)
+                training = chunk.docs["training"][chunk.owner]
+                keys, at = np.unique(chunk.keys[order], return_inverse=True)
+                counts = np.bincount(at[training], minlength=len(keys)).astype(np.uint64) * np.uint64(2)
+                other = np.zeros(len(keys), np.uint64)
+                other[at[~training]] = 1
+                counts += other
+                rows = [(row["chunk"], b, _pack_sorted(keys[s]), _pack(counts[s])) for b, s in _by_bucket(keys, buckets)]
+                yield _batch(rows, _schema("chunk long, bucket int, keys binary, counts binary"))
 
     return run
 
 
-@dataclass
-class Summary:
-    """What is known of a count table as a whole."""
+def _sum(bucket: pa.Table) -> pa.Table:
+    """Answer every chunk with the counts over all of them.  One more row, of
+    chunk -1, sums up the bucket: occurrences, keys, and how many keys occur
+    0, 1, ... times."""
+    keys = [_unpack_sorted(k) for k in bucket.column("keys").to_pylist()]
+    edges = np.cumsum([0, *map(len, keys)])
+    found, at = np.unique(np.concatenate(keys), return_inverse=True)
+    sent = np.concatenate([_unpack(c) for c in bucket.column("counts").to_pylist()])
+    counts = np.bincount(at, sent >> np.uint64(1), len(found)).astype(np.uint64)
+    other = np.zeros(len(found), np.uint64)
+    other[at[(sent & np.uint64(1)) > 0]] = 1
+    answers = (2 * counts + other)[at]
+    number = bucket.column("bucket")[0].as_py()
+    rows = [(c, number, _pack(answers[a:b])) for c, a, b in zip(bucket.column("chunk").to_pylist(), edges, edges[1:])]
+    own = counts[counts > 0].astype(np.int64)
+    stats = [own.sum(), len(own), *np.bincount(own[own <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)]
+    rows.append((-1, number, np.array(stats, np.int64).tobytes()))
+    return pa.Table.from_batches([_batch(rows, _schema(COUNTS))])
+
+
+class Discounts(NamedTuple):
+    """What a count is worth once some of it is set aside for unseen events."""
 
     total: int
     distinct: int
-    singles: np.ndarray  # how many keys occur 0, 1, ... times, up to one above the discounted counts
-    sizes: np.ndarray  # how many keys have counts of 1, 2-3, 4-7, ...
+    few: np.ndarray  # the worth of the counts 0 to DISCOUNTED
+    unseen: float  # share of all occurrences that is set aside
 
     @classmethod
-    def of(cls, table: DataFrame) -> "Summary":
-        def run(batches):
-            for batch in batches:
-                _, counts = _table(batch)
-                few = np.bincount(counts[counts <= DISCOUNTED + 1].astype(np.int64), minlength=DISCOUNTED + 2)
-                sizes = np.bincount(np.log2(np.maximum(counts, 1)).astype(np.int64), minlength=64)
-                row = [[int(counts.sum()), len(counts), *few.tolist(), *sizes.tolist()]]
-                yield pa.RecordBatch.from_arrays([pa.array(row, pa.list_(pa.int64()))], ["n"])
-
-        sums = table.mapInArrow(run, "n array<long>").select(F.posexplode("n")).groupBy("pos").agg(F.sum("col").alias("n"))
-        n = np.array([r.n for r in sums.orderBy("pos").collect()] or [0] * (DISCOUNTED + 68), np.int64)
-        return cls(int(n[0]), int(n[1]), n[2 : DISCOUNTED + 4], n[DISCOUNTED + 4 :])
-
-    def discounts(self) -> np.ndarray:
-        """Katz's Good-Turing factor for each count, by position; 1 above the
-        discounted ones.  Where too few keys occur for the estimate to make
-        sense, half an occurrence is taken off."""
-        n, k = self.singles.astype(float), DISCOUNTED
-        out = np.ones(k + 2)
+    def of(cls, stats: np.ndarray) -> "Discounts":
+        """Katz's Good-Turing estimate for small counts.  Where too few keys occur
+        for it to make sense, and for larger counts, half an occurrence is set
+        aside, so every context leaves something for words not seen after it."""
+        total, distinct, n, k = int(stats[0]), int(stats[1]), stats[2:].astype(float), DISCOUNTED
+        few = np.zeros(k + 1)
+        share = (k + 1) * n[k + 1] / n[1] if n[1] else 1.0
         for r in range(1, k + 1):
-            share = (k + 1) * n[k + 1] / n[1] if n[1] else 1.0
             factor = ((r + 1) * n[r + 1] / (r * n[r]) - share) / (1 - share) if n[r] and share != 1 else 0.0
-            out[r] = factor if 0 < factor < 1 else (r - 0.5) / r
-        return out
+            few[r] = r * factor if 0 < factor < 1 else r - 0.5
+        aside = ((np.arange(k + 1) - few) * n[: k + 1]).sum() + 0.5 * (distinct - n[1 : k + 1].sum())
+        return cls(total, distinct, few, aside / total if total else 1.0)
 
-    def threshold(self, most: int) -> int:
-        """The least power of two, above the discounted counts, that at most `most` keys reach."""
-        reach = np.cumsum(self.sizes[::-1])[::-1]
-        return 2 ** max(3, int(np.argmax(reach <= most)))
+    def worth(self, counts: np.ndarray) -> np.ndarray:
+        return np.where(counts > DISCOUNTED, counts - 0.5, self.few[np.minimum(counts, DISCOUNTED)])
 
 
-def _frequent(table: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys with a count of at least `least`, sorted; their number is bounded by the caller."""
+def _weigh(discounts: list[Discounts], buckets: int):
+    """Score each text as far as its chunk's counts allow.
 
-    def run(batches):
-        for batch in batches:
-            keys, counts = _table(batch)
-            top = counts >= least
-            yield pa.RecordBatch.from_arrays([pa.array(keys[top].view(np.int64)), pa.array(counts[top].view(np.int64))], ["k", "n"])
-
-    found = table.mapInArrow(run, "k long, n long").toPandas()
-    keys = found["k"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], found["n"].to_numpy(np.int64)[order]
-
-
-@dataclass
-class KatzModel:
-    """Everything but the count tables: small arrays that every task holds."""
-
-    numbers: Numbers
-    words: Summary
-    word_discounts: np.ndarray
-    pair_discounts: np.ndarray
-    context: np.ndarray  # per number before: its occurrences, the factor on seen pairs, the back-off weight
-    pair_keys: np.ndarray  # the most frequent pairs, with their counts
-    pair_counts: np.ndarray
-
-    def unigram(self) -> np.ndarray:
-        """Probability of each number, the rare class last, without context.  The
-        class counts one unseen word more, so it always has a chance."""
-        counts = self.numbers.counts.astype(float)
-        counts[-1] += 1
-        return counts / counts.sum()
-
-    def log_pairs(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each pair's word after its context: the
-        discounted count if the pair was seen, else the weighted unigram."""
-        before, word = (pairs >> _ID_BITS).astype(np.int64), (pairs & np.uint64(2**20 - 1)).astype(np.int64)
-        total, factor, weight = self.context[before].T
-        discount = self.pair_discounts[np.minimum(counts, DISCOUNTED + 1)]
-        seen = factor * discount * counts / np.maximum(total, 1)
-        return np.log10(np.where(counts > 0, seen, weight * self.unigram()[word]))
-
-    def log_rare(self, counts: np.ndarray) -> np.ndarray:
-        """log10 of the probability of rare words within their class, by count;
-        all words never seen share what the discounts leave."""
-        few = np.arange(DISCOUNTED + 2)
-        total = float(self.numbers.counts[-1])
-        taken = float(((1 - self.word_discounts) * few * self.words.singles)[: DISCOUNTED + 1].sum())
-        left, factor = _shares(total, total - taken)
-        seen = factor * self.word_discounts[np.minimum(counts, DISCOUNTED + 1)] * counts / max(total, 1.0)
-        return np.log10(np.where(counts > 0, seen, left))
-
-
-def _shares(total, kept):
-    """What a distribution leaves for unseen events, at least one virtual
-    occurrence, and the factor on its discounted counts that makes room for it."""
-    total, kept = np.asarray(total, float), np.asarray(kept, float)
-    left = np.where(total > 0, np.maximum(1 - kept / np.maximum(total, 1), 1 / (total + 1)), 1.0)
-    return left, np.where(kept > 0, (1 - left) * total / np.maximum(kept, 1e-300), 0.0)
-
-
-def train(documents: DataFrame, path: str) -> tuple[KatzModel, DataFrame, DataFrame, int]:
-    """Count all of `documents` (`text`) into tables under `path`.
-
-    Returns the model, the two count tables and their number of buckets, which
-    follows the size of the corpus.
+    A context's back-off weight is what the discounts leave in it, over the
+    chance that the shorter context gives to the words not seen after it.  Both
+    are sums over the words seen.  Each occurrence of such a word adds an equal
+    part, so chunks can add up their own occurrences.
     """
-    spark = documents.sparkSession
-    buckets = partition_count(documents, _BUCKET_BYTES)
-    texts = documents.select("text")
-    words = _store(texts.mapInArrow(_count_words(buckets), COUNTS), f"{path}/words")
-    known = Summary.of(words)
-    keys, counts = _frequent(words, known.threshold(_NUMBERED))
-    numbers = Numbers(keys, np.append(counts, known.total - counts.sum()))
-    pairs = _store(texts.mapInArrow(_count_pairs(spark.sparkContext.broadcast(numbers), buckets), COUNTS), f"{path}/pairs")
-    summary = Summary.of(pairs)
-    model = KatzModel(numbers, known, known.discounts(), summary.discounts(), np.zeros((0, 3)), *_frequent(pairs, summary.threshold(_NUMBERED)))
-    model.context = _contexts(pairs, model)
-    return model, words, pairs, buckets
-
-
-def _contexts(pairs: DataFrame, model: KatzModel) -> np.ndarray:
-    """Occurrences, factor and exactly normalised back-off weight of every
-    context: what the discounts leave, over the unigram mass of its unseen words."""
-    shared = pairs.sparkSession.sparkContext.broadcast((model.pair_discounts, model.unigram()))
-
-    def run(batches):
-        discounts, unigram = shared.value
-        for batch in batches:
-            keys, counts = _table(batch)
-            before, word = (keys >> _ID_BITS).astype(np.int64), (keys & np.uint64(2**20 - 1)).astype(np.int64)
-            kept = discounts[np.minimum(counts, DISCOUNTED + 1).astype(np.int64)] * counts
-            sums = [np.bincount(before, x) for x in (counts.astype(float), kept, unigram[word])]
-            own = np.flatnonzero(sums[0]) if len(before) else np.empty(0, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(own), *(pa.array(s[own]) for s in sums)], ["id", "total", "kept", "mass"])
-
-    found = pairs.mapInArrow(run, "id long, total double, kept double, mass double")
-    found = found.groupBy("id").agg(F.sum("total").alias("total"), F.sum("kept").alias("kept"), F.sum("mass").alias("mass")).toPandas()
-    sums = np.zeros((len(model.numbers.counts) + 1, 3))
-    sums[found["id"].to_numpy()] = found[["total", "kept", "mass"]].to_numpy()
-    total, kept, mass = sums.T
-    left, factor = _shares(total, kept)
-    unseen = 1 - mass
-    full = unseen < 1e-12  # every word was seen after this one
-    factor = np.where(full, total / np.maximum(kept, 1e-300), factor)
-    return np.column_stack([total, factor, np.where(full, 0.0, left / np.where(full, 1.0, unseen))])
-
-
-def _ask(shared, buckets: int):
-    """Score what a task can by itself, and ask the tables for the rest.
-
-    Kind 0 rows carry a chunk's documents and the sums so far; kinds 1 and 2 ask
-    for rare words and rare pairs, each with the document it counts for.
-    """
-
-    def run(batches):
-        model: KatzModel = shared.value
-        log_count = np.log10(model.numbers.counts[:-1] + 1.0)
-        for codes, lengths, rows in _coded(batches, model.numbers):
-            chunk, docs = rows[0]["row"], len(rows)
-            owner = np.repeat(np.arange(docs), lengths)
-            rare = codes >= _RARE
-            common = codes[~rare].astype(np.int64)
-            base = np.bincount(owner[~rare], log_count[common], docs)
-            known = np.bincount(owner[~rare], minlength=docs)
-            pairs = model.numbers.pairs(codes, lengths)
-            counts = _find(model.pair_keys, model.pair_counts, pairs)
-            here = counts > 0
-            score = np.bincount(owner[here], model.log_pairs(pairs[here], counts[here]), docs)
-            ids = np.array([r["doc_id"] for r in rows], object)
-            head = np.array([[0 if i is None else i, i is None, n, k] for i, n, k in zip(ids, lengths, known)], np.int64)
-            out = [(0, chunk, 0, head.tobytes(), np.column_stack([base, score]).tobytes())]
-            for kind, keys, own in ((1, codes[rare], owner[rare]), (2, pairs[~here], owner[~here])):
-                order = np.argsort(keys, kind="stable")
-                keys, own = keys[order], own[order]
-                for b, at in _by_bucket(keys, buckets):
-                    out.append((b + (kind - 1) * buckets, chunk, kind, _pack_sorted(keys[at]), _pack(own[at])))
-            kinds = (pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], ["bucket", "chunk", "kind", "a", "b"])
-
-    return run
 
-
-def _answer(shared):
-    """Look up a bucket's questions in its counts and add up the answers per document."""
-
-    def run(asked: pa.Table, table: pa.Table) -> pa.Table:
-        model: KatzModel = shared.value
-        keys, counts = _table(table)
-        out = []
-        for row in asked.to_pylist():
-            if row["kind"]:
-                found = _find(keys, counts, wanted := _unpack_sorted(row["a"]))
-                own = _unpack(row["b"]).astype(np.int64)
-                docs, own = np.unique(own, return_inverse=True)
-                rare = row["kind"] == 1
-                score = np.bincount(own, model.log_rare(found) if rare else model.log_pairs(wanted, found))
-                base = np.bincount(own, np.log10(found + 1.0)) if rare else np.zeros(len(docs))
-                seen = np.bincount(own, found > 0) if rare else np.zeros(len(docs))
-                out.append((row["chunk"], 1, _pack(docs), base.tobytes(), score.tobytes(), seen.tobytes()))
-            else:
-                out.append((row["chunk"], 0, row["a"], row["b"], b"", b""))
-        kinds = (pa.int64(), pa.int32(), *[pa.binary()] * 4)
-        columns = [pa.array(c, k) for c, k in zip(zip(*out), kinds)] if out else [pa.array([], k) for k in kinds]
-        return pa.table(columns, ["chunk", "kind", "a", "b", "c", "d"])
-
-    return run
-
-
-def _combine(total: int, distinct: int):
-    """Add the answers to their chunk's documents."""
-
-    def run(chunk: pa.Table) -> pa.Table:
-        rows = chunk.to_pylist()
-        first = next(r for r in rows if not r["kind"])
-        doc_id, missing, tokens, known = np.frombuffer(first["a"], np.int64).reshape(-1, 4).T.copy()
-        base, score = np.frombuffer(first["b"]).reshape(-1, 2).T.copy()
-        for row in rows:
-            if row["kind"]:
-                at = _unpack(row["a"]).astype(np.int64)
-                base[at] += np.frombuffer(row["b"])
-                score[at] += np.frombuffer(row["c"])
-                known[at] += np.frombuffer(row["d"]).astype(np.int64)
-        base -= tokens * np.log10(total + distinct + 1.0)
-        return pa.table(
-            {
-                "doc_id": pa.array(doc_id, mask=missing.astype(bool)),
-                "n_tokens": tokens,
-                "n_known": known,
-                "base_score": base,
-                "score": score,
-            }
-        )
+    def run(chunks: pa.Table, answers: pa.Table) -> pa.Table:
+        row = chunks.to_pylist()[0]
+        chunk = Chunk.of(row)
+        docs, owner, first = chunk.docs, chunk.owner, chunk.first
+        parts = sorted(answers.select(["order", "bucket", "counts"]).to_pylist(), key=lambda r: (r["order"], r["bucket"]))
+        found = np.empty_like(chunk.keys)
+        for order, keys in enumerate(chunk.keys):
+            own = np.concatenate([_unpack(r["counts"]) for r in parts if r["order"] == order])
+            found[order] = own[np.unique(keys, return_inverse=True)[1]]
+        counts, other = (found >> np.uint64(1)).astype(np.int64), (found & np.uint64(1)) > 0
+        training, texts = docs["training"][owner], counts[0][first[0] + docs["tokens"][0] - 1]  # every text has one end
+        words = discounts[0]
+        chance = np.where(counts[0] > 0, words.worth(counts[0]) / max(words.total, 1), words.unseen)
+        log_chance = np.log10(chance)
+        shares, asked = [], []
+        for order in range(1, ORDER):
+            context = _before(chunk.keys[order - 1], first, STARTS[order - 1])
+            total, wanted = _before(counts[order - 1], first, texts), _before(other[order - 1], first, True)
+            own, seen = discounts[order], counts[order] > 0
+            use = training & wanted
+            n = counts[order][use]
+            shares.append((context[use], (1 - own.worth(n) / n) / total[use], chance[use] / n))
+            back = ~seen & (total > 0)
+            asked = [(k[~seen[i]], i[~seen[i]]) for k, i in asked] + [(context[back], np.flatnonzero(back))]
+            chance = own.worth(counts[order]) / np.maximum(total, 1)
+            log_chance = np.where(seen, np.log10(np.where(seen, chance, 1.0)), log_chance)
+        docs["known"] = np.bincount(owner, counts[0] > 0, len(docs))
+        docs["base"] = np.bincount(owner, np.log10(counts[0] + 1.0), len(docs)) - docs["tokens"] * np.log10(words.total + words.distinct + 1.0)
+        docs["score"] = np.bincount(owner, log_chance, len(docs))
+        out = [(row["chunk"], docs.tobytes(), None, None, None, None, None)]
+        keys, left, mass = map(np.concatenate, zip(*shares))
+        keys, at = np.unique(keys, return_inverse=True)
+        left, mass = np.bincount(at, left, len(keys)), np.bincount(at, mass, len(keys))
+        out += [(row["chunk"], None, b, _pack_sorted(keys[s]), _pack(left[s]), _pack(mass[s]), None) for b, s in _by_bucket(keys, buckets)]
+        keys, at = map(np.concatenate, zip(*asked))
+        order = np.argsort(keys)
+        keys, own = keys[order], owner[at[order]].astype("<u4")
+        out += [(row["chunk"], None, b, _pack_sorted(keys[s]), None, None, _pack(own[s])) for b, s in _by_bucket(keys, buckets)]
+        return pa.Table.from_batches([_batch(out, _schema(CONTEXTS))])
 
     return run
 
 
-def score(documents: DataFrame, model: KatzModel, words: DataFrame, pairs: DataFrame, buckets: int) -> DataFrame:
-    """log10 probability of every document (`doc_id`, `text`) under the model.
+def _back_off(bucket: pa.Table) -> pa.Table:
+    """Complete the weights of a bucket's contexts and add them up for each text that needs them."""
+    rows = bucket.to_pylist()
+    shares = [r for r in rows if r["own"] is None]
+    keys, at = np.unique(np.concatenate([np.empty(0, np.uint64), *(_unpack_sorted(r["keys"]) for r in shares)]), return_inverse=True)
+    left, mass = (
+        np.bincount(at, np.concatenate([np.empty(0), *(_unpack(r[c], "<f8") for r in shares)]), len(keys)) for c in ("left", "mass")
+    )
+    weight, out = np.log10(left / (1 - mass)), []
+    for row in rows:
+        if row["own"] is not None:
+            docs, own = np.unique(_unpack(row["own"], "<u4"), return_inverse=True)
+            sums = np.bincount(own, weight[np.searchsorted(keys, _unpack_sorted(row["keys"]))])
+            out.append((row["chunk"], _pack(docs), sums.tobytes()))
+    return pa.Table.from_batches([_batch(out, _schema("chunk long, own binary, weights binary"))])
+
+
+def _combine(chunk: pa.Table) -> pa.Table:
+    """Add the back-off weights to their chunk's documents."""
+    rows = chunk.to_pylist()
+    docs = np.frombuffer(next(r["docs"] for r in rows if r["docs"] is not None), DOCS).copy()
+    for row in rows:
+        if row["docs"] is None:
+            docs["score"][_unpack(row["own"], "<u4")] += np.frombuffer(row["weights"])
+    names = {"n_tokens": "tokens", "n_known": "known", "base_score": "base", "score": "score"}
+    ids = pa.array(docs["doc_id"].copy(), mask=docs["missing"].copy())
+    return pa.table({"doc_id": ids} | {name: docs[c].copy() for name, c in names.items()})
+
+
+def score(documents: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """log10 probability of every document (`doc_id`, `text`) under a model of
+    those marked `training`, and the number of tokens in these.
 
     A text's tokens are its words, ASCII letters in lower case, and one end; a
     null text has only the end.  `n_known` counts tokens seen in training and
-    `base_score` is the add-one unigram score.  Repeated rows repeat in the
-    result; an empty table gives an empty one.
+    `base_score` is the add-one unigram score.  All words never seen share one
+    chance.  Repeated rows repeat in the result; an empty table gives an empty
+    one.  Intermediate tables are kept under `path`.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    rows = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    asked = rows.mapInArrow(_ask(shared, buckets), "bucket int, chunk long, kind int, a binary, b binary")
-    tables = words.unionByName(pairs.withColumn("bucket", F.col("bucket") + buckets))
-    answers = asked.groupBy("bucket").cogroup(tables.groupBy("bucket")).applyInArrow(_answer(shared), ANSWERS)
+    spark = documents.sparkSession
+    buckets = partition_count(documents, _BUCKET_BYTES)
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        before = spark.conf.get(_CLEANUP, "false")
+        spark.conf.set(_CLEANUP, "true")
+        try:
+            table.write.parquet(f"{path}/{name}")
+        finally:
+            spark.conf.set(_CLEANUP, before)
+        return spark.read.schema(table.schema).parquet(f"{path}/{name}")
+
+    rows = documents.select("doc_id", "text", "training", F.monotonically_increasing_id().alias("row"))
+    chunks = stored(rows.mapInArrow(_chunk, CHUNKS), "chunks")
+    counts, discounts = [], []
+    for order in range(ORDER):  # one after the other, so that only one order's keys are under way
+        sent = chunks.mapInArrow(_send(order, buckets), "chunk long, bucket int, keys binary, counts binary")
+        found = stored(sent.groupBy("bucket").applyInArrow(_sum, COUNTS), f"counts_{order + 1}")
+        stats = np.zeros(DISCOUNTED + 4, np.int64)
+        for row in found.filter("chunk = -1").select("counts").collect():
+            stats += np.frombuffer(row["counts"], np.int64)
+        discounts.append(Discounts.of(stats))
+        counts.append(found.filter("chunk >= 0").withColumn("order", F.lit(order)))
+    answers = reduce(DataFrame.unionByName, counts).groupBy("chunk")
+    weighed = chunks.groupBy("chunk").cogroup(answers).applyInArrow(_weigh(discounts, buckets), CONTEXTS)
+    contexts = stored(weighed, "contexts")
+    weights = contexts.filter("bucket is not null").select("chunk", "bucket", "keys", "left", "mass", "own")
+    weights = weights.groupBy("bucket").applyInArrow(_back_off, "chunk long, own binary, weights binary")
+    heads = contexts.filter("docs is not null").select("chunk", "docs")
     result = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    return answers.groupBy("chunk").applyInArrow(_combine(model.words.total, model.words.distinct), result)
+    found = heads.unionByName(weights, allowMissingColumns=True).groupBy("chunk").applyInArrow(_combine, result)
+    return found, discounts[0].total
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model of those outside the held-out fold."""
     documents = read(spark, data_dir, "documents")
     held_out = in_fold("doc_id", 7, 2)
-    model, words, pairs, buckets = train(documents.filter(~held_out), new_run_dir(spark, "language_model"))
-    return score(documents, model, words, pairs, buckets).select(
+    found, total = score(documents.withColumn("training", ~held_out), new_run_dir(spark, "language_model"))
+    return found.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.words.total).cast("long").alias("train_tokens"),
+        F.lit(total).cast("long").alias("train_tokens"),
         "base_score",
         "score",
     )
