@@ -127,9 +127,10 @@ class BenchmarkIndex:
         return [(int(a[0]), int(b[-1])) for a, b in zip(np.split(low, breaks), np.split(high, breaks))]
 
     def matches(self, text: str) -> list[dict]:
-        """Each item the text holds, with the window that resembles it most."""
+        """Each item the text holds, with the window that resembles it most.  A
+        text shorter than the item is one window."""
         hashes = _word_hashes(text.lower().split(), self.memory)
-        best: dict[int, tuple[float, int]] = {}
+        best: dict[int, tuple[float, int, int]] = {}
         for size in self.sizes:
             shingles = _shingles(hashes, size)
             hits = np.flatnonzero(self.known[size][shingles & np.uint64(2**20 - 1)])
@@ -140,16 +141,15 @@ class BenchmarkIndex:
                 if min(SHINGLE_WORDS, length) != size:
                     continue
                 for start, end in self._stretches(hashes, length, hits, size):
-                    if end - start < length:
-                        continue
-                    for at, item in self.candidates(self._prints(hashes[start:end], length), length):
+                    window = min(length, end - start)
+                    for at, item in self.candidates(self._prints(hashes[start:end], window), length):
                         at += start
-                        alike = self.similarity(shingles[at : at + length - size + 1], item)
-                        if alike >= SIMILARITY and alike > best.get(item, (0.0, 0))[0]:
-                            best[item] = alike, at
+                        alike = self.similarity(shingles[at : at + window - size + 1], item)
+                        if alike >= SIMILARITY and alike > best.get(item, (0.0,))[0]:
+                            best[item] = alike, at, at + window
         return [
-            {"item_id": self.ids[i], "first_word": at, "end_word": at + self.lengths[i], "similarity": alike}
-            for i, (alike, at) in sorted(best.items())
+            {"item_id": self.ids[i], "first_word": at, "end_word": end, "similarity": alike}
+            for i, (alike, at, end) in sorted(best.items())
         ]
 
 
@@ -169,7 +169,7 @@ def _search(index: Broadcast):
 def leaks(text: Column, benchmark: DataFrame) -> Column:
     """The benchmark items each text holds, as a column of matches.
 
-    A window as long as the item matches if its SimHash lies within the radius
+    A window as long as the item, or the whole of a shorter text, matches if its SimHash lies within the radius
     and it holds at least 0.8 of the item's five-word shingles by weight.  Case
     and white space do not count.  Null and empty texts match
     nothing, nor do such items; repeated items match each by their own id.
