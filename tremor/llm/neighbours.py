@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tremor.llm.common import read
 
 _SLICE = 20_000  # vectors that one task compares at once
+_BLOCK = 20_000  # queries that one task compares them with
 _GROUP = 4_000  # vectors a Voronoi group is meant to hold
 _MOST_PIVOTS = 1_024
 
@@ -83,7 +84,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: float =
     member of another group scores above `q.p + |q| r`, with p the pivot and r
     the group's radius, so the query is copied only to groups that reach the
     floor.  Large groups are cut into slices, so a cluster that holds a third of
-    all vectors is still compared in pieces of bounded size.
+    all vectors is still compared in pieces of bounded size.  So are the queries
+    sent to a group: they are cut into blocks, and each slice is copied to every
+    block of its group.
     """
     result = "query_id long, vec_id long, score long"
     data = scaled_vectors(vectors, scale).checkpoint()
@@ -124,11 +127,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: float =
                     reach = bound >= floor[:, None]
                     reach[np.arange(len(own)), nearest_cell] = False
                 row, cell = np.nonzero(reach & (slices > 0))
-                part = np.concatenate([np.arange(slices[c]) for c in cell] or [np.empty(0, np.int64)])
-                row, cell = np.repeat(row, slices[cell]), np.repeat(cell, slices[cell])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(cell), pa.array(part), batch.column("query_id").take(pa.array(row)), batch.column("q").take(pa.array(row))],
-                    ["cell", "slice", "query_id", "q"],
+                    [pa.array(cell), batch.column("query_id").take(pa.array(row)), batch.column("q").take(pa.array(row))],
+                    ["cell", "query_id", "q"],
                 )
 
         return run
@@ -137,9 +138,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: float =
         return _best(asked, group, width, k)
 
     def search(asked: DataFrame, home: bool) -> DataFrame:
-        sent = asked.mapInArrow(send(home), "cell long, slice long, query_id long, q binary")
-        keys = ["cell", "slice"]
-        return sent.groupBy(*keys).cogroup(groups.groupBy(*keys)).applyInArrow(solve, result)
+        sent = asked.mapInArrow(send(home), "cell long, query_id long, q binary")
+        blocks = [0] * len(pivots)
+        for r in sent.groupBy("cell").count().collect():
+            blocks[r["cell"]] = -(-r["count"] // _BLOCK)
+        count = F.element_at(F.lit(blocks or [0]), F.col("cell").cast("int") + 1)
+        cut = sent.withColumn("block", F.pmod(F.xxhash64("query_id"), count).cast("int"))
+        cut = cut.withColumn("slice", F.explode(F.sequence(F.lit(0), parts - 1)))
+        copied = groups.filter(count > 0).withColumn("block", F.explode(F.sequence(F.lit(0), F.greatest(count, F.lit(1)) - 1)))
+        keys = ["cell", "slice", "block"]
+        cut, copied = (t.withColumn("slice", F.col("slice").cast("int")) for t in (cut, copied))
+        return cut.groupBy(*keys).cogroup(copied.groupBy(*keys)).applyInArrow(solve, result)
 
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
