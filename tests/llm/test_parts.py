@@ -130,3 +130,19 @@ def test_network_learns_marks_anywhere_in_a_text():
     assert np.mean(found == np.array(labels[300:])) > 0.95
     long = b"abcde " * 60_000
     assert net.probability(net.strongest([long + b"x### " + long]))[0] < 0.5
+
+
+def test_network_trains_on_empty_and_tiny_texts():
+    texts = [b"abcdefghi"[:n] for n in range(10)] * 3
+    net = quality.train(texts, np.array([float(len(t) > 4) for t in texts]))
+    assert np.isfinite(net.probability(net.strongest(texts))).all()
+
+
+def test_long_texts_take_part_in_training(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality, "train", lambda texts, labels: seen.append(sorted(map(len, texts))))
+    sample = spark.createDataFrame([("", 1), ("a" * 30_000, 1), ("b" * 50_000, 0)], "text string, label int")
+    quality.fit(sample)
+    quality.fit(sample, max_bytes=40_000)
+    quality.fit(sample.filter("length(text) > 40000"), max_bytes=10)
+    assert seen == [[0, 30_000, 50_000], [0, 30_000], [50_000]]

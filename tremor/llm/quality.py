@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremor.llm.common import in_fold, labelled_sample, read, utf8_values
@@ -71,8 +71,9 @@ class QualityNetwork:
 
 
 def padded(text: bytes) -> np.ndarray:
-    """The text's bytes, filled up with zeros to whole steps and one step more."""
-    return np.frombuffer(text + bytes(_STEP + -len(text) % _STEP), np.uint8)
+    """The text's bytes, filled up with zeros to whole steps and one step more:
+    at least one chunk, even for an empty text."""
+    return np.frombuffer(text + bytes(_STEP + -len(text) % _STEP if text else _CHUNK), np.uint8)
 
 
 def train(texts: list[bytes], labels: np.ndarray, epochs: int = 10, batch: int = 64, rate: float = 0.01) -> QualityNetwork:
@@ -115,11 +116,17 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 10, batch: int =
     return net
 
 
-def fit(sample: DataFrame, longest: int = 20_000) -> QualityNetwork:
-    """Train on a bounded sample of labelled documents (`text`, `label`).  Texts
-    over `longest` bytes are left out of the sample, which bounds its size.  An
-    empty sample gives an untrained network."""
-    rows = sample.filter(F.octet_length("text") <= longest).orderBy(F.xxhash64("text")).toPandas()
+def fit(sample: DataFrame, max_bytes: int = 64 * 1024 * 1024) -> QualityNetwork:
+    """Train on a bounded sample of labelled documents (`text`, `label`).
+
+    The sample's shortest texts take part, whole, for as long as they fit into
+    `max_bytes` together; one text always does.  An empty sample gives an
+    untrained network."""
+    size = F.octet_length("text")
+    order = Window.orderBy(size, F.xxhash64("text"), "label").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum(size).over(order)
+    fitting = sample.withColumn("_fits", (total <= max_bytes) | (total == size)).filter("_fits")
+    rows = fitting.select("text", "label").orderBy(F.xxhash64("text")).toPandas()
     return train([t.encode() for t in rows["text"]], rows["label"].to_numpy(np.float64)) if len(rows) else QualityNetwork.new()
 
 
