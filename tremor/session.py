@@ -24,6 +24,15 @@ def prepare_session(spark: SparkSession) -> None:
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Spark's size estimate of a plan, or None where it has none."""
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+    return size if 0 < size < 2**62 else None
+
+
 def partition_count(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     """How many partitions to cut `df` into: Spark's size estimate of its plan
     divided by `target_bytes`, never fewer than spark.sql.shuffle.partitions.
@@ -33,15 +42,9 @@ def partition_count(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -
     data instead of staying at a fixed setting.  Unknown sizes fall back to
     the setting.
     """
-    spark = df.sparkSession
-    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return base
-    if size <= 0 or size >= 2**62:
-        return base
-    return max(base, size // target_bytes + 1)
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = estimated_bytes(df)
+    return base if size is None else max(base, size // target_bytes + 1)
 
 
 def shared_root(spark: SparkSession) -> str:
