@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremor.llm.common import read
-from tremor.session import partition_count
+from tremor.session import estimated_bytes
 
 _BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _SCALE = 1_000_000_000
@@ -137,7 +137,8 @@ def source_divergence(documents: DataFrame, min_documents: int = 10, top: int =
     result, which holds every pair of them.
     """
     clean = documents.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    shards = partition_count(clean, _SHARD_BYTES)
+    # Every shard returns a row for each pair of sources, so there are no more than the texts need.
+    shards = (estimated_bytes(documents) or 0) // _SHARD_BYTES + 1
     counts = clean.mapInArrow(_count, _COUNTS).groupBy(*_GROUP).agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     shard = F.pmod(F.xxhash64("term"), F.lit(shards)).cast("int").alias("shard")
 
