@@ -3,20 +3,24 @@ nothing, and a new file is processed once."""
 
 from __future__ import annotations
 
+import json
 import os
 import shutil
 import tempfile
+import time
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, spark_rows
+from tremor.plans import feed
 from tremor.plans.events import event_catalog_upsert
 from tremor.plans.jobs import REPLAY, recorded_requests
 from tremor.session import prepare_session
 from tremor.sources import topic as topics
 from tremor.sources import versioned
-from tremor.streaming import jobs, live, runner
+from tremor.streaming import jobs, live, runner, steps
 
 
 def _copy_export(src_dir: str, dst_dir: str, name: str) -> None:
@@ -46,16 +50,12 @@ def test_map_grid_state_survives_restart(spark, sf0001):
     feed_dir = os.path.join(work, "feed")
     _copy_export(sf0001, feed_dir, "part-0.parquet")
     topic = topics.Topic(path=feed_dir)
-    changes, checkpoint = os.path.join(work, "changes"), os.path.join(work, "cp")
-
-    def run_once():
-        stream = topics.stream(spark, topic).withWatermark("timestamp", "1 day")
-        grid = jobs.map_grid_stream(stream.dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
-        runner.start_batches(grid, runner.changelog_writer(changes), checkpoint, output_mode="update")
-        return runner.read_changelog(spark, changes, ["cell_lon", "cell_lat"])
-
-    once = run_once().agg(F.sum("events")).first()[0]
-    assert run_once().agg(F.sum("events")).first()[0] == once
+    run_once = lambda: spark_rows(jobs.stream_map_grid(spark, topic, run_dir=os.path.join(work, "run")))
+    once = run_once()
+    assert run_once() == once
+    # The same messages in another file are late copies and count for nothing.
+    _copy_export(sf0001, feed_dir, "part-1.parquet")
+    assert run_once() == once
 
 
 def test_stream_results_match_batch_statements(spark, sf001):
@@ -71,8 +71,6 @@ def test_stream_results_match_batch_statements(spark, sf001):
 
 
 def test_backfill_publishes_each_feature_once_per_response(spark, sf001):
-    from tremor.plans import feed
-
     published = jobs.stream_backfill(spark, sf001).count()
     assert published == feed.explode_features(spark, sf001).count()
 
@@ -163,29 +161,67 @@ def test_streams_on_a_trigger_interval_give_whole_results_and_stop(spark, sf0001
 
 
 def test_backfill_takes_slices_in_request_order(spark, sf001):
-    path = tempfile.mkdtemp(prefix="tremor-feed-") + "/feed"
+    run_dir = tempfile.mkdtemp(prefix="tremor-feed-")
     responses = spark.read.parquet(os.path.join(sf001, "feed_responses.parquet"))
-    jobs.stage_slice_feed(responses, path, bytes_per_file=50_000, slices_per_file=3)
-    versioned.date_files_in_order(spark, path)
+    steps.stage(responses.repartition(7), run_dir, ["request_id"], F.octet_length("body"), 50_000, 3)
     taken = []
-    stream = spark.readStream.schema(responses.schema).option("maxFilesPerTrigger", 1).parquet(path)
-    runner.start_batches(stream, lambda batch, _: taken.append([r[0] for r in batch.select("request_id").collect()]),
-                         f"{path}-checkpoint")
-    assert len(taken) > 3 and max(map(len, taken)) <= 3
-    assert [i for ids in taken for i in ids] == sorted(r[0] for r in responses.select("request_id").collect())
+    steps.start(responses, run_dir, lambda rows, step: taken.append((step, [r[0] for r in rows.select("request_id").collect()])),
+                f"{run_dir}/checkpoint")
+    assert len(taken) > 3 and max(len(ids) for _, ids in taken) <= 3
+    assert [step for step, _ in taken] == list(range(len(taken)))
+    assert [i for _, ids in taken for i in sorted(ids)] == sorted(r[0] for r in responses.select("request_id").collect())
+
+
+def test_staging_that_broke_off_starts_again(spark, sf001, monkeypatch):
+    """A run that dies while it stores its steps leaves files behind but no complete table."""
+    prepare_session(spark)
+    responses = spark.read.parquet(os.path.join(sf001, "feed_responses.parquet"))
+    for broken in ("rows", "tickets"):
+        run_dir = tempfile.mkdtemp(prefix="tremor-broken-")
+        write = versioned.write_version
+
+        def break_off(df, root, *args, **options):
+            if not root.endswith(broken):
+                return write(df, root, *args, **options)
+            write(df.limit(5), root, *args, **options)
+            os.remove(f"{root}/version=00000001/_SUCCESS")
+            raise InterruptedError(root)
+
+        monkeypatch.setattr(versioned, "write_version", break_off)
+        with pytest.raises(InterruptedError):
+            jobs.run_backfill(spark, responses, run_dir, slices_per_step=20)
+        monkeypatch.undo()
+        target = jobs.run_backfill(spark, responses, run_dir, slices_per_step=20)
+        failed = {r[0] for r in spark.read.parquet(f"{run_dir}/failed_slices").select("request_id").collect()}
+        assert failed == {r[0] for r in feed.feed_failed_slices(spark, sf001).select("request_id").collect()}
+        values = lambda df, column: sorted(json.dumps(json.loads(r[0])) for r in df.select(F.col(column).cast("string")).collect())
+        published = spark.read.parquet(target.path)
+        assert values(published, "value") == values(feed.explode_features(spark, sf001), "feature")
 
 
 def test_live_run_stopped_midway_repeats_nothing(spark, sf001):
     prepare_session(spark)
     run_dir = tempfile.mkdtemp(prefix="tremor-live-")
-    live.stage_requests(recorded_requests(spark, sf001), f"{run_dir}/requests", slices_per_batch=10)
-    run = live.start(spark, run_dir, files_per_batch=1, **REPLAY)
-    run.queries[0].processAllAvailable()
+    requests = recorded_requests(spark, sf001)
+    live.stage_requests(requests, run_dir, slices_per_step=40)
+    run = live.start(spark, requests, run_dir, **REPLAY)
+    while not run.queries[0].lastProgress:
+        time.sleep(0.1)
     run.stop()
     assert_same(live.live_feed_run(spark, sf001, run_dir), sf001, live.LIVE_FEED_RUN_SQL)
     assert not spark.streams.active
 
 
+def test_features_published_twice_are_reported_once(spark, sf001):
+    """A sender that tries again puts the same features on the topic under other files and offsets."""
+    prepare_session(spark)
+    run_dir = tempfile.mkdtemp(prefix="tremor-again-")
+    first = live.live_feed_run(spark, sf001, run_dir).count()
+    shutil.copytree(f"{run_dir}/topic/batch_id=0", f"{run_dir}/topic/batch_id=900")
+    assert live.live_feed_run(spark, sf001, run_dir).count() == first
+    assert spark.read.parquet(f"{run_dir}/batch_metrics").count() == 2
+
+
 def test_three_ways_of_processing_measure_the_same_events(spark, sf0001):
     rows = {r["path"]: r for r in jobs.processing_comparison(spark, sf0001).collect()}
     assert (rows["batch"]["rows"], rows["batch"]["bytes"]) == (rows["microbatch"]["rows"], rows["microbatch"]["bytes"])

@@ -17,6 +17,11 @@ def test_kafka_options_read_whole_topic_and_fail_on_loss():
     assert batch["kafka.max.partition.fetch.bytes"] == "104857600"
     stream = topics.kafka_options(t, streaming=True, max_offsets_per_trigger=1000)
     assert "endingOffsets" not in stream and stream["maxOffsetsPerTrigger"] == "1000"
+    # Large topic partitions are split by offset, in batch and in streams.
+    assert batch["maxRecordsPerPartition"] == stream["maxRecordsPerPartition"] == "500000"
+    own = topics.Topic(bootstrap_servers="broker:9092", options={"maxRecordsPerPartition": "10"})
+    assert topics.kafka_options(own, streaming=False)["maxRecordsPerPartition"] == "10"
+    assert topics.kafka_options(t, streaming=True, headers=True)["includeHeaders"] == "true"
 
 
 def test_file_topic_publish_then_scan(spark):

@@ -8,17 +8,30 @@
 Both forms give the same envelope columns, so every operator downstream is
 the same.  Reads start at the earliest offset; by default a read fails when
 offsets were lost instead of silently skipping them.
+
+Publishing is at-least-once: after a failure a message may lie on the topic
+twice, under two offsets.  So every message names its origin in a header, by
+which a reader knows the second one.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
+
+from tremor.schema import DEFAULT_TOPIC, MESSAGE_KEY_COLUMNS, envelope_schema
 
-from tremor.schema import DEFAULT_TOPIC, envelope_schema
+ORIGIN = "origin"
+HEADERS = T.StructField(
+    "headers",
+    T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])),
+)
+
+# Messages that one task reads; a larger topic partition is split by offset.
+RECORDS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -42,9 +55,17 @@ class Topic:
         return self.bootstrap_servers is not None
 
 
-def kafka_options(topic: Topic, streaming: bool, fail_on_data_loss: bool = True, max_offsets_per_trigger: int | None = None) -> dict:
-    """Options for Spark's Kafka source: the whole topic from the earliest offset."""
+def kafka_options(
+    topic: Topic, streaming: bool, fail_on_data_loss: bool = True, max_offsets_per_trigger: int | None = None,
+    headers: bool = False,
+) -> dict:
+    """Options for Spark's Kafka source: the whole topic from the earliest offset.
+
+    A topic partition with many messages is read by several tasks, so the number of
+    tasks follows the data and not the topic's layout."""
     opts = {
+        "maxRecordsPerPartition": str(RECORDS_PER_TASK),
+        "includeHeaders": str(headers).lower(),
         "kafka.bootstrap.servers": topic.bootstrap_servers,
         "subscribe": topic.name,
         "startingOffsets": "earliest",
@@ -58,11 +79,11 @@ def kafka_options(topic: Topic, streaming: bool, fail_on_data_loss: bool = True,
     return opts
 
 
-def _file_reader(reader, topic: Topic):
-    reader = reader.schema(envelope_schema())
+def _file_reader(reader, topic: Topic, headers: bool = False):
+    reader = reader.schema(T.StructType(envelope_schema().fields + [HEADERS] * headers))
     if topic.file_name:
-        reader = reader.option("pathGlobFilter", topic.file_name)
-    return reader
+        return reader.option("pathGlobFilter", topic.file_name)
+    return reader.option("recursiveFileLookup", "true")  # published steps have folders of their own
 
 
 def scan(spark: SparkSession, topic: Topic) -> DataFrame:
@@ -79,13 +100,15 @@ def stream(
     max_offsets_per_trigger: int | None = None,
     max_files_per_trigger: int | None = None,
     max_bytes_per_trigger: int = 16 * 1024**3,
+    headers: bool = False,
 ) -> DataFrame:
     """Unbounded read of the topic from the earliest offset.  A long history
-    is taken in micro-batches of a bounded number of offsets, files or bytes."""
+    is taken in micro-batches of a bounded number of offsets, files or bytes.
+    With `headers`, the messages' headers follow as a further column."""
     if topic.is_kafka:
-        opts = kafka_options(topic, True, fail_on_data_loss, max_offsets_per_trigger)
+        opts = kafka_options(topic, True, fail_on_data_loss, max_offsets_per_trigger, headers)
         return spark.readStream.format("kafka").options(**opts).load()
-    reader = _file_reader(spark.readStream, topic)
+    reader = _file_reader(spark.readStream, topic, headers)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     else:
@@ -93,34 +116,44 @@ def stream(
     return reader.parquet(topic.path)
 
 
+def origin_header(source: list[Column], position: Column) -> Column:
+    """A message's headers: what it was made from, and its place in there."""
+    value = F.encode(F.concat_ws("/", *[c.cast("string") for c in source], position.cast("string")), "UTF-8")
+    return F.array(F.struct(F.lit(ORIGIN).alias("key"), value.alias("value"))).alias(HEADERS.name)
+
+
+def message_position() -> tuple[Column, Column]:
+    """What names a message, as a log and a number in it: its origin, however often it was
+    published, or else its topic partition and offset."""
+    named = F.filter(HEADERS.name, lambda h: h["key"] == ORIGIN)
+    origin = F.get(named, 0)["value"].cast("string")
+    place = F.substring_index(origin, "/", -1)
+    source = F.concat(F.lit("origin/"), F.left(origin, F.length(origin) - F.length(place)))
+    topic, partition, offset = map(F.col, MESSAGE_KEY_COLUMNS)
+    log = F.coalesce(source, F.concat_ws("/", topic, partition.cast("string")))
+    return log, F.when(origin.isNotNull(), place.try_cast("bigint")).otherwise(offset)
+
+
 def _outgoing(messages: DataFrame, topic: Topic) -> DataFrame:
     return messages.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic.name).alias("topic"),
+        *[c for c in messages.columns if c == HEADERS.name],
     )
 
 
-def _kafka_sink(writer, topic: Topic):
-    return writer.format("kafka").option("kafka.bootstrap.servers", topic.bootstrap_servers).options(**topic.options)
-
-
-def publish(messages: DataFrame, topic: Topic) -> None:
-    """Append keyed messages (`key`, `value` as binary or text) to the topic."""
+def publish(messages: DataFrame, topic: Topic, step: int | None = None) -> None:
+    """Append keyed messages (`key`, `value` as binary or text, and `headers` if there
+    are any) to the topic.  In the file form the messages of a numbered `step` replace
+    those of an earlier attempt at it; Kafka keeps both, under one origin."""
     out = _outgoing(messages, topic)
     if topic.is_kafka:
-        _kafka_sink(out.write, topic).save()
-    else:
+        out.write.format("kafka").option("kafka.bootstrap.servers", topic.bootstrap_servers).options(**topic.options).save()
+    elif step is None:
         out.write.mode("append").parquet(topic.path)
-
-
-def start_publishing(messages: DataFrame, topic: Topic, checkpoint: str, trigger_seconds: float) -> StreamingQuery:
-    """Keep appending a stream of keyed messages to the topic until stopped."""
-    writer = _outgoing(messages, topic).writeStream.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    if topic.is_kafka:
-        return _kafka_sink(writer, topic).start()
-    return writer.format("parquet").start(topic.path)
+    else:
+        out.write.mode("overwrite").parquet(f"{topic.path}/batch_id={step}")
 
 
 def exported(spark: SparkSession, data_dir: str | Topic, name: str = "feed_messages") -> Topic:

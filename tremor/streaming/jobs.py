@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import logging
 import time
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +32,12 @@ from tremor.plans.events import EVENT_TABLE_COLUMNS, catalog_schema
 from tremor.plans.flat_sql import FLAT_MESSAGES_SQL, FLAT_SELECT_LIST
 from tremor.plans.jobs import feature_messages, flatten_topic, run_feed_batch
 from tremor.schema import ENVELOPE_COLUMNS, FLAT_COLUMNS, MESSAGE_KEY_COLUMNS, REPORT_COLUMNS, envelope_schema, flat_schema
-from tremor.session import new_run_dir, prepare_session
+from tremor.session import new_run_dir, partition_count, prepare_session
 from tremor.sources import topic as topics
 from tremor.sources import versioned
-from tremor.sources.tables import RESPONSES_SCHEMA, event_catalog, feed_responses
-from tremor.streaming import runner
+from tremor.sources.tables import event_catalog, feed_responses
+from tremor.streaming import runner, steps
+from tremor.streaming.ledger import Ledger
 
 log = logging.getLogger(__name__)
 
@@ -106,6 +109,35 @@ def event_rows_stream(stream: DataFrame) -> DataFrame:
     return rows.withColumn("event_date", utc_date_of_millis(F.col("time")))
 
 
+def each_message_once(
+    stream: DataFrame, source: str | topics.Topic, run_dir: str, fn: runner.BatchFn, trigger_seconds: float | None
+) -> None:
+    """Run `fn` for every micro-batch of a stream that carries the message keys, without
+    the copies of a message that an export holds, however far apart they arrive.
+
+    Kafka gives an offset once, so its batches are passed on as they are."""
+    ledger = Ledger(stream.sparkSession, f"{run_dir}/read")
+    exact = isinstance(source, topics.Topic) and source.is_kafka
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        if exact:
+            return fn(batch, batch_id)
+        batch.persist()
+        try:
+            fn(ledger.unread(batch, batch_id), batch_id)
+            ledger.record(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    runner.start_batches(stream, each, f"{run_dir}/checkpoint", trigger_seconds=trigger_seconds)
+
+
+def _store_events(rows: DataFrame, run_dir: str, batch_id: int) -> None:
+    """Store a batch by event date; every task writes a few neighbouring days, not all of them."""
+    by_date = rows.repartitionByRange(partition_count(rows), "event_date", "partition", "offset")
+    runner.overwrite_batch(by_date, f"{run_dir}/events", batch_id, ("event_date",))
+
+
 def stream_event_table(
     spark: SparkSession,
     data_dir: str | topics.Topic,
@@ -115,10 +147,10 @@ def stream_event_table(
     """Streaming load of the topic into the durable event table, partitioned by
     event date; copies of a message are dropped before they are stored."""
     stream, run_dir = _start(spark, data_dir, "stream_event_table", run_dir)
-    runner.prefer_rocksdb_state(spark)
-    runner.start_file_sink(event_rows_stream(_dedupe_copies(stream)), f"{run_dir}/events", f"{run_dir}/checkpoint",
-                           partition_by=["event_date"], trigger_seconds=trigger_seconds)
-    schema = T.StructType(_keyed_flat_schema().fields + [T.StructField("event_date", T.DateType())])
+    store = lambda batch, batch_id: _store_events(batch, run_dir, batch_id)
+    each_message_once(event_rows_stream(stream), data_dir, run_dir, store, trigger_seconds)
+    fields = [T.StructField("batch_id", T.LongType()), T.StructField("event_date", T.DateType())]
+    schema = T.StructType(_keyed_flat_schema().fields + fields)
     return spark.read.schema(schema).parquet(f"{run_dir}/events").select(*EVENT_TABLE_COLUMNS)
 
 
@@ -243,65 +275,64 @@ def stream_quarantine(
     """Good messages to the event table, malformed ones with their raw bytes to a
     quarantine table; returns the quarantine."""
     stream, run_dir = _start(spark, data_dir, "stream_quarantine", run_dir)
-    runner.prefer_rocksdb_state(spark)
-    parsed = flatten_messages(_dedupe_copies(stream), FLAT_COLUMNS, keep=ENVELOPE_COLUMNS, with_malformed=True)
+    parsed = flatten_messages(stream, FLAT_COLUMNS, keep=ENVELOPE_COLUMNS, with_malformed=True)
 
-    def each(batch: DataFrame, batch_id: int) -> None:
+    def sort_out(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             good = batch.where(~F.col("malformed")).select(*_KEYS, *FLAT_COLUMNS)
-            runner.overwrite_batch(good.withColumn("event_date", utc_date_of_millis(F.col("time"))),
-                                   f"{run_dir}/events", batch_id, ("event_date",))
+            _store_events(good.withColumn("event_date", utc_date_of_millis(F.col("time"))), run_dir, batch_id)
             bad = batch.where(F.col("malformed")).select("topic", "partition", "offset", "timestamp", "key", "value")
             runner.overwrite_batch(bad, f"{run_dir}/quarantine", batch_id)
         finally:
             batch.unpersist()
 
-    runner.start_batches(parsed, each, f"{run_dir}/checkpoint", trigger_seconds=trigger_seconds)
+    each_message_once(parsed, data_dir, run_dir, sort_out, trigger_seconds)
     env = {f.name: f for f in envelope_schema().fields}
     schema = T.StructType([env[c] for c in ["topic", "partition", "offset", "timestamp", "key", "value"]])
     q = spark.read.schema(schema).parquet(f"{run_dir}/quarantine")
     return q.select("partition", "offset", "timestamp", "key", "value")
 
 
-# --- stateful aggregations ---------------------------------------------------------
+# --- running aggregates ------------------------------------------------------------
 
-def _dedupe_copies(stream: DataFrame, delay: str | None = None) -> DataFrame:
-    """Drop exported copies of a message before it reaches aggregate state.
-
-    By default message keys are remembered for good, in the state store, so
-    no copy ever counts twice.  With a `delay`, a key is forgotten after that
-    much processing time, which bounds the state; a copy delivered later then
-    counts again.  No message is dropped for arriving late, and messages
-    without an offset, as in a topic published to files, are all distinct.
-    """
-    marked = stream.withColumn("_unplaced", F.when(F.col("offset").isNull(), F.uuid()))
-    return _drop_repeats(marked, [*_KEYS, "_unplaced"], delay).drop("_unplaced")
 
+def _running(
+    spark: SparkSession, data_dir: str | topics.Topic, job: str, columns: list[str], aggregate, keys: list[str],
+    trigger_seconds: float | None, run_dir: str | None, **flatten,
+) -> DataFrame:
+    """Keep an aggregate over all messages read so far, one row for each of the `keys`.
 
-def _drop_repeats(stream: DataFrame, keys: list[str], delay: str | None) -> DataFrame:
-    """The first row of each key: ever, or within `delay` of processing time."""
-    if delay is None:
-        return stream.dropDuplicates(keys)
-    seen = stream.withColumn("_seen_at", F.current_timestamp())
-    return seen.withWatermark("_seen_at", delay).dropDuplicatesWithinWatermark(keys).drop("_seen_at")
+    A batch is aggregated alone and added to the table that the one before it left:
+    greatest values by maximum, all others by sum.  The keys are few whatever the
+    number of messages, so the table is written whole.  The rows that a batch changed
+    are emitted under its id."""
+    stream, run_dir = _start(spark, data_dir, job, run_dir)
+    flat = flatten_messages(stream, columns, keep=_KEYS, **flatten)
+    empty = aggregate(spark.createDataFrame([], flat.schema))
+    values = [c for c in empty.columns if c not in keys]
+    total = lambda c: (F.max(c) if c.startswith("max_") else F.sum(c)).alias(c)
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        own = aggregate(batch).persist()
+        try:
+            before = versioned.read_number(spark, f"{run_dir}/totals", batch_id, empty.schema)
+            after = before.unionByName(own).groupBy(*keys).agg(*map(total, values))
+            versioned.write_number(after, f"{run_dir}/totals", batch_id + 1)
+            after = versioned.read_number(spark, f"{run_dir}/totals", batch_id + 1, empty.schema)
+            same_key = reduce(and_, [after[k].eqNullSafe(own[k]) for k in keys], F.lit(True))
+            runner.overwrite_batch(after.join(own, same_key, "left_semi"), f"{run_dir}/changes", batch_id)
+        finally:
+            own.unpersist()
 
-def _aggregate_job(
-    spark: SparkSession, data_dir: str | topics.Topic, job: str, build, keys: list[str],
-    trigger_seconds: float | None, copy_delay: str | None, run_dir: str | None,
-) -> DataFrame:
-    stream, run_dir = _start(spark, data_dir, job, run_dir)
-    runner.prefer_rocksdb_state(spark)
-    aggregated = build(_dedupe_copies(stream, copy_delay))
-    runner.start_batches(aggregated, runner.changelog_writer(f"{run_dir}/changes"), f"{run_dir}/checkpoint",
-                         output_mode="update", trigger_seconds=trigger_seconds)
-    return runner.read_changelog(spark, f"{run_dir}/changes", keys, aggregated.schema)
+    each_message_once(flat, data_dir, run_dir, add, trigger_seconds)
+    if versioned.current_path(spark, f"{run_dir}/totals") is None:
+        return empty
+    return versioned.read_current(spark, f"{run_dir}/totals", empty.schema)
 
 
-def ingest_totals_stream(stream: DataFrame) -> DataFrame:
-    rows = flatten_messages(stream, ["tsunami"], keep=["value"], with_malformed=True)
-    return rows.groupBy(F.lit(0).alias("_all")).agg(
+def ingest_totals(flat: DataFrame) -> DataFrame:
+    return flat.agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("malformed")).cast("bigint").alias("malformed"),
         F.count_if(reports.is_flagged(F.col("tsunami"))).cast("bigint").alias("tsunami_events"),
@@ -313,20 +344,10 @@ def stream_ingest_totals(
     data_dir: str | topics.Topic,
     trigger_seconds: float | None = None,
     run_dir: str | None = None,
-    copy_delay: str | None = None,
 ) -> DataFrame:
     """Running totals: messages, malformed messages, flagged messages."""
-    totals = _aggregate_job(spark, data_dir, "stream_ingest_totals", ingest_totals_stream, ["_all"],
-                            trigger_seconds, copy_delay, run_dir)
-    zero = spark.range(1).select(F.lit(0).alias("_all"))
-    return zero.join(totals, "_all", "left").select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["messages", "malformed", "tsunami_events"]]
-    )
-
-
-def map_grid_stream(stream: DataFrame) -> DataFrame:
-    flat = flatten_messages(stream, ["longitude", "latitude", "magnitude", "tsunami"], keep=[])
-    return reports.density_grid(flat)
+    return _running(spark, data_dir, "stream_ingest_totals", ["tsunami"], ingest_totals, [],
+                    trigger_seconds, run_dir, with_malformed=True)
 
 
 def stream_map_grid(
@@ -334,16 +355,16 @@ def stream_map_grid(
     data_dir: str | topics.Topic,
     trigger_seconds: float | None = None,
     run_dir: str | None = None,
-    copy_delay: str | None = None,
 ) -> DataFrame:
     """Continuously updated one-degree density grid; changed cells are emitted each batch."""
-    return _aggregate_job(spark, data_dir, "stream_map_grid", map_grid_stream, ["cell_lon", "cell_lat"],
-                          trigger_seconds, copy_delay, run_dir)
+    columns = ["longitude", "latitude", "magnitude", "tsunami"]
+    return _running(spark, data_dir, "stream_map_grid", columns, reports.density_grid, ["cell_lon", "cell_lat"],
+                    trigger_seconds, run_dir)
 
 
-def daily_counts_stream(stream: DataFrame) -> DataFrame:
-    flat = flatten_messages(stream, ["time", "magnitude", "tsunami"], keep=[]).where(F.col("time").isNotNull())
-    return flat.groupBy(utc_date_of_millis(F.col("time")).alias("day")).agg(
+def daily_counts(flat: DataFrame) -> DataFrame:
+    timed = flat.where(F.col("time").isNotNull())
+    return timed.groupBy(utc_date_of_millis(F.col("time")).alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(reports.is_flagged(F.col("tsunami"))).cast("bigint").alias("tsunami_events"),
         F.max("magnitude").alias("max_magnitude"),
@@ -355,11 +376,10 @@ def stream_daily_counts(
     data_dir: str | topics.Topic,
     trigger_seconds: float | None = None,
     run_dir: str | None = None,
-    copy_delay: str | None = None,
 ) -> DataFrame:
     """Messages per UTC day of event time; late events update their day, none is dropped."""
-    return _aggregate_job(spark, data_dir, "stream_daily_counts", daily_counts_stream, ["day"],
-                          trigger_seconds, copy_delay, run_dir)
+    return _running(spark, data_dir, "stream_daily_counts", ["time", "magnitude", "tsunami"], daily_counts, ["day"],
+                    trigger_seconds, run_dir)
 
 
 _LATEST_PAYLOAD = FLAT_COLUMNS + ["partition", "offset", "timestamp"]
@@ -442,8 +462,9 @@ def stream_dedup_ingest(
     flat = flatten_messages(stream, FLAT_COLUMNS, keep=_KEYS).withColumn(
         "event_time", epoch_millis_to_timestamp(F.col("time"))
     )
-    matched = flat.withColumn("_unmatched", F.when(F.col("id").isNull(), F.uuid()))
-    out = _drop_repeats(matched, ["id", "_unmatched"], delay).drop("_unmatched")
+    matched = flat.withColumn("_unmatched", F.when(F.col("id").isNull(), F.uuid())).withColumn("_seen_at", F.current_timestamp())
+    kept = matched.withWatermark("_seen_at", delay).dropDuplicatesWithinWatermark(["id", "_unmatched"])
+    out = kept.drop("_unmatched", "_seen_at")
     runner.start_file_sink(out, f"{run_dir}/events", f"{run_dir}/checkpoint", trigger_seconds=trigger_seconds)
     return spark.read.schema(out.schema).parquet(f"{run_dir}/events")
 
@@ -451,50 +472,37 @@ def stream_dedup_ingest(
 # --- paced backfill -------------------------------------------------------------------
 
 
-def stage_slice_feed(
-    responses: DataFrame, path: str, bytes_per_file: int = 64 * 1024 * 1024, slices_per_file: int = 1000
-) -> None:
-    """Lay fetched slice responses out as a file feed in request-id order, in
-    files of about `bytes_per_file` and at most `slices_per_file` slices, so a
-    file stream that takes a few files per micro-batch ingests the history a
-    bounded number of slices at a time."""
-    size = responses.agg(F.sum(F.octet_length("body"))).first()[0] or 0
-    ordered = responses.repartitionByRange(size // bytes_per_file + 1, "request_id").sortWithinPartitions("request_id")
-    ordered.write.mode("errorifexists").option("maxRecordsPerFile", slices_per_file).parquet(path)
+def publish_step(responses: DataFrame, target: topics.Topic, run_dir: str, step: int) -> None:
+    """Publish the features of one step's good responses and list its failed requests
+    apart.  A step that runs again replaces both."""
+    classified = feed.classify_responses(responses, "text").persist()
+    try:
+        runner.overwrite_batch(feed.failed_requests(classified), f"{run_dir}/failed_slices", step)
+        topics.publish(feature_messages(classified), target, step)
+    finally:
+        classified.unpersist()
 
 
 def run_backfill(
-    spark: SparkSession, feed_path: str, run_dir: str, files_per_batch: int = 1,
-    trigger_seconds: float | None = None,
+    spark: SparkSession, responses: DataFrame, run_dir: str, target: topics.Topic | None = None,
+    trigger_seconds: float | None = None, bytes_per_step: int = 64 * 1024 * 1024, slices_per_step: int = 1000,
 ) -> topics.Topic:
-    """Stream the staged slice feed a few files per batch: failed slices go to a
-    side table, features of good slices are published to the topic.  Each
-    batch writes under its own batch id, so a replay replaces rather than
-    repeats, and the checkpoint makes a restart skip published files."""
-    target = topics.Topic(path=f"{run_dir}/topic")
-    versioned.date_files_in_order(spark, feed_path)
-    stream = spark.readStream.schema(RESPONSES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(feed_path)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        classified = feed.classify_responses(batch, "text").persist()
-        try:
-            runner.overwrite_batch(feed.failed_requests(classified), f"{run_dir}/failed_slices", batch_id)
-            messages = feature_messages(classified).select(
-                "key", "value", F.lit(target.name).alias("topic")
-            )
-            runner.overwrite_batch(messages, target.path, batch_id)
-        finally:
-            classified.unpersist()
-
-    runner.start_batches(stream, each, f"{run_dir}/checkpoint", trigger_seconds=trigger_seconds)
+    """Publish fetched responses to the topic in order of request, a bounded number of
+    slices at a time; failed slices go to a side table.
+
+    The responses are first stored in numbered steps.  Starting the job again with
+    the same folder goes on where it broke off, while staging or later."""
+    target = target or topics.Topic(path=f"{run_dir}/topic")
+    feed_dir = f"{run_dir}/slice_feed"
+    steps.stage(responses, feed_dir, ["request_id"], F.octet_length("body"), bytes_per_step, slices_per_step)
+    publish = lambda rows, step: publish_step(rows, target, run_dir, step)
+    steps.start(responses, feed_dir, publish, f"{run_dir}/checkpoint", trigger_seconds)
     return target
 
 
 def _backfilled(spark: SparkSession, data_dir: str, trigger_seconds: float | None, run_dir: str) -> topics.Topic:
     prepare_session(spark)
-    if not versioned.exists(spark, f"{run_dir}/slice_feed"):
-        stage_slice_feed(feed_responses(spark, data_dir), f"{run_dir}/slice_feed")
-    return run_backfill(spark, f"{run_dir}/slice_feed", run_dir, trigger_seconds=trigger_seconds)
+    return run_backfill(spark, feed_responses(spark, data_dir), run_dir, trigger_seconds=trigger_seconds)
 
 
 def stream_backfill(

@@ -7,13 +7,13 @@ left off.  Sinks are replay-safe:
   exactly once through its metadata log;
 * per-batch reports overwrite their own `batch_id` folder, so a batch that
   is replayed after a failure replaces its earlier output;
-* aggregations keep their state in Spark's state store and write a
+* aggregations by event keep their state in Spark's state store and write a
   changelog (each changed key with its batch id); the table view takes the
   newest row per key.
 
-The export of a topic can hold byte-identical copies of a message; table
-views remove them by (topic, partition, offset) when they read, so no
-streaming state has to remember every message ever seen.
+The export of a topic can hold byte-identical copies of a message.  Append
+streams store them and their table views remove them; jobs that count or sort
+messages drop them by a ledger of the offsets read (`tremor.streaming.ledger`).
 """
 
 from __future__ import annotations
