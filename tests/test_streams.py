@@ -226,3 +226,14 @@ def test_three_ways_of_processing_measure_the_same_events(spark, sf0001):
     rows = {r["path"]: r for r in jobs.processing_comparison(spark, sf0001).collect()}
     assert (rows["batch"]["rows"], rows["batch"]["bytes"]) == (rows["microbatch"]["rows"], rows["microbatch"]["bytes"])
     assert 0 < rows["records"]["rows"] <= rows["batch"]["rows"]
+
+
+def test_every_batch_has_its_whole_duration_after_a_restart(spark, sf0001):
+    topic, deliver = _split_topic(spark, sf0001, 2)
+    run_dir = tempfile.mkdtemp(prefix="tremor-latency-")
+    for number in range(2):
+        deliver(number)
+        metrics = jobs.stream_batch_metrics(spark, topic, run_dir=run_dir).orderBy("batch_id").collect()
+    own = {r.batch_id: r.latency_seconds for r in spark.read.parquet(f"{run_dir}/batch_metrics").collect()}
+    assert [r.batch_id for r in metrics] == [0, 1]
+    assert all(r.latency_seconds > own[r.batch_id] for r in metrics)

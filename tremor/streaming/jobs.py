@@ -36,8 +36,9 @@ from tremor.session import new_run_dir, partition_count, prepare_session
 from tremor.sources import topic as topics
 from tremor.sources import versioned
 from tremor.sources.tables import event_catalog, feed_responses
-from tremor.streaming import runner, steps
+from tremor.streaming import progress, runner, steps
 from tremor.streaming.ledger import Ledger
+from tremor.streaming.progress import ProgressLog
 
 log = logging.getLogger(__name__)
 
@@ -211,7 +212,8 @@ def run_microbatch_reports(
     def each(batch: DataFrame, batch_id: int) -> None:
         batch_reports(run_dir, distinct_messages(batch), batch_id, time.time())
 
-    runner.start_batches(flat_stream(stream), each, f"{run_dir}/checkpoint", trigger_seconds=trigger_seconds)
+    with ProgressLog(spark, f"{run_dir}/progress") as durations:
+        runner.start_batches(flat_stream(stream), each, f"{run_dir}/checkpoint", trigger_seconds=trigger_seconds, name=durations.name)
 
 
 def _tsunami_union(spark: SparkSession, run_dir: str) -> DataFrame:
@@ -258,12 +260,19 @@ def stream_batch_metrics(
     trigger_seconds: float | None = None,
     run_dir: str | None = None,
 ) -> DataFrame:
-    """Per micro-batch latency, rows, logical size and throughput, by batch id."""
+    """Per micro-batch latency, rows, logical size and throughput, by batch id.
+
+    The latency is the batch's whole duration, planning and commit included.  A batch
+    after which the job died has only that of its report."""
     prepare_session(spark)
     run_dir = run_dir or new_run_dir(spark, "stream_batch_metrics")
     run_microbatch_reports(spark, data_dir, run_dir, trigger_seconds)
     metrics = spark.read.schema(BATCH_METRICS_SCHEMA).parquet(f"{run_dir}/batch_metrics")
-    return metrics.select(*BATCH_METRICS_SCHEMA.fieldNames())
+    whole = progress.stored(spark, f"{run_dir}/progress").select("batch_id", "batch_seconds")
+    seconds = F.coalesce("batch_seconds", "latency_seconds")
+    timed = metrics.join(whole, "batch_id", "left").withColumn("latency_seconds", seconds)
+    timed = timed.withColumn("mib_per_second", F.try_divide("mib", "latency_seconds"))
+    return timed.select(*BATCH_METRICS_SCHEMA.fieldNames())
 
 
 def stream_quarantine(

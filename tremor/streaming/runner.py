@@ -84,10 +84,13 @@ def start_batches(
     output_mode: str = "append",
     trigger_seconds: float | None = None,
     wait: bool = True,
+    name: str | None = None,
 ) -> StreamingQuery:
     """Run `fn(batch_df, batch_id)` for every micro-batch.  With `wait=False` the
     running query is returned, for the caller to stop."""
     writer = stream.writeStream.foreachBatch(fn).outputMode(output_mode).option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
     query = _trigger(writer, trigger_seconds).start()
     return finish(query, trigger_seconds) if wait else query
 
