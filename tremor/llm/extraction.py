@@ -6,6 +6,7 @@ import html
 import math
 import random
 import re
+from collections import Counter
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -22,11 +23,12 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_ATTRIBUTES = r"""(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+"""  # a quoted value may hold a >
 # Elements whose content is no text of the page.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|title|textarea|select|button|svg|iframe)\b[^>]*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
-    r"|<(/?)([a-zA-Z][^\s>/]*)([^>]*)(?:>|\Z)"
+    rf"|<(script|style|template|noscript|title|textarea|select|button|svg|iframe)\b{_ATTRIBUTES}(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s>/]*)({_ATTRIBUTES})(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
@@ -35,11 +37,21 @@ _WORD = re.compile(r"[a-z]+")
 _SELF_CLOSING = {"p": ("p",), "li": ("li",), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr"), "option": ("option",)}
 
 
+class Element:
+    """An open element: its tag, the names that it adds to those of the elements around
+    it, and the next one of these.  Blocks share it, however deep it lies."""
+
+    __slots__ = ("tag", "names", "parent")
+
+    def __init__(self, tag: str, names: list[str], parent: "Element | None"):
+        self.tag, self.names, self.parent = tag, names, parent
+
+
 class Block(NamedTuple):
-    """A leaf block: its text, what surrounds it, and its share of linked characters."""
+    """A leaf block: its text, the element it lies in, and its share of linked characters."""
 
     text: str
-    path: tuple[tuple[str, ...], ...]
+    place: Element | None
     linked: float
 
 
@@ -52,9 +64,12 @@ def _element(tag: str, attributes: str) -> tuple[str, ...]:
 
 def blocks(page: str) -> list[Block]:
     """The page's leaf blocks in order, text decoded and white space folded.
-    Missing and stray end tags are tolerated, as is a page that breaks off."""
+    Missing and stray end tags are tolerated, as is a page that breaks off.  Time and
+    memory grow with the page's length, not with the depth of its elements."""
     found: list[Block] = []
-    stack: list[tuple[str, ...]] = []
+    stack: list[Element] = []
+    tags: Counter[str] = Counter()  # open elements by tag
+    names: set[str] = set()  # all that the open elements are called
     text: list[str] = []
     at = linked = 0
     in_link = False
@@ -63,10 +78,16 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         own = " ".join(html.unescape("".join(text)).split())
         if own:
-            found.append(Block(own, tuple(stack), min(1.0, linked / len(own))))
+            found.append(Block(own, stack[-1] if stack else None, min(1.0, linked / len(own))))
         text.clear()
         linked = 0
 
+    def leave() -> str:
+        element = stack.pop()
+        tags[element.tag] -= 1
+        names.difference_update(element.names)
+        return element.tag
+
     for token in _TOKEN.finditer(page):
         piece = page[at : token.start()]
         text.append(piece)
@@ -83,33 +104,42 @@ def blocks(page: str) -> list[Block]:
             continue
         close()
         if token[2]:
-            if any(e[0] == tag for e in stack):
-                while stack.pop()[0] != tag:
+            if tags[tag]:
+                while leave() != tag:
                     pass
         elif tag not in VOID:
-            while stack and stack[-1][0] in _SELF_CLOSING.get(tag, ()):
-                stack.pop()
-            stack.append(_element(tag, token[4]))
+            while stack and stack[-1].tag in _SELF_CLOSING.get(tag, ()):
+                leave()
+            added = [name for name in _element(tag, token[4]) if name not in names]
+            names.update(added)
+            tags[tag] += 1
+            stack.append(Element(tag, added, stack[-1] if stack else None))
     text.append(page[at:])
     close()
     return found
 
 
-def features(block: Block) -> list[str]:
-    """What a block looks like: its own element, everything around it, and its text."""
-    around = {name for element in block.path for name in element}
-    own = block.path[-1][0] if block.path else ""
+def look(block: Block) -> list[str]:
+    """What a block looks like by itself: its own element and its text."""
     size = len(block.text).bit_length()
     return [
         "bias",
-        *around,
-        f"own {own}",
+        f"own {block.place.tag if block.place else ''}",
         f"size {min(size, 10)}",
         f"links {round(4 * block.linked)}",
         f"stop {block.text[-1] in '.!?'}",
     ]
 
 
+def features(block: Block) -> list[str]:
+    """A block's look and the names of everything around it."""
+    found, place = look(block), block.place
+    while place:
+        found += place.names
+        place = place.parent
+    return found
+
+
 class ExtractionModel(NamedTuple):
     """Weights of the features for `article`, and of its transitions."""
 
@@ -117,7 +147,19 @@ class ExtractionModel(NamedTuple):
     moves: list[list[float]]  # from (0 other, 1 article) to
 
     def scores(self, page: list[Block]) -> list[float]:
-        return [sum(self.weights.get(f, 0.0) for f in features(b)) for b in page]
+        """The weight of every block's features, those of an element added up once."""
+        weigh = lambda names: sum(self.weights.get(f, 0.0) for f in names)
+        around: dict[Element | None, float] = {None: 0.0}
+        out = []
+        for block in page:
+            new, place = [], block.place
+            while place not in around:
+                new.append(place)
+                place = place.parent
+            for element in reversed(new):
+                around[element] = around[element.parent] + weigh(element.names)
+            out.append(around[block.place] + weigh(look(block)))
+        return out
 
     def article(self, page: list[Block]) -> list[bool]:
         """The most probable labelling (Viterbi)."""
