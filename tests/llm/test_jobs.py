@@ -151,7 +151,13 @@ def test_katz_probabilities_sum_to_one(spark):
     for context in list(plain.after):
         assert abs(sum(plain.chance(context, w) for w in [*vocabulary, "never"]) - 1) < 1e-9
     assert total == sum(plain.counts[0].values())
-    scores = {r.doc_id: r.score for r in found.collect()}
+    rows_found = {r.doc_id: r for r in found.collect()}
+    scores = {i: r.score for i, r in rows_found.items()}
+    counts, size = {w: c for (w,), c in plain.counts[0].items()}, total + len(vocabulary) + 1
+    for i, own in enumerate(tokens):
+        base = sum(np.log10((counts.get(w, 0) + 1) / size) for w in own)
+        assert (rows_found[i].n_tokens, rows_found[i].n_known) == (len(own), sum(w in counts for w in own))
+        assert abs(rows_found[i].base_score - base) < 1e-9
     for i, own in enumerate(tokens):
         padded = [None, None, *own]
         want = sum(np.log10(plain.chance(tuple(padded[j - 2 : j]), padded[j])) for j in range(2, len(padded)))

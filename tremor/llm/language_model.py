@@ -3,7 +3,8 @@
 Every word, word pair and word triple has a count of its own, under a 64-bit
 hash.  No table of them has to fit into a task: texts are held in chunks of
 token hashes, each chunk sends its keys to buckets cut by key range, and the
-buckets send back the counts over the whole corpus in the same order.
+buckets send back the counts over the whole corpus in the same order.  Most long
+keys need not be sent: what holds a rarer key occurs no more often than that.
 
 A chunk then knows all counts of its own texts.  From them it adds up its share
 of the back-off weight of each context, and a second round of buckets completes
@@ -34,6 +35,7 @@ _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"  # Spark dr
 
 DOCS = np.dtype([("doc_id", "i8"), ("missing", "?"), ("training", "?"), ("tokens", "i8"), ("known", "i8"), ("base", "f8"), ("score", "f8")])
 CHUNKS = "chunk long, docs binary, words binary, tokens binary"
+SENT = "chunk long, bucket int, keys binary, counts binary, alone long"
 COUNTS = "chunk long, bucket int, counts binary"
 CONTEXTS = "chunk long, docs binary, bucket int, keys binary, left binary, mass binary, own binary"
 
@@ -144,22 +146,73 @@ class Chunk(NamedTuple):
         return cls(docs, np.repeat(np.arange(len(docs)), docs["tokens"]), first, np.stack([words, pairs, triples]))
 
 
-def _send(order: int, buckets: int):
-    """A chunk's distinct keys of one order, each with twice its count in training texts, plus
-    one if it occurs in another text."""
-
+# An answer is twice a key's count in training texts, plus one if it occurs in another text.
+_NOWHERE_ELSE = np.uint64(2)  # once in training and in no other text
+_UNSEEN = np.uint64(1)  # in other texts only
+_UNKNOWN = np.uint64(2**64 - 1)
+_AT_START = np.uint64(3)  # stands for the start of a text, which nothing can be concluded from
+
+
+def _concluded(chunk: Chunk, shorter: np.ndarray) -> np.ndarray:
+    """What the answers for each key's two `shorter` parts say about it, or `_UNKNOWN`.
+
+    If a part occurs once in training and in no other text, so does the key, and
+    only here.  If a part does not occur in training, neither does the key."""
+    training = chunk.docs["training"][chunk.owner]
+    before = _before(shorter, chunk.first, _AT_START)
+    alone = (before == _NOWHERE_ELSE) | (shorter == _NOWHERE_ELSE)
+    unseen = (before <= _UNSEEN) | (shorter <= _UNSEEN)
+    return np.where(training, np.where(alone, _NOWHERE_ELSE, _UNKNOWN), np.where(unseen, _UNSEEN, _UNKNOWN))
+
+
+def _answers(chunk: Chunk, answers: pa.Table, orders: int) -> np.ndarray:
+    """The answer for every token's key, in each of the first `orders` orders."""
+    parts = sorted(answers.select(["order", "bucket", "counts"]).to_pylist(), key=lambda r: (r["order"], r["bucket"]))
+    found = np.empty((orders, len(chunk.owner)), np.uint64)
+    for order in range(orders):
+        own = [_unpack(r["counts"]) for r in parts if r["order"] == order]
+        found[order] = _concluded(chunk, found[order - 1]) if order else _UNKNOWN
+        asked = found[order] == _UNKNOWN
+        if asked.any():
+            found[order][asked] = np.concatenate(own)[np.unique(chunk.keys[order][asked], return_inverse=True)[1]]
+    return found
+
+
+def _sent(row: dict, chunk: Chunk, order: int, buckets: int, concluded: np.ndarray | None = None) -> pa.RecordBatch:
+    """A chunk's distinct keys of one order with its own share of their answers.  The first
+    row also says how many keys with a single occurrence are left out."""
+    asked = slice(None) if concluded is None else concluded == _UNKNOWN
+    training = chunk.docs["training"][chunk.owner][asked]
+    keys, at = np.unique(chunk.keys[order][asked], return_inverse=True)
+    counts = np.bincount(at[training], minlength=len(keys)).astype(np.uint64) * np.uint64(2)
+    other = np.zeros(len(keys), np.uint64)
+    other[at[~training]] = 1
+    counts += other
+    alone = 0 if concluded is None else int((concluded == _NOWHERE_ELSE).sum())
+    rows = [
+        (row["chunk"], b, _pack_sorted(keys[s]), _pack(counts[s]), 0 if i else alone)
+        for i, (b, s) in enumerate(_by_bucket(keys, buckets))
+    ]
+    return _batch(rows, _schema(SENT))
+
+
+def _send_words(buckets: int):
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                chunk = Chunk.of(row)
-                training = chunk.docs["training"][chunk.owner]
-                keys, at = np.unique(chunk.keys[order], return_inverse=True)
-                counts = np.bincount(at[training], minlength=len(keys)).astype(np.uint64) * np.uint64(2)
-                other = np.zeros(len(keys), np.uint64)
-                other[at[~training]] = 1
-                counts += other
-                rows = [(row["chunk"], b, _pack_sorted(keys[s]), _pack(counts[s])) for b, s in _by_bucket(keys, buckets)]
-                yield _batch(rows, _schema("chunk long, bucket int, keys binary, counts binary"))
+                yield _sent(row, Chunk.of(row), 0, buckets)
+
+    return run
+
+
+def _send(order: int, buckets: int):
+    """The keys of a higher order that the answers for the lower ones leave open."""
+
+    def run(chunks: pa.Table, answers: pa.Table) -> pa.Table:
+        row = chunks.to_pylist()[0]
+        chunk = Chunk.of(row)
+        concluded = _concluded(chunk, _answers(chunk, answers, order)[-1])
+        return pa.Table.from_batches([_sent(row, chunk, order, buckets, concluded)])
 
     return run
 
@@ -167,7 +220,7 @@ def _send(order: int, buckets: int):
 def _sum(bucket: pa.Table) -> pa.Table:
     """Answer every chunk with the counts over all of them.  One more row, of
     chunk -1, sums up the bucket: occurrences, keys, and how many keys occur
-    0, 1, ... times."""
+    0, 1, ... times, those included that were not sent."""
     keys = [_unpack_sorted(k) for k in bucket.column("keys").to_pylist()]
     edges = np.cumsum([0, *map(len, keys)])
     found, at = np.unique(np.concatenate(keys), return_inverse=True)
@@ -179,8 +232,9 @@ def _sum(bucket: pa.Table) -> pa.Table:
     number = bucket.column("bucket")[0].as_py()
     rows = [(c, number, _pack(answers[a:b])) for c, a, b in zip(bucket.column("chunk").to_pylist(), edges, edges[1:])]
     own = counts[counts > 0].astype(np.int64)
-    stats = [own.sum(), len(own), *np.bincount(own[own <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)]
-    rows.append((-1, number, np.array(stats, np.int64).tobytes()))
+    stats = np.array([own.sum(), len(own), *np.bincount(own[own <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)], np.int64)
+    stats[[0, 1, 3]] += sum(bucket.column("alone").to_pylist())
+    rows.append((-1, number, stats.tobytes()))
     return pa.Table.from_batches([_batch(rows, _schema(COUNTS))])
 
 
@@ -223,11 +277,7 @@ def _weigh(discounts: list[Discounts], buckets: int):
         row = chunks.to_pylist()[0]
         chunk = Chunk.of(row)
         docs, owner, first = chunk.docs, chunk.owner, chunk.first
-        parts = sorted(answers.select(["order", "bucket", "counts"]).to_pylist(), key=lambda r: (r["order"], r["bucket"]))
-        found = np.empty_like(chunk.keys)
-        for order, keys in enumerate(chunk.keys):
-            own = np.concatenate([_unpack(r["counts"]) for r in parts if r["order"] == order])
-            found[order] = own[np.unique(keys, return_inverse=True)[1]]
+        found = _answers(chunk, answers, ORDER)
         counts, other = (found >> np.uint64(1)).astype(np.int64), (found & np.uint64(1)) > 0
         training, texts = docs["training"][owner], counts[0][first[0] + docs["tokens"][0] - 1]  # every text has one end
         words = discounts[0]
@@ -316,16 +366,16 @@ def score(documents: DataFrame, path: str) -> tuple[DataFrame, int]:
     rows = documents.select("doc_id", "text", "training", F.monotonically_increasing_id().alias("row"))
     chunks = stored(rows.mapInArrow(_chunk, CHUNKS), "chunks")
     counts, discounts = [], []
+    known = lambda: chunks.groupBy("chunk").cogroup(reduce(DataFrame.unionByName, counts).groupBy("chunk"))
     for order in range(ORDER):  # one after the other, so that only one order's keys are under way
-        sent = chunks.mapInArrow(_send(order, buckets), "chunk long, bucket int, keys binary, counts binary")
+        sent = known().applyInArrow(_send(order, buckets), SENT) if order else chunks.mapInArrow(_send_words(buckets), SENT)
         found = stored(sent.groupBy("bucket").applyInArrow(_sum, COUNTS), f"counts_{order + 1}")
         stats = np.zeros(DISCOUNTED + 4, np.int64)
         for row in found.filter("chunk = -1").select("counts").collect():
             stats += np.frombuffer(row["counts"], np.int64)
         discounts.append(Discounts.of(stats))
         counts.append(found.filter("chunk >= 0").withColumn("order", F.lit(order)))
-    answers = reduce(DataFrame.unionByName, counts).groupBy("chunk")
-    weighed = chunks.groupBy("chunk").cogroup(answers).applyInArrow(_weigh(discounts, buckets), CONTEXTS)
+    weighed = known().applyInArrow(_weigh(discounts, buckets), CONTEXTS)
     contexts = stored(weighed, "contexts")
     weights = contexts.filter("bucket is not null").select("chunk", "bucket", "keys", "left", "mass", "own")
     weights = weights.groupBy("bucket").applyInArrow(_back_off, "chunk long, own binary, weights binary")
