@@ -6,12 +6,16 @@ from tremor.llm import language_model
 from tremor.session import new_run_dir
 
 
-def test_documents_stay_out_of_the_lookup(spark):
-    """Only keys go to a bucket; a chunk's documents wait for the answers."""
-    path = new_run_dir(spark, "headers")
-    docs = spark.range(50).selectExpr("id as doc_id", "concat('a b c', id % 7) as text", "id % 3 > 0 as training")
-    found, _ = language_model.score(docs.repartition(4), path)
-    assert found.count() == 50
-    stored = spark.read.parquet(f"{path}/contexts")
-    assert stored.filter("docs is not null").count() == 4
-    assert stored.filter("(docs is null) = (bucket is null)").count() == 0
+def test_no_bucket_gets_all_documents(spark, monkeypatch):
+    """A chunk's documents wait for their weights in a bucket of their own choice."""
+    whole = language_model._back_off
+
+    def bounded(bucket):
+        assert bucket.num_rows - bucket.column("docs").null_count <= 12, "most documents in one bucket"
+        return whole(bucket)
+
+    monkeypatch.setattr(language_model, "_back_off", bounded)
+    monkeypatch.setattr(language_model, "partition_count", lambda *_: 16)
+    docs = spark.range(400).selectExpr("id as doc_id", "concat('a b c', id % 7) as text", "id % 3 > 0 as training")
+    found, _ = language_model.score(docs.repartition(40), new_run_dir(spark, "headers"))  # 40 chunks
+    assert found.count() == 400

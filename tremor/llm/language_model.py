@@ -31,22 +31,27 @@ DISCOUNTED = 5  # counts up to this have discounts estimated from the corpus
 _TOKENS = 500_000  # tokens of a chunk
 _BUCKET_BYTES = 4 * 1024 * 1024
 _REMEMBERED = 300_000
+_CODEC = pa.Codec("zstd", 1)
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"  # Spark drops a write's shuffle files once it ends
 
 DOCS = np.dtype([("doc_id", "i8"), ("missing", "?"), ("training", "?"), ("tokens", "i8"), ("known", "i8"), ("base", "f8"), ("score", "f8")])
 CHUNKS = "chunk long, docs binary, words binary, tokens binary"
 SENT = "chunk long, bucket int, keys binary, counts binary, alone long"
 COUNTS = "chunk long, bucket int, counts binary"
+WEIGHTS = "chunk long, docs binary, own binary, weights binary"
 CONTEXTS = "chunk long, docs binary, bucket int, keys binary, left binary, mass binary, own binary"
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Numbers byte by byte, all lowest bytes first: small and similar ones compress well."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Numbers in few bytes: all lowest bytes first, as small and similar numbers then
+    compress well, and after the length that they unpack to."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + _CODEC.compress(planes, asbytes=True)
 
 
 def _unpack(packed: bytes, kind: str = "<u8") -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+    planes = _CODEC.decompress(packed[8:], int.from_bytes(packed[:8], "little"))
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def _pack_sorted(keys: np.ndarray) -> bytes:
@@ -81,8 +86,11 @@ def _chunk(batches):
     hashes, docs, held = [], [], 0
 
     def row():
-        words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
-        return _batch([(first, np.concatenate(docs).tobytes(), _pack_sorted(words), _pack(tokens.astype("<u4")))], _schema(CHUNKS))
+        words, tokens, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        order = np.argsort(-times)
+        place = np.empty(len(words), "<u4")  # small numbers for frequent words
+        place[order] = np.arange(len(words))
+        return _batch([(first, np.concatenate(docs).tobytes(), _pack(words[order]), _pack(place[tokens]))], _schema(CHUNKS))
 
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
@@ -138,7 +146,7 @@ class Chunk(NamedTuple):
     @classmethod
     def of(cls, row: dict) -> "Chunk":
         docs = np.frombuffer(row["docs"], DOCS).copy()
-        words = _unpack_sorted(row["words"])[_unpack(row["tokens"], "<u4")]
+        words = _unpack(row["words"])[_unpack(row["tokens"], "<u4")]
         first = np.cumsum(docs["tokens"]) - docs["tokens"]
         before = _before(words, first, STARTS[0])
         pairs = _join(before, words)
@@ -298,7 +306,9 @@ def _weigh(discounts: list[Discounts], buckets: int):
         docs["known"] = np.bincount(owner, counts[0] > 0, len(docs))
         docs["base"] = np.bincount(owner, np.log10(counts[0] + 1.0), len(docs)) - docs["tokens"] * np.log10(words.total + words.distinct + 1.0)
         docs["score"] = np.bincount(owner, log_chance, len(docs))
-        out = [(row["chunk"], docs.tobytes(), None, None, None, None, None)]
+        # The documents wait in any bucket for their weights, so that no bucket gets them all.
+        home = xxhash.xxh64_intdigest(str(row["chunk"])) % buckets
+        out = [(row["chunk"], docs.tobytes(), home, None, None, None, None)]
         keys, left, mass = map(np.concatenate, zip(*shares))
         keys, at = np.unique(keys, return_inverse=True)
         left, mass = np.bincount(at, left, len(keys)), np.bincount(at, mass, len(keys))
@@ -313,20 +323,22 @@ def _weigh(discounts: list[Discounts], buckets: int):
 
 
 def _back_off(bucket: pa.Table) -> pa.Table:
-    """Complete the weights of a bucket's contexts and add them up for each text that needs them."""
+    """Complete the weights of a bucket's contexts and add them up for each text that needs
+    them.  Documents that wait here are passed on."""
     rows = bucket.to_pylist()
-    shares = [r for r in rows if r["own"] is None]
+    shares = [r for r in rows if r["left"] is not None]
     keys, at = np.unique(np.concatenate([np.empty(0, np.uint64), *(_unpack_sorted(r["keys"]) for r in shares)]), return_inverse=True)
     left, mass = (
         np.bincount(at, np.concatenate([np.empty(0), *(_unpack(r[c], "<f8") for r in shares)]), len(keys)) for c in ("left", "mass")
     )
-    weight, out = np.log10(left / (1 - mass)), []
+    weight = np.log10(left / (1 - mass))
+    out = [(r["chunk"], r["docs"], None, None) for r in rows if r["docs"] is not None]
     for row in rows:
         if row["own"] is not None:
             docs, own = np.unique(_unpack(row["own"], "<u4"), return_inverse=True)
             sums = np.bincount(own, weight[np.searchsorted(keys, _unpack_sorted(row["keys"]))])
-            out.append((row["chunk"], _pack(docs), sums.tobytes()))
-    return pa.Table.from_batches([_batch(out, _schema("chunk long, own binary, weights binary"))])
+            out.append((row["chunk"], None, _pack(docs), sums.tobytes()))
+    return pa.Table.from_batches([_batch(out, _schema(WEIGHTS))])
 
 
 def _combine(chunk: pa.Table) -> pa.Table:
@@ -376,12 +388,9 @@ def score(documents: DataFrame, path: str) -> tuple[DataFrame, int]:
         discounts.append(Discounts.of(stats))
         counts.append(found.filter("chunk >= 0").withColumn("order", F.lit(order)))
     weighed = known().applyInArrow(_weigh(discounts, buckets), CONTEXTS)
-    contexts = stored(weighed, "contexts")
-    weights = contexts.filter("bucket is not null").select("chunk", "bucket", "keys", "left", "mass", "own")
-    weights = weights.groupBy("bucket").applyInArrow(_back_off, "chunk long, own binary, weights binary")
-    heads = contexts.filter("docs is not null").select("chunk", "docs")
+    weights = weighed.groupBy("bucket").applyInArrow(_back_off, WEIGHTS)
     result = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    found = heads.unionByName(weights, allowMissingColumns=True).groupBy("chunk").applyInArrow(_combine, result)
+    found = weights.groupBy("chunk").applyInArrow(_combine, result)
     return found, discounts[0].total
 
 
