@@ -62,6 +62,18 @@ def _unpack_sorted(packed: bytes) -> np.ndarray:
     return np.cumsum(_unpack(packed), dtype=np.uint64)
 
 
+def _pack_repeated(values: np.ndarray) -> bytes:
+    """Doubles of which many are equal: the different ones, and each value's place among them."""
+    table, place = np.unique(values, return_inverse=True)
+    packed = _pack(table)
+    return len(packed).to_bytes(8, "little") + packed + _pack(place.astype("<u4"))
+
+
+def _unpack_repeated(packed: bytes) -> np.ndarray:
+    end = 8 + int.from_bytes(packed[:8], "little")
+    return _unpack(packed[8:end], "<f8")[_unpack(packed[end:], "<u4")]
+
+
 def _by_bucket(keys: np.ndarray, buckets: int) -> list[tuple[int, slice]]:
     """The buckets that sorted keys fall into, each with its stretch of them."""
     bounds = np.array([b * 2**64 // buckets for b in range(1, buckets)], np.uint64)
@@ -312,7 +324,7 @@ def _weigh(discounts: list[Discounts], buckets: int):
         keys, left, mass = map(np.concatenate, zip(*shares))
         keys, at = np.unique(keys, return_inverse=True)
         left, mass = np.bincount(at, left, len(keys)), np.bincount(at, mass, len(keys))
-        out += [(row["chunk"], None, b, _pack_sorted(keys[s]), _pack(left[s]), _pack(mass[s]), None) for b, s in _by_bucket(keys, buckets)]
+        out += [(row["chunk"], None, b, _pack_sorted(keys[s]), _pack_repeated(left[s]), _pack_repeated(mass[s]), None) for b, s in _by_bucket(keys, buckets)]
         keys, at = map(np.concatenate, zip(*asked))
         order = np.argsort(keys)
         keys, own = keys[order], owner[at[order]].astype("<u4")
@@ -329,7 +341,7 @@ def _back_off(bucket: pa.Table) -> pa.Table:
     shares = [r for r in rows if r["left"] is not None]
     keys, at = np.unique(np.concatenate([np.empty(0, np.uint64), *(_unpack_sorted(r["keys"]) for r in shares)]), return_inverse=True)
     left, mass = (
-        np.bincount(at, np.concatenate([np.empty(0), *(_unpack(r[c], "<f8") for r in shares)]), len(keys)) for c in ("left", "mass")
+        np.bincount(at, np.concatenate([np.empty(0), *(_unpack_repeated(r[c]) for r in shares)]), len(keys)) for c in ("left", "mass")
     )
     weight = np.log10(left / (1 - mass))
     out = [(r["chunk"], r["docs"], None, None) for r in rows if r["docs"] is not None]
