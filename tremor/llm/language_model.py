@@ -39,7 +39,7 @@ CHUNKS = "chunk long, docs binary, words binary, tokens binary"
 SENT = "chunk long, bucket int, keys binary, counts binary, alone long"
 COUNTS = "chunk long, bucket int, counts binary"
 WEIGHTS = "chunk long, docs binary, own binary, weights binary"
-CONTEXTS = "chunk long, docs binary, bucket int, keys binary, left binary, mass binary, own binary"
+CONTEXTS = "chunk long, docs binary, bucket int, keys binary, left binary, total binary, mass binary, own binary"
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -310,7 +310,7 @@ def _weigh(discounts: list[Discounts], buckets: int):
             own, seen = discounts[order], counts[order] > 0
             use = training & wanted
             n = counts[order][use]
-            shares.append((context[use], (1 - own.worth(n) / n) / total[use], chance[use] / n))
+            shares.append((context[use], 1 - own.worth(n) / n, total[use], chance[use] / n))
             back = ~seen & (total > 0)
             asked = [(k[~seen[i]], i[~seen[i]]) for k, i in asked] + [(context[back], np.flatnonzero(back))]
             chance = own.worth(counts[order]) / np.maximum(total, 1)
@@ -320,15 +320,18 @@ def _weigh(discounts: list[Discounts], buckets: int):
         docs["score"] = np.bincount(owner, log_chance, len(docs))
         # The documents wait in any bucket for their weights, so that no bucket gets them all.
         home = xxhash.xxh64_intdigest(str(row["chunk"])) % buckets
-        out = [(row["chunk"], docs.tobytes(), home, None, None, None, None)]
-        keys, left, mass = map(np.concatenate, zip(*shares))
-        keys, at = np.unique(keys, return_inverse=True)
-        left, mass = np.bincount(at, left, len(keys)), np.bincount(at, mass, len(keys))
-        out += [(row["chunk"], None, b, _pack_sorted(keys[s]), _pack_repeated(left[s]), _pack_repeated(mass[s]), None) for b, s in _by_bucket(keys, buckets)]
+        out = [(row["chunk"], docs.tobytes(), home, None, None, None, None, None)]
+        keys, left, total, mass = map(np.concatenate, zip(*shares))
+        keys, some, at = np.unique(keys, return_index=True, return_inverse=True)
+        left, total, mass = np.bincount(at, left, len(keys)), total[some], np.bincount(at, mass, len(keys))
+        out += [
+            (row["chunk"], None, b, _pack_sorted(keys[s]), _pack_repeated(left[s]), _pack(total[s]), _pack_repeated(mass[s]), None)
+            for b, s in _by_bucket(keys, buckets)
+        ]
         keys, at = map(np.concatenate, zip(*asked))
         order = np.argsort(keys)
         keys, own = keys[order], owner[at[order]].astype("<u4")
-        out += [(row["chunk"], None, b, _pack_sorted(keys[s]), None, None, _pack(own[s])) for b, s in _by_bucket(keys, buckets)]
+        out += [(row["chunk"], None, b, _pack_sorted(keys[s]), None, None, None, _pack(own[s])) for b, s in _by_bucket(keys, buckets)]
         return pa.Table.from_batches([_batch(out, _schema(CONTEXTS))])
 
     return run
@@ -340,9 +343,9 @@ def _back_off(bucket: pa.Table) -> pa.Table:
     rows = bucket.to_pylist()
     shares = [r for r in rows if r["left"] is not None]
     keys, at = np.unique(np.concatenate([np.empty(0, np.uint64), *(_unpack_sorted(r["keys"]) for r in shares)]), return_inverse=True)
-    left, mass = (
-        np.bincount(at, np.concatenate([np.empty(0), *(_unpack_repeated(r[c]) for r in shares)]), len(keys)) for c in ("left", "mass")
-    )
+    added = lambda parts: np.bincount(at, np.concatenate([np.empty(0), *parts]), len(keys))
+    left = added(_unpack_repeated(r["left"]) / _unpack(r["total"], "<i8") for r in shares)
+    mass = added(_unpack_repeated(r["mass"]) for r in shares)
     weight = np.log10(left / (1 - mass))
     out = [(r["chunk"], r["docs"], None, None) for r in rows if r["docs"] is not None]
     for row in rows:
