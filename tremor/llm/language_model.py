@@ -31,6 +31,7 @@ DISCOUNTED = 5  # counts up to this have discounts estimated from the corpus
 _TOKENS = 500_000  # tokens of a chunk
 _BUCKET_BYTES = 4 * 1024 * 1024
 _REMEMBERED = 300_000
+_TURNS = 2  # in which contexts are exchanged
 _CODEC = pa.Codec("zstd", 1)
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"  # Spark drops a write's shuffle files once it ends
 
@@ -284,8 +285,9 @@ class Discounts(NamedTuple):
         return np.where(counts > DISCOUNTED, counts - 0.5, self.few[np.minimum(counts, DISCOUNTED)])
 
 
-def _weigh(discounts: list[Discounts], buckets: int):
-    """Score each text as far as its chunk's counts allow.
+def _weigh(discounts: list[Discounts], buckets: int, turn: int):
+    """Score each text as far as its chunk's counts allow, and tell the buckets of this
+    turn what they need for the rest.
 
     A context's back-off weight is what the discounts leave in it, over the
     chance that the shorter context gives to the words not seen after it.  Both
@@ -332,7 +334,7 @@ def _weigh(discounts: list[Discounts], buckets: int):
         order = np.argsort(keys)
         keys, own = keys[order], owner[at[order]].astype("<u4")
         out += [(row["chunk"], None, b, _pack_sorted(keys[s]), None, None, None, _pack(own[s])) for b, s in _by_bucket(keys, buckets)]
-        return pa.Table.from_batches([_batch(out, _schema(CONTEXTS))])
+        return pa.Table.from_batches([_batch([r for r in out if r[2] % _TURNS == turn], _schema(CONTEXTS))])
 
     return run
 
@@ -402,10 +404,12 @@ def score(documents: DataFrame, path: str) -> tuple[DataFrame, int]:
             stats += np.frombuffer(row["counts"], np.int64)
         discounts.append(Discounts.of(stats))
         counts.append(found.filter("chunk >= 0").withColumn("order", F.lit(order)))
-    weighed = known().applyInArrow(_weigh(discounts, buckets), CONTEXTS)
-    weights = weighed.groupBy("bucket").applyInArrow(_back_off, WEIGHTS)
+    weights = []
+    for turn in range(_TURNS):  # contexts are the largest table, so only a share of them is under way
+        contexts = known().applyInArrow(_weigh(discounts, buckets, turn), CONTEXTS)
+        weights.append(stored(contexts.groupBy("bucket").applyInArrow(_back_off, WEIGHTS), f"weights_{turn + 1}"))
     result = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    found = weights.groupBy("chunk").applyInArrow(_combine, result)
+    found = reduce(DataFrame.unionByName, weights).groupBy("chunk").applyInArrow(_combine, result)
     return found, discounts[0].total
 
 
