@@ -20,7 +20,7 @@ from tremor.plans.jobs import REPLAY, recorded_requests
 from tremor.session import prepare_session
 from tremor.sources import topic as topics
 from tremor.sources import versioned
-from tremor.streaming import jobs, live, runner, steps
+from tremor.streaming import catalog, jobs, live, runner, steps
 
 
 def _copy_export(src_dir: str, dst_dir: str, name: str) -> None:
@@ -118,8 +118,8 @@ def test_jobs_resume_from_their_run_folder(spark, sf0001):
     assert jobs.stream_map_grid(spark, sf0001, run_dir=grid_dir).agg(F.sum("events")).first()[0] == events
 
     cat_dir = os.path.join(run_dir, "catalog")
-    cat = sorted(tuple(r) for r in jobs.stream_catalog_upsert(spark, sf0001, run_dir=cat_dir).collect())
-    assert sorted(tuple(r) for r in jobs.stream_catalog_upsert(spark, sf0001, run_dir=cat_dir).collect()) == cat
+    cat = sorted(tuple(r) for r in catalog.stream_catalog_upsert(spark, sf0001, run_dir=cat_dir).collect())
+    assert sorted(tuple(r) for r in catalog.stream_catalog_upsert(spark, sf0001, run_dir=cat_dir).collect()) == cat
 
 
 def test_backfill_resumes_without_publishing_twice(spark, sf0001):
@@ -147,8 +147,8 @@ def test_catalog_does_not_depend_on_batches(spark, sf0001):
     run_dir = tempfile.mkdtemp(prefix="tremor-catalog-")
     for number in range(4):
         deliver(number)
-        streamed = jobs.stream_catalog_upsert(spark, topic, run_dir=run_dir, catalog_dir=sf0001)
-    at_once = jobs.stream_catalog_upsert(spark, sf0001)
+        streamed = catalog.stream_catalog_upsert(spark, topic, run_dir=run_dir, catalog_dir=sf0001)
+    at_once = catalog.stream_catalog_upsert(spark, sf0001)
     merged = event_catalog_upsert(spark, sf0001)
     rows = [spark_rows(df.drop("ingested_at")) for df in (streamed, at_once, merged)]
     assert rows[0] == rows[1] == rows[2]

@@ -100,15 +100,15 @@ def catalog_changes(catalog: DataFrame, latest: DataFrame) -> DataFrame:
 CATALOG_COLUMNS = ["id"] + [c for c in FLAT_COLUMNS if c != "id"] + ["event_date", "ingested_at"]
 
 
-def merge_catalog(catalog: DataFrame, latest: DataFrame, merged_at) -> DataFrame:
+def merge_catalog(catalog: DataFrame, latest: DataFrame, merged_at, keep: list[str] | None = None) -> DataFrame:
     """The catalog after merging latest versions: a version replaces a catalog
     row when the catalog's updated is null or lower than its non-null
     updated; new ids are added.  Replaced and added rows get `merged_at` (a
     time, or a column of `latest`) as ingested_at; other rows keep theirs.  Merging the result again with the
-    same versions changes nothing."""
+    same versions changes nothing.  The `keep` columns of `latest` follow, null in rows that stayed."""
     flat = [c for c in FLAT_COLUMNS if c != "id"]
     cat = catalog.select(*[F.col(c).alias(f"c_{c}") for c in CATALOG_COLUMNS], F.lit(True).alias("_in_catalog"))
-    top = latest.select(*[F.col(c).alias(f"t_{c}") for c in ["id"] + flat],
+    top = latest.select(*[F.col(c).alias(f"t_{c}") for c in ["id"] + flat + (keep or [])],
                         F.lit(merged_at).cast("timestamp").alias("t_ingested_at"), F.lit(True).alias("_in_topic"))
     j = cat.join(top, F.col("c_id") == F.col("t_id"), "full_outer")
     take_topic = F.col("_in_catalog").isNull() | (
@@ -120,4 +120,5 @@ def merge_catalog(catalog: DataFrame, latest: DataFrame, merged_at) -> DataFrame
         F.when(take_topic, utc_date_of_millis(F.col("t_time"))).otherwise(F.col("c_event_date")).alias("event_date")
     )
     cols.append(F.when(take_topic, F.col("t_ingested_at")).otherwise(F.col("c_ingested_at")).alias("ingested_at"))
+    cols += [F.when(take_topic, F.col(f"t_{c}")).alias(c) for c in keep or []]
     return j.select(*cols)

@@ -25,17 +25,16 @@ from pyspark.sql import types as T
 from tremor.functions.features import epoch_millis_to_timestamp, utc_date_of_millis
 from tremor.operators import events, feed, reports
 from tremor.operators.messages import distinct_messages, flagged, flatten_messages
-from tremor.operators.events import CATALOG_COLUMNS
 from tremor.plans import events as _events_plans
 from tremor.plans import topic as _topic_plans
-from tremor.plans.events import EVENT_TABLE_COLUMNS, catalog_schema
+from tremor.plans.events import EVENT_TABLE_COLUMNS
 from tremor.plans.flat_sql import FLAT_MESSAGES_SQL, FLAT_SELECT_LIST
 from tremor.plans.jobs import feature_messages, flatten_topic, run_feed_batch
 from tremor.schema import ENVELOPE_COLUMNS, FLAT_COLUMNS, MESSAGE_KEY_COLUMNS, REPORT_COLUMNS, envelope_schema, flat_schema
 from tremor.session import new_run_dir, partition_count, prepare_session
 from tremor.sources import topic as topics
 from tremor.sources import versioned
-from tremor.sources.tables import event_catalog, feed_responses
+from tremor.sources.tables import feed_responses
 from tremor.streaming import progress, runner, steps
 from tremor.streaming.ledger import Ledger
 from tremor.streaming.progress import ProgressLog
@@ -415,44 +414,6 @@ def stream_latest_versions(
     return latest.select(*FLAT_COLUMNS, "partition", "offset", "timestamp")
 
 
-def stream_catalog_upsert(
-    spark: SparkSession,
-    data_dir: str | topics.Topic,
-    trigger_seconds: float | None = None,
-    run_dir: str | None = None,
-    catalog_dir: str | None = None,
-) -> DataFrame:
-    """Merge each micro-batch's latest versions into the durable event catalog.
-
-    A batch stores only its own changes, under its batch id, with the broker
-    position that settles ties; the catalog is its starting version with the
-    latest change of every event merged in.  So no batch rewrites the catalog, a
-    replayed batch replaces itself, and batch boundaries make no difference."""
-    stream, run_dir = _start(spark, data_dir, "stream_catalog_upsert", run_dir)
-    root = f"{run_dir}/catalog"
-    if versioned.current_path(spark, root) is None:
-        start = event_catalog(spark, catalog_dir or data_dir)
-        versioned.write_version(start.select(*CATALOG_COLUMNS), root, ["event_date"], ["id"])
-    rows = flatten_messages(stream, FLAT_COLUMNS, keep=_KEYS + ["timestamp"])
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        changes = events.latest_versions(batch, FLAT_COLUMNS).withColumn("ingested_at", F.current_timestamp())
-        runner.overwrite_batch(changes, f"{run_dir}/changes", batch_id)
-
-    runner.start_batches(rows, each, f"{run_dir}/checkpoint", trigger_seconds=trigger_seconds)
-    return merged_catalog(spark, run_dir)
-
-
-def merged_catalog(spark: SparkSession, run_dir: str) -> DataFrame:
-    """The event catalog of a streaming upsert, as far as its stream has come."""
-    envelope = [f for f in envelope_schema().fields if f.name in ("partition", "offset", "timestamp")]
-    schema = T.StructType(flat_schema().fields + envelope + [T.StructField("ingested_at", T.TimestampType())])
-    changes = spark.read.schema(schema).parquet(f"{run_dir}/changes")
-    latest = events.latest_versions(changes, FLAT_COLUMNS + ["ingested_at"])
-    catalog = versioned.read_current(spark, f"{run_dir}/catalog", catalog_schema())
-    return events.merge_catalog(catalog, latest, F.col("ingested_at")).select(*CATALOG_COLUMNS)
-
-
 def stream_dedup_ingest(
     spark: SparkSession,
     data_dir: str | topics.Topic,

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tremor.sources import versioned
+
 BatchFn = Callable[[DataFrame, int], None]
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -100,6 +102,15 @@ def overwrite_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/batch_id={batch_id}")
 
 
+def stored_batches(spark: SparkSession, path: str, first: int = 0) -> list[int]:
+    """The batches from `first` on that `overwrite_batch` has stored whole.  Batches run one
+    after another, so only the last one can be unfinished."""
+    found = [b for b in versioned.folder_numbers(spark, path, "batch_id=") if b >= first]
+    if found and not versioned.exists(spark, f"{path}/batch_id={found[-1]}/_SUCCESS"):
+        found.pop()
+    return found
+
+
 def changelog_writer(path: str) -> BatchFn:
     """A batch function appending changed aggregate rows tagged with the batch id."""
 
