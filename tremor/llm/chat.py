@@ -33,7 +33,7 @@ def _trained_spans(messages: Column) -> Column:
     return F.aggregate(messages, start, step, lambda done: done["spans"])
 
 
-def perspectives(turns: DataFrame, max_chars: int = 200_000) -> DataFrame:
+def perspectives(turns: DataFrame, max_chars: int | None = 200_000) -> DataFrame:
     """Render each dialogue once for every speaker, who becomes the assistant.
 
     The others become users under their own names; the narrator's messages stay
@@ -46,7 +46,7 @@ def perspectives(turns: DataFrame, max_chars: int = 200_000) -> DataFrame:
     dialogue id form one dialogue.  A dialogue in which only the narrator speaks
     gives no row.  Dialogues over `max_chars` are cut between turns into
     numbered parts, so even one that holds a third of all turns is rendered in
-    rows of bounded size.
+    rows of bounded size; with `max_chars=None` every dialogue stays whole.
     """
     messages = turns.select(
         F.col("conv_id"),
@@ -59,7 +59,7 @@ def perspectives(turns: DataFrame, max_chars: int = 200_000) -> DataFrame:
     messages = messages.withColumn("row", F.monotonically_increasing_id())
     placed = running_aggregate(
         messages, ["turn", "speaker", "content", "row"], "chars", "sum", "before", group_by=["dialogue"], exclusive=True
-    ).withColumn("part", F.floor(F.coalesce("before", F.lit(0)) / max_chars))
+    ).withColumn("part", F.floor(F.coalesce("before", F.lit(0)) / max_chars) if max_chars else F.lit(0))
     views = placed.filter(F.col("speaker") != NARRATOR).select("dialogue", F.col("speaker").alias("participant")).distinct()
     message = F.struct(
         "turn",

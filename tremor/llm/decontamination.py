@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremor.llm.common import read, str_values
@@ -50,10 +52,14 @@ class BenchmarkIndex:
     """Benchmark items by fingerprint bytes and by shingle.
 
     An item with fewer than five words is one shingle of its own length.  A
-    shingle's weight is higher the fewer items hold it.
+    shingle's weight is higher the fewer items hold it.  If the items are part of a
+    larger benchmark, `held_by` says how many of all its `total_items` hold each of
+    their shingles.
     """
 
-    def __init__(self, items: list[tuple[int, str | None]]):
+    def __init__(
+        self, items: list[tuple[int, str | None]], held_by: dict[int, int] | None = None, total_items: int | None = None
+    ):
         self.memory: dict[str, int] = {}
         self.ids, self.lengths, self.shingles, prints = [], [], [], []
         for item_id, text in items:
@@ -63,8 +69,9 @@ class BenchmarkIndex:
                 self.lengths.append(len(words))
                 self.shingles.append(Counter(_shingles(words, min(SHINGLE_WORDS, len(words))).tolist()))
                 prints.append(self._prints(words, len(words))[0])
-        held_by = Counter(s for item in self.shingles for s in item)
-        self.weight = {s: 1 + math.log(len(self.ids) / n) for s, n in held_by.items()}
+        if held_by is None:
+            held_by, total_items = Counter(s for item in self.shingles for s in item), len(self.ids)
+        self.weight = {s: 1 + math.log(total_items / n) for s, n in held_by.items()}
         self.total = [sum(self.weight[s] * n for s, n in item.items()) for item in self.shingles]
         self.prints = np.array(prints, np.uint64)
         self.sizes = sorted({min(SHINGLE_WORDS, n) for n in self.lengths})
@@ -166,34 +173,74 @@ def _search(index: Broadcast):
     return search
 
 
-def leaks(text: Column, benchmark: DataFrame) -> Column:
-    """The benchmark items each text holds, as a column of matches.
+def _item_shingles(items: DataFrame) -> DataFrame:
+    """Every item that has words, as its part and its distinct shingles."""
+
+    def shingled(batches):
+        for batch in batches:
+            memory: dict[str, int] = {}
+            parts, found = [], []
+            for part, text in zip(batch.column("part").to_pylist(), str_values(batch.column("text"))):
+                words = _word_hashes(text.lower().split(), memory)
+                if len(words):
+                    parts.append(part)
+                    found.append(np.unique(_shingles(words, min(SHINGLE_WORDS, len(words)))).view(np.int64))
+            columns = [pa.array(parts, pa.int64()), pa.array(found, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "shingles"])
+
+    return items.select("part", "text").mapInArrow(shingled, "part long, shingles array<long>")
+
+
+def _searches(benchmark: DataFrame, items_per_pass: int) -> Iterator[tuple[Callable, Callable]]:
+    """A search for each part of the benchmark, with what stores the rows found by it.
+
+    Only one part at a time is in the workers' memory.  Shingles are weighted over the
+    whole benchmark, so its division changes no similarity."""
+    items = benchmark.select("item_id", "text").filter("item_id is not null")
+    context = benchmark.sparkSession.sparkContext
+    passes = math.ceil(items.count() / items_per_pass)
+    if passes <= 1:
+        yield _search(context.broadcast(BenchmarkIndex([tuple(r) for r in items.collect()]))), lambda rows: rows
+        return
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id"), F.lit(passes)))
+    shingles = _item_shingles(items).checkpoint()
+    total = shingles.count()
+    held = shingles.select("part", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.count("*").alias("items"), F.collect_set("part").alias("parts")
+    ).checkpoint()
+    for i in range(passes):
+        own = held.filter(F.array_contains("parts", F.lit(i).cast("long"))).select("shingle", "items").toPandas()
+        held_by = dict(zip(own["shingle"].to_numpy(np.int64).view(np.uint64).tolist(), own["items"].tolist()))
+        part = [tuple(r) for r in items.filter(F.col("part") == i).select("item_id", "text").collect()]
+        index = context.broadcast(BenchmarkIndex(part, held_by, total))
+        yield _search(index), lambda rows: rows.checkpoint()
+        index.unpersist()
+
+
+def leaks(documents: DataFrame, benchmark: DataFrame, items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
+    """The benchmark items that each document holds: one row per document and item.
 
     A window as long as the item, or the whole of a shorter text, matches if its SimHash lies within the radius
     and it holds at least 0.8 of the item's five-word shingles by weight.  Case
     and white space do not count.  Null and empty texts match
     nothing, nor do such items; repeated items match each by their own id.
 
-    The items are broadcast a bounded number at a time, so a benchmark of any
-    size is searched whole, with one search per `ITEMS_PER_PASS` items.
-    """
-    items = benchmark.select("item_id", "text").filter("item_id is not null")
-    passes = max(1, math.ceil(items.count() / ITEMS_PER_PASS))
-    part = F.pmod(F.xxhash64("item_id"), F.lit(passes))
-    context = benchmark.sparkSession.sparkContext
-    found = []
-    for i in range(passes):
-        index = context.broadcast(BenchmarkIndex([tuple(r) for r in items.filter(part == i).collect()]))
-        found.append(_search(index)(text))
-    return F.flatten(F.array(*found))
+    A benchmark of any size is searched whole, `items_per_pass` items at a time, with
+    the matches of each pass stored before the next."""
+    found = [
+        store(documents.select("doc_id", F.inline(search(F.col("text")))))
+        for search, store in _searches(benchmark, items_per_pass)
+    ]
+    return reduce(DataFrame.unionByName, found)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document: one row per document and item."""
-    matches = leaks(F.col("text"), read(spark, data_dir, "benchmark"))
-    return read(spark, data_dir, "documents").select("doc_id", F.inline(matches))
+    return leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
 
 
-def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def without_leaks(documents: DataFrame, benchmark: DataFrame, items_per_pass: int = ITEMS_PER_PASS) -> DataFrame:
     """`documents` without those that hold a benchmark item."""
-    return documents.filter(F.size(leaks(F.col("text"), benchmark)) == 0)
+    for search, store in _searches(benchmark, items_per_pass):
+        documents = store(documents.filter(F.size(search(F.col("text"))) == 0))
+    return documents

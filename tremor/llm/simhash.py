@@ -164,6 +164,40 @@ def linked_groups(fingerprints: np.ndarray, reach: int) -> np.ndarray:
     return groups.find(np.arange(len(fingerprints)))
 
 
+def linked_prints(prints: DataFrame, max_distance: int) -> DataFrame:
+    """For each of the distinct fingerprints in `_print`, its component `_group`: one of the
+    fingerprints that it reaches over links of at most `max_distance` differing bits.
+
+    A vantage-point tree, whose points come from a bounded sample, cuts the fingerprints
+    into shards; their count follows the number of fingerprints.  Links leave a shard as
+    one link per member.
+    """
+    spark = prints.sparkSession
+    sample = prints.orderBy(F.xxhash64("_print"), "_print").limit(_SAMPLE).select("_print").toPandas()["_print"]
+    depth = max(0, int(np.ceil(np.log2(max(1, prints.count() / _SHARD)))))
+    tree = spark.sparkContext.broadcast(
+        vantage_tree(sample.to_numpy(np.int64).view(np.uint64), depth, max_distance)
+    )
+
+    def place(batches):
+        for batch in batches:
+            own = batch.column("_print").to_numpy(zero_copy_only=False)
+            at, shard = shards(own.view(np.uint64), tree.value, max_distance)
+            yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(own[at])], ["_shard", "_print"])
+
+    def link(shard: pa.Table) -> pa.Table:
+        own = shard.column("_print").to_numpy()
+        found = linked_groups(own.view(np.uint64), max_distance)
+        apart = np.flatnonzero(found != np.arange(len(found)))
+        return pa.table({"a": own[apart], "b": own[found[apart]]})
+
+    placed = prints.select("_print").mapInArrow(place, "_shard long, _print long")
+    component = connected_components(placed.groupBy("_shard").applyInArrow(link, "a long, b long"))
+    return prints.select("_print").join(component, F.col("_print") == F.col("node"), "left").select(
+        "_print", F.coalesce("component", "_print").alias("_group")
+    )
+
+
 def near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 3, id_column: str = "doc_id"
 ) -> DataFrame:
@@ -173,58 +207,39 @@ def near_duplicates(
     `component_id`, the smallest id it reaches over links of at most
     `max_distance` differing bits, its own included.  Null, empty and blank
     texts have fingerprint zero, which links like any other.  Repeated rows
-    repeat in the result; a row without an id gets the component of its
-    fingerprint, null if no linked row has an id.  An empty table gives an
-    empty result.
+    repeat in the result; a row without an id links like any other and gets the
+    smallest id it reaches, null if no linked row has one.  Different texts under
+    one id do not link by it.  An empty table gives an empty result.
 
     Equal fingerprints are grouped first, so thousands of copies count once in
-    the search.  The distinct ones are cut into shards by a vantage-point tree
-    whose points come from a bounded sample; the shard count follows the number
-    of fingerprints.  Links leave a shard as one link per member.
+    the search.
     """
     prints = documents.select(
         F.col(id_column).alias("_id"), fingerprint(F.col("text"), shingle_words).alias("_print")
     ).checkpoint()
     distinct = prints.groupBy("_print").agg(F.min("_id").alias("_first"))
-    spark = documents.sparkSession
-    sample = distinct.orderBy(F.xxhash64("_print"), "_print").limit(_SAMPLE).select("_print").toPandas()["_print"]
-    depth = max(0, int(np.ceil(np.log2(max(1, distinct.count() / _SHARD)))))
-    tree = spark.sparkContext.broadcast(
-        vantage_tree(sample.to_numpy(np.int64).view(np.uint64), depth, max_distance)
-    )
-
-    def place(batches):
-        for batch in batches:
-            prints = batch.column("_print").to_numpy(zero_copy_only=False).view(np.uint64)
-            at, shard = shards(prints, tree.value, max_distance)
-            rows = batch.take(pa.array(at))
-            yield pa.RecordBatch.from_arrays([pa.array(shard), *rows.columns], ["_shard", "_print", "_first"])
-
-    def link(shard: pa.Table) -> pa.Table:
-        found = linked_groups(shard.column("_print").to_numpy().view(np.uint64), max_distance)
-        first = shard.column("_first").to_numpy()
-        apart = np.flatnonzero(found != np.arange(len(found)))
-        return pa.table({"a": first[apart], "b": first[found[apart]]})
-
-    placed = distinct.filter("_first is not null").mapInArrow(place, "_shard long, _print long, _first long")
-    links = placed.groupBy("_shard").applyInArrow(link, "a long, b long")
-    component = connected_components(links)
-    labelled = distinct.join(component, F.col("_first") == F.col("node"), "left").select(
-        "_print", F.coalesce("component", "_first").alias("component_id")
-    )
-    return prints.join(labelled, "_print").select(
+    groups = distinct.join(linked_prints(distinct, max_distance), "_print")
+    named = groups.groupBy("_group").agg(F.min("_first").alias("component_id"))
+    return prints.join(groups.join(named, "_group").select("_print", "component_id"), "_print").select(
         F.col("_id").alias(id_column), F.col("_print").alias("fingerprint"), "component_id"
     )
 
 
 def one_per_group(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """`documents` with one document of each near-duplicate group: the one with
-    the smallest id.  Rows that share an id count as one document; rows without
-    an id cannot be told apart by one and all stay."""
-    groups = near_duplicates(documents, shingle_words, max_distance)
-    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_kept_id")).distinct()
-    named = documents.join(kept, F.col("doc_id") == F.col("_kept_id"), "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(documents.filter("doc_id is null"))
+    """`documents` with one row of each near-duplicate group: the one with the smallest id,
+    or one without an id if no row of the group has any.  Groups go by text alone, so
+    unrelated texts that share an id all stay."""
+    text_hash = F.xxhash64("text")
+    prints = documents.select(
+        "doc_id", text_hash.alias("_text"), fingerprint(F.col("text"), shingle_words).alias("_print")
+    ).checkpoint()
+    groups = prints.join(linked_prints(prints.select("_print").distinct(), max_distance), "_print")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_text")).alias("_first")
+    kept = groups.groupBy("_group").agg(first).select(
+        F.col("_first.doc_id").alias("_kept_id"), F.col("_first._text").alias("_kept_text")
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (text_hash == F.col("_kept_text"))
+    return documents.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
