@@ -25,3 +25,10 @@ def test_no_task_gets_all_queries_of_a_group(spark, monkeypatch):
         best = sorted((-int(values[q] @ v), i) for i, v in enumerate(values) if i != q)[:3]
         want += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
     assert sorted(map(tuple, found)) == want
+
+
+def test_a_repeated_query_is_asked_once(spark):
+    rows = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(30)], "vec_id long, embedding array<double>")
+    asked = rows.filter("vec_id = 3")
+    found = neighbours.nearest(rows, asked.unionByName(asked), k=5, scale=1.0).collect()
+    assert [(r["rank"], r["vec_id"]) for r in sorted(found)] == [(1, 29), (2, 28), (3, 27), (4, 26), (5, 25)]

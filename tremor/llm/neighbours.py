@@ -58,10 +58,11 @@ def _best(queries: pa.Table, group: pa.Table, width: int, k: int) -> pa.Table:
     data = _matrix(group.column("v").to_pylist(), width)
     out: list[tuple[np.ndarray, ...]] = []
     asked, own = queries.column("query_id").to_numpy(), queries.column("q").to_pylist()
+    floors = queries.column("floor").fill_null(-(2**63)).to_numpy()
     for at in range(0, len(asked), 256):
         scores = _products(_matrix(own[at : at + 256], width), data)
-        for query, row in zip(asked[at : at + 256], scores):
-            others = np.flatnonzero(ids != query)
+        for query, floor, row in zip(asked[at : at + 256], floors[at : at + 256], scores):
+            others = np.flatnonzero((ids != query) & (row >= floor))
             row = row[others]
             if len(row) > k:
                 near = np.flatnonzero(row >= np.partition(row, -k)[-k])
@@ -77,13 +78,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: float =
 
     Both tables have `vec_id` and `embedding`.  A vector with the query's own id
     is no candidate; ties go to the smaller id.  Returns `query_id`, `rank` from
-    1, `vec_id`, `score`; queries without candidates do not appear.
+    1, `vec_id`, `score`; queries without candidates do not appear.  A query that is
+    stored repeatedly is asked once.
 
     Vectors join the group of their nearest pivot.  A query first meets its own
     group, whose k-th score is a floor for its answer.  By Cauchy-Schwarz no
     member of another group scores above `q.p + |q| r`, with p the pivot and r
     the group's radius, so the query is copied only to groups that reach the
-    floor.  Large groups are cut into slices, so a cluster that holds a third of
+    floor, and gets only scores that reach it from there.  Large groups are cut into slices, so a cluster that holds a third of
     all vectors is still compared in pieces of bounded size.  So are the queries
     sent to a group: they are cut into blocks, and each slice is copied to every
     block of its group.
@@ -127,10 +129,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: float =
                     reach = bound >= floor[:, None]
                     reach[np.arange(len(own)), nearest_cell] = False
                 row, cell = np.nonzero(reach & (slices > 0))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(cell), batch.column("query_id").take(pa.array(row)), batch.column("q").take(pa.array(row))],
-                    ["cell", "query_id", "q"],
-                )
+                sent = [batch.column(c).take(pa.array(row)) for c in ("query_id", "q", "floor")]
+                yield pa.RecordBatch.from_arrays([pa.array(cell), *sent], ["cell", "query_id", "q", "floor"])
 
         return run
 
@@ -138,7 +138,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: float =
         return _best(asked, group, width, k)
 
     def search(asked: DataFrame, home: bool) -> DataFrame:
-        sent = asked.mapInArrow(send(home), "cell long, query_id long, q binary")
+        sent = asked.mapInArrow(send(home), "cell long, query_id long, q binary, floor long")
         blocks = [0] * len(pivots)
         for r in sent.groupBy("cell").count().collect():
             blocks[r["cell"]] = -(-r["count"] // _BLOCK)
@@ -155,8 +155,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: float =
     def top(found: DataFrame) -> DataFrame:
         return found.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k)
 
-    asked = scaled_vectors(queries, scale).select(F.col("vec_id").alias("query_id"), F.col("v").alias("q"))
-    own = top(search(asked, True)).drop("rank").checkpoint()
+    asked = scaled_vectors(queries, scale).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("v").alias("q"))
+    own = top(search(asked.withColumn("floor", F.lit(None).cast("long")), True)).drop("rank").checkpoint()
     floors = own.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
     others = search(asked.join(floors, "query_id", "left"), False)
     return top(own.unionByName(others)).select("query_id", "rank", "vec_id", "score")
