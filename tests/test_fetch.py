@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 
 from pyspark.sql import functions as F
 
@@ -152,3 +153,15 @@ def test_replayed_fetch_and_report_match_their_statements(spark, sf001):
 
     assert_same(jobs.replayed_fetch(spark, sf001).drop("request_id", "requested_at"), sf001, jobs.REPLAYED_FETCH_SQL)
     assert_same(jobs.range_batch_report(spark, sf001), sf001, jobs.RANGE_BATCH_REPORT_SQL)
+
+
+def test_a_waiting_request_holds_up_no_other():
+    from tremor.sources import http
+
+    refuse = lambda request, attempt: (503, f"{request['n']}/{attempt}", None)
+    started = time.monotonic()
+    found = list(http._attempts([{"n": n} for n in range(200)], refuse, 3, 0.2, http.FINAL_STATUSES))
+    assert time.monotonic() - started < 5  # one after another, the waits alone take two minutes
+    assert sorted(body for _, (_, _, _, body, _) in found) == sorted(f"{n}/{a}" for n in range(200) for a in (1, 2, 3))
+    at = {body: when for _, (_, when, _, body, _) in found}
+    assert all((at[f"{n}/{a + 1}"] - at[f"{n}/{a}"]).total_seconds() > 0.15 * a for n in range(200) for a in (1, 2))
