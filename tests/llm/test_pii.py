@@ -6,7 +6,10 @@ import random
 import re
 import time
 
-from tremor.llm import pii
+import numpy as np
+from pyspark.sql import functions as F
+
+from tremor.llm import boosting, pii
 
 
 def test_disguised_addresses_are_found(spark):
@@ -22,6 +25,28 @@ def test_disguised_addresses_are_found(spark):
     assert pii._redact("see you @ home. Then we talk", model) == "see you @ home. Then we talk"
 
 
+def test_every_document_is_learned_from(spark):
+    # Invented addresses, all in texts with large hashes, among many texts without any.
+    place = F.xxhash64("text")
+    mail = spark.range(4_000).select(F.concat(F.lit("mail ann"), "id", F.lit("@b"), "id", F.lit(".org now")).alias("text"))
+    plain = spark.range(21_000).select(F.concat(F.lit("nothing to see in "), "id").alias("text"))
+    model = pii.fit(mail.orderBy(place.desc()).limit(40).unionByName(plain))
+    assert pii._redact("write to jane(at)example.org today", model) == "write to [email] today"
+
+
+def test_trees_are_the_same_wherever_the_sums_are_made(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [([float(rng.randint(0, 9)) for _ in range(3)], rng.randint(1, 5)) for _ in range(300)]
+    rows = [(x, int(x[0] > 4 or x[1] == 2), n) for x, n in rows]
+    examples = spark.createDataFrame(rows, "features array<double>, label int, n long").repartition(3)
+    few = boosting.BoostedTrees(rounds=4).fit(examples)
+    monkeypatch.setattr(boosting, "_FEW", 0)
+    many = boosting.BoostedTrees(rounds=4).fit(examples)
+    x = np.array([r[0] for r in rows])
+    assert np.allclose(few.probability(x), many.probability(x))
+    assert ((few.probability(x) > 0.5) == [r[1] for r in rows]).mean() > 0.95
+
+
 # The plain patterns of strict matches.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",

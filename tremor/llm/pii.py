@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import string
 from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate, batched
+from itertools import accumulate, batched, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremor.llm.boosting import BoostedTrees
+from tremor.llm.boosting import BoostedTrees, matrix
 from tremor.llm.common import read, str_values
 
 KINDS = ("email", "ip", "card", "phone")
@@ -35,6 +36,9 @@ _HIDDEN_HOST = re.compile(r" ?[A-Za-z0-9-]+(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0
 _DISGUISES = [(" @ ", "."), (" @ ", " . "), ("(at)", "."), ("[at]", "."), (" (at) ", " (dot) "), (" [at] ", " [dot] ")]
 _SENTENCE_ENDS = [(" @ ", ". "), ("@", ". "), (" (at) ", ". ")]
 
+_STEPS = 10_000  # of probability, between which thresholds lie
+_ROWS_PER_TASK = 20_000  # different rows of features that one task learns from, where there are cores enough
+
 
 class Span(NamedTuple):
     start: int
@@ -90,9 +94,9 @@ def _name_start(text: str, at: int, least: int) -> int:
 
 def _dotted_quads(text: str) -> Iterator[Span]:
     """Matches of four numbers joined by dots: every chain of numbers, cut from its start."""
-    for chain in _DOTTED.finditer(text):
-        if chain[0].count(".") >= 3:
-            groups = [g.span() for g in _GROUP.finditer(text, *chain.span())]
+    for quads in _DOTTED.finditer(text):
+        if quads[0].count(".") >= 3:
+            groups = [g.span() for g in _GROUP.finditer(text, *quads.span())]
             for i in range(0, len(groups) - 3, 4):
                 yield Span(groups[i][0], groups[i + 3][1], "ip")
 
@@ -206,61 +210,75 @@ def disguised(text: str, address: Span) -> list[tuple[str, Span, bool]]:
     return out
 
 
-def _examples(batches):
+def _settled(text: str) -> Iterator[tuple[str, Span, int]]:
     """Candidates that strict patterns settle: right if they equal a match, wrong
     if they only overlap one or lie in text where none failed.  A disguised
     address is settled by no pattern, so examples of it are made from strict ones."""
+    good, bad = strict_spans(text)
+    right, held, failed = set(good), _Held(good), _Held(bad)
+    for c in chain(candidates(text), good):
+        if c in right or (held.overlaps(c) if c.kind == "email" else not failed.overlaps(c)):
+            yield text, c, int(c in right)
+    for address in good:
+        if address.kind == "email":
+            near = text[max(0, address.start - 3) : address.end + 3]
+            start = min(3, address.start)
+            own = Span(start, start + address.end - address.start, "email")
+            for changed, span, fits in disguised(near, own):
+                yield changed, span, int(fits)
+
+
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each row of features occurs with each label."""
     for batch in batches:
-        rows, labels = [], []
-        for text in str_values(batch.column("text")):
-            good, bad = strict_spans(text)
-            right, held, failed = set(good), _Held(good), _Held(bad)
-            for c in [*candidates(text), *good]:
-                if c in right or (held.overlaps(c) if c.kind == "email" else not failed.overlaps(c)):
-                    rows.append(features(text, c))
-                    labels.append(int(c in right))
-            for address in good:
-                if address.kind == "email":
-                    near = text[max(0, address.start - 3) : address.end + 3]
-                    start = min(3, address.start)
-                    own = Span(start, start + address.end - address.start, "email")
-                    for changed, span, right in disguised(near, own):
-                        rows.append(features(changed, span))
-                        labels.append(int(right))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.int32())], ["features", "label"]
-        )
-
-
-def fit(documents: DataFrame, max_documents: int = 20_000, precision: float = 0.99) -> PiiModel:
-    """Learn what personal data looks like from the strict matches of a sample.
-
-    The sample holds `max_documents` texts, those with the smallest hashes.  A third of
-    its candidates calibrate the thresholds: each kind's lowest probability
+        settled = ((*features(*c[:2]), c[2]) for text in str_values(batch.column("text")) for c in _settled(text))
+        for block in batched(settled, 100_000):
+            rows = Counter(block)
+            columns = [
+                pa.array([r[:-1] for r in rows], pa.list_(pa.float64())), pa.array([r[-1] for r in rows], pa.int32()),
+                pa.array(rows.values(), pa.int64()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["features", "label", "n"])
+
+
+def _calibrated(trees: BoostedTrees, aside: DataFrame, precision: float) -> dict[str, float]:
+    """Each kind's lowest probability, in steps of 1 / _STEPS, from which at least `precision` of the examples are right."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = matrix(batch.column("features"))
+            step = np.floor(trees.probability(x) * _STEPS).astype(np.int32)
+            columns = [pa.array(x[:, 0].astype(np.int32)), pa.array(step), batch.column("label"), batch.column("n")]
+            yield pa.RecordBatch.from_arrays(columns, ["kind", "step", "label", "n"])
+
+    placed = aside.select("features", "label", "n").mapInArrow(place, "kind int, step int, label int, n long")
+    steps = placed.groupBy("kind", "step").agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).toPandas()
+    thresholds = {}
+    for i, kind in enumerate(KINDS):
+        own = steps[steps["kind"] == i].sort_values("step", ascending=False)
+        sure = own["step"][own["right"].cumsum() >= precision * own["n"].cumsum()]
+        thresholds[kind] = max(0.5, sure.min() / _STEPS) if len(sure) else 2.0
+    return thresholds
+
+
+def fit(documents: DataFrame, precision: float = 0.99) -> PiiModel:
+    """Learn what personal data looks like from the strict matches of all documents.
+
+    A third of the candidates calibrate the thresholds: each kind's lowest probability
     from which at least `precision` of them are right.  Without examples of
     both classes the model adds nothing.
     """
-    place = F.xxhash64(*[c for c in ("doc_id", "text") if c in documents.columns])
-    least = documents.select(place.alias("place")).orderBy("place").limit(max_documents).agg(F.max("place")).first()[0]
-    chosen = documents.filter(place <= F.lit(least).cast("long"))
-    rows = chosen.select("text").mapInArrow(_examples, "features array<double>, label int")
-    rows = rows.orderBy(F.xxhash64("features"), "label").limit(4 * max_documents).toPandas()
-    never = dict.fromkeys(KINDS, 2.0)
-    if rows["label"].nunique() < 2 or len(rows) < 12:
-        return PiiModel(None, never)
-    x, y = np.array(rows["features"].tolist()), rows["label"].to_numpy()
-    aside = np.arange(len(y)) % 3 == 0
-    if len(np.unique(y[~aside])) < 2:
-        return PiiModel(None, never)
-    trees = BoostedTrees().fit(x[~aside], y[~aside])
-    p, kinds = trees.probability(x[aside]), x[aside, 0]
-    thresholds = {}
-    for i, kind in enumerate(KINDS):
-        order = np.argsort(-p[kinds == i], kind="stable")
-        right = np.cumsum(y[aside][kinds == i][order]) / np.arange(1, len(order) + 1)
-        good = np.flatnonzero(right >= precision)
-        thresholds[kind] = max(0.5, float(p[kinds == i][order][good[-1]])) if len(good) else 2.0
-    return PiiModel(trees, thresholds)
+    seen = documents.select("text").mapInArrow(_examples, "features array<double>, label int, n long")
+    counted = seen.groupBy("features", "label").agg(F.sum("n").alias("all"))
+    third = F.floor((F.col("all") + F.pmod(F.xxhash64("features", "label"), F.lit(3))) / 3)
+    split = counted.withColumn("aside", third).sortWithinPartitions("features", "label").checkpoint()
+    rows, total = split.agg(F.count("*"), F.sum("all")).first()
+    split = split.coalesce(min(documents.sparkSession.sparkContext.defaultParallelism, 1 + rows // _ROWS_PER_TASK))
+    learned = split.withColumn("n", F.col("all") - F.col("aside")).where("n > 0")
+    if (total or 0) < 12 or learned.agg(F.count_distinct("label")).first()[0] < 2:
+        return PiiModel(None, dict.fromkeys(KINDS, 2.0))
+    trees = BoostedTrees().fit(learned)
+    return PiiModel(trees, _calibrated(trees, split.withColumn("n", F.col("aside")).where("n > 0"), precision))
 
 
 def personal_data(text: Column, model: PiiModel) -> Column:
