@@ -237,3 +237,11 @@ def test_every_batch_has_its_whole_duration_after_a_restart(spark, sf0001):
     own = {r.batch_id: r.latency_seconds for r in spark.read.parquet(f"{run_dir}/batch_metrics").collect()}
     assert [r.batch_id for r in metrics] == [0, 1]
     assert all(r.latency_seconds > own[r.batch_id] for r in metrics)
+
+
+def test_long_lists_get_longer_steps_not_more(spark):
+    root = tempfile.mkdtemp(prefix="tremor-steps-")
+    steps.stage(spark.range(1_000), root, ["id"], F.lit(1), 10, 10)
+    rows = spark.read.parquet(f"{root}/rows/version=*")
+    sizes = [r["count"] for r in rows.groupBy("step").count().collect()]
+    assert sizes == [40] * steps.MOST_STEPS
