@@ -41,3 +41,24 @@ def test_origin_names_a_message_wherever_it_lies(spark):
     place = [c.alias(n) for c, n in zip(topics.message_position(), ("log", "number"))]
     found = rows.where("value <> 'c'").unionByName(named).select("value", *place).collect()
     assert sorted(map(tuple, found)) == [("a", "t/0", 5), ("b", "t/0", 6), ("c", "origin/12/3/1/", 40)]
+
+
+def test_one_topic_partition_is_looked_up_by_many_tasks(spark):
+    log = ledger.Ledger(spark, tempfile.mkdtemp(prefix="tremor-ledger-") + "/read")
+    place = F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        unread = log.unread(spark.range(400_000).select(*place), 0)
+        rows = [r["count"] for r in unread.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset(coalesce)
+    assert sum(rows) == 400_000 and max(rows) < 200_000
+
+
+def test_ranges_stored_with_longer_bins_are_known(spark, monkeypatch):
+    log = ledger.Ledger(spark, tempfile.mkdtemp(prefix="tremor-ledger-") + "/read")
+    batch = spark.createDataFrame([("t", 0, o, "") for o in range(100)], SCHEMA)
+    log.record(batch, 0)
+    monkeypatch.setattr(ledger, "BIN", 10)
+    assert log.unread(batch, 1).count() == 0
