@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -47,3 +48,27 @@ def test_every_event_is_delivered_once(spark):
     asked = found.responses.groupBy("slice_id", "slice_start", "slice_end").count()
     assert asked.where("count > 1").count() == 0
     assert found.responses.where("slice_id = 9").count() == 1
+
+
+def test_parts_follow_the_count_and_cover_the_slice(spark):
+    prepare_session(spark)
+    end = START + dt.timedelta(milliseconds=999, microseconds=500)
+    told = ["450 matching events exceeds search limit of 100.", "exceeds search limit", "9000000 matching events exceeds search limit of 0"]
+    rows = [(1, i, START, end, body) for i, body in enumerate(told)]
+    refused = spark.createDataFrame(rows, "run_id bigint, slice_id int, slice_start timestamp, slice_end timestamp, body string")
+    first = int(START.timestamp() * 1_000_000)
+    micros = [(F.unix_micros(c) - first).alias(c) for c in ("slice_start", "slice_end")]
+    for slice_id, parts in enumerate((9, 4, 1000)):
+        found = [tuple(r) for r in busy.shorter(refused, 4).where(F.col("slice_id") == slice_id).select(*micros).orderBy("slice_start").collect()]
+        assert len(found) == parts and found[0][0] == 0 and found[-1][1] == 999_500
+        assert all(b[0] - a[1] == 1000 for a, b in zip(found, found[1:]))
+
+
+def test_few_rounds_reach_a_crowded_millisecond(spark):
+    prepare_session(spark)
+    schema = "run_id bigint, slice_id int, slice_start timestamp, slice_end timestamp"
+    run_dir = tempfile.mkdtemp(prefix="tremor-busy-")
+    slices = spark.createDataFrame([(1, 0, START, START + dt.timedelta(days=30))], schema)
+    found = busy.fetch_until_it_fits(slices, run_dir, fetcher=answer)
+    assert found.refused.count() == 1
+    assert len(os.listdir(f"{run_dir}/responses")) <= 11

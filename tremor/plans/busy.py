@@ -1,4 +1,4 @@
-"""Fetching busy times: a slice that the service refuses for its size is asked for in halves."""
+"""Fetching busy times: a slice that the service refuses for its size is asked for in shorter ones."""
 
 from __future__ import annotations
 
@@ -18,19 +18,32 @@ from tremor.sources.tables import RESPONSES_SCHEMA
 REFUSED = 400
 TOO_MANY = "exceeds search limit"
 _MILLISECOND = 1_000
+_MOST_PARTS = 10_000  # that one refused slice is cut into at once
+_FINEST = 16  # least number of parts after some rounds
 
 _REQUEST = ["run_id", "slice_id", "slice_start", "slice_end"]
 
 
-def halves(refused: DataFrame) -> DataFrame:
-    """Two shorter slices for each refused one, without a common instant.  Event times
-    are whole milliseconds, so the second starts one after the end of the first."""
-    start, end = F.unix_micros("slice_start"), F.unix_micros("slice_end")
-    first = F.floor(start / _MILLISECOND)
-    middle = (first + F.floor((F.floor(end / _MILLISECOND) - first) / 2)) * _MILLISECOND
-    span = lambda a, b: F.struct(F.timestamp_micros(a).alias("slice_start"), F.timestamp_micros(b).alias("slice_end"))
-    parts = F.explode(F.array(span(start, F.greatest(middle, start)), span(middle + _MILLISECOND, end)))
-    return refused.select("run_id", "slice_id", parts.alias("part")).select("run_id", "slice_id", "part.*")
+def shorter(refused: DataFrame, least: int = 2) -> DataFrame:
+    """Shorter slices in place of each refused one (with its answer's `body`), without a common instant.
+
+    The service tells how many events it found and how many it sends at once.  A slice is
+    cut into twice as many parts as that takes, and into `least` at least.  Event times are
+    whole milliseconds, so each part starts one after the end of the part before."""
+    told = lambda group: F.regexp_extract("body", rf"(\d{{1,15}}) matching events {TOO_MANY} of (\d{{1,15}})", group)
+    found, limit = [F.coalesce(told(g).try_cast("double"), F.lit(1.0)) for g in (1, 2)]
+    first, last = [F.floor(F.unix_micros(c) / _MILLISECOND) for c in ("slice_start", "slice_end")]
+    wanted = F.greatest(F.ceil(2 * found / F.greatest(limit, F.lit(1.0))), F.lit(least))
+    cut = refused.select(
+        *_REQUEST, first.alias("first"), (last - first + 1).alias("length"),
+        F.least(wanted, F.lit(_MOST_PARTS), last - first + 1).alias("parts"),
+    )
+    cut = cut.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    at = lambda part: (F.col("first") + F.floor(F.col("length") * part / F.col("parts"))) * _MILLISECOND
+    start = F.when(F.col("part") == 0, F.unix_micros("slice_start")).otherwise(at(F.col("part")))
+    end = F.when(F.col("part") == F.col("parts") - 1, F.unix_micros("slice_end"))
+    end = end.otherwise(F.greatest(at(F.col("part") + 1) - _MILLISECOND, start))
+    return cut.select("run_id", "slice_id", F.timestamp_micros(start).alias("slice_start"), F.timestamp_micros(end).alias("slice_end"))
 
 
 @dataclass
@@ -48,8 +61,9 @@ def fetch_until_it_fits(
     """Fetch `slices` (run_id, slice_id, slice_start, slice_end), and those that the service
     refuses in ever shorter pieces, down to a single millisecond.
 
-    Each round sends all open requests in parallel and stores their answers once; a
-    refused slice of thirty days takes at most 32 rounds.  `ask` may add columns to
+    Each round sends all open requests in parallel and stores their answers once.  Slices
+    that stay refused are crowded at some instant, so later rounds cut them finer: one of
+    thirty days takes at most 11 rounds.  `ask` may add columns to
     the requests for the fetcher to see; `fetching` goes to `http.fetch_slices`."""
     spark = slices.sparkSession
     open_, number = slices.select(*_REQUEST), 0
@@ -60,10 +74,10 @@ def fetch_until_it_fits(
         path = f"{run_dir}/responses/round={number}"
         attempts.select(*RESPONSES_SCHEMA.fieldNames()).write.mode("errorifexists").parquet(path)
         answers = spark.read.schema(RESPONSES_SCHEMA).parquet(path)
-        refused = answers.where((F.col("status_code") == REFUSED) & F.contains("body", F.lit(TOO_MANY))).select(*_REQUEST)
+        refused = answers.where((F.col("status_code") == REFUSED) & F.contains("body", F.lit(TOO_MANY))).select(*_REQUEST, "body")
         longer = F.unix_micros("slice_end") - F.unix_micros("slice_start") >= _MILLISECOND
-        refused.where(~longer).write.mode("errorifexists").parquet(f"{run_dir}/refused/round={number}")
-        open_, number = halves(refused.where(longer)), number + 1
+        refused.where(~longer).drop("body").write.mode("errorifexists").parquet(f"{run_dir}/refused/round={number}")
+        open_, number = shorter(refused.where(longer), min(2 ** (number + 1), _FINEST)), number + 1
         if open_.isEmpty():
             stored = lambda name, schema: spark.read.schema(schema).parquet(f"{run_dir}/{name}/*")
             return BusyFetch(stored("responses", RESPONSES_SCHEMA), stored("refused", refused_schema))
