@@ -48,3 +48,15 @@ def test_hashes_alike_but_for_their_lowest_bits_are_told_apart():
     distinct, at = language_model._distinct(keys)
     assert distinct.tolist() == [4, 5, 6, 7, 2**63, 2**63 + 1]
     assert distinct[at].tolist() == keys.tolist()
+
+
+def test_chunks_are_stored_where_their_counts_meet_them(spark):
+    """Joined to counts by chunk, only the counts are shuffled; the table's name is gone afterwards."""
+    chunks = spark.range(40).selectExpr("id as chunk", "cast(id as string) as words")
+    counts = spark.range(80).selectExpr("id % 40 as chunk", "id as n")
+    join = lambda chunk, own: pa.table({"chunk": chunk.column("chunk"), "n": [own.num_rows]})
+    with language_model._bucketed(chunks, f"{new_run_dir(spark, 'chunks')}/chunks", 8) as stored:
+        joined = stored.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(join, "chunk long, n long")
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        assert sorted(map(tuple, joined.collect())) == [(i, 2) for i in range(40)]
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("chunks_")]

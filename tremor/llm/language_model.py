Language model scores: store token chunks in buckets instead of shuffling them four times

Symptom: op3_language_model_scores wrote 9.6 MB of shuffle data for each MB of documents.
Evidence: at 0.51 GB, four joins of the token chunks with their counts each shuffled the whole chunk table, 473 MB a time and 1,894 of 4,905 MB in all.
Fix: the chunk table is written in buckets by chunk number, as many as there are partitions for the documents, so only the much smaller counts move to it.
Effect: at 0.6 GB of input CPU 668 -> 670 s, shuffle 5.59 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 4.18 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 101 -> 67 MB; at 6 GB of input CPU 8902 -> 8616 s, shuffle 69.12 -> 48.15 GB, spill 0.00 -> 0.00 GB, read 47.82 -> 47.90 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 0.6 GB of input CPU 309 -> 340 s, shuffle 1.50 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -13,7 +13,10 @@ the weights that texts outside the training set need.
 
 from __future__ import annotations
 
+import uuid
 from array import array
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from itertools import chain
 from typing import NamedTuple
@@ -430,6 +433,19 @@ def _combine(chunk: pa.Table) -> pa.Table:
     return pa.table({"doc_id": ids} | {name: docs[c].copy() for name, c in names.items()})
 
 
+@contextmanager
+def _bucketed(chunks: DataFrame, path: str, partitions: int) -> Iterator[DataFrame]:
+    """The chunks as a table stored under `path` in buckets by their number, so that what is
+    joined to them by it comes to them and they stay where they are.  Spark reads buckets
+    only through a named table; dropping the name leaves the files."""
+    spark, name = chunks.sparkSession, f"chunks_{uuid.uuid4().hex}"
+    try:
+        chunks.write.format("parquet").option("path", path).bucketBy(partitions, "chunk").saveAsTable(name)
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def score(documents: DataFrame, path: str) -> tuple[DataFrame, int]:
     """log10 probability of every document (`doc_id`, `text`) under a model of
     those marked `training`, and the number of tokens in these.
@@ -453,21 +469,20 @@ def score(documents: DataFrame, path: str) -> tuple[DataFrame, int]:
         return spark.read.schema(table.schema).parquet(f"{path}/{name}")
 
     rows = documents.select("doc_id", "text", "training", F.monotonically_increasing_id().alias("row"))
-    chunks = stored(rows.mapInArrow(_chunk, CHUNKS), "chunks")
-    counts, discounts = [], []
-    known = lambda: chunks.groupBy("chunk").cogroup(reduce(DataFrame.unionByName, counts).groupBy("chunk"))
-    for order in range(ORDER):  # one after the other, so that only one order's keys are under way
-        sent = known().applyInArrow(_send(order, buckets), SENT) if order else chunks.mapInArrow(_send_words(buckets), SENT)
-        found = stored(sent.groupBy("bucket").applyInArrow(_sum, COUNTS), f"counts_{order + 1}")
-        stats = np.zeros(DISCOUNTED + 4, np.int64)
-        for row in found.filter("chunk = -1").select("counts").collect():
-            stats += np.frombuffer(row["counts"], np.int64)
-        discounts.append(Discounts.of(stats))
-        counts.append(found.filter("chunk >= 0").withColumn("order", F.lit(order)))
-    weights = []
-    for turn in range(_TURNS):  # contexts are the largest table, so only a share of them is under way
-        contexts = known().applyInArrow(_weigh(discounts, buckets, turn), CONTEXTS)
-        weights.append(stored(contexts.groupBy("bucket").applyInArrow(_back_off, WEIGHTS), f"weights_{turn + 1}"))
+    counts, discounts, weights = [], [], []
+    with _bucketed(rows.mapInArrow(_chunk, CHUNKS), f"{path}/chunks", partition_count(documents)) as chunks:
+        known = lambda: chunks.groupBy("chunk").cogroup(reduce(DataFrame.unionByName, counts).groupBy("chunk"))
+        for order in range(ORDER):  # one after the other, so that only one order's keys are under way
+            sent = known().applyInArrow(_send(order, buckets), SENT) if order else chunks.mapInArrow(_send_words(buckets), SENT)
+            found = stored(sent.groupBy("bucket").applyInArrow(_sum, COUNTS), f"counts_{order + 1}")
+            stats = np.zeros(DISCOUNTED + 4, np.int64)
+            for row in found.filter("chunk = -1").select("counts").collect():
+                stats += np.frombuffer(row["counts"], np.int64)
+            discounts.append(Discounts.of(stats))
+            counts.append(found.filter("chunk >= 0").withColumn("order", F.lit(order)))
+        for turn in range(_TURNS):  # contexts are the largest table, so only a share of them is under way
+            contexts = known().applyInArrow(_weigh(discounts, buckets, turn), CONTEXTS)
+            weights.append(stored(contexts.groupBy("bucket").applyInArrow(_back_off, WEIGHTS), f"weights_{turn + 1}"))
     result = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     found = reduce(DataFrame.unionByName, weights).groupBy("chunk").applyInArrow(_combine, result)
     return found, discounts[0].total
