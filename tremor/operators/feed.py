@@ -115,11 +115,12 @@ def classify_responses(responses: DataFrame, features_as: str = "variant") -> Da
     # A document the reader flagged is either not JSON at all, or JSON of the
     # wrong shape; only flagged rows pay for the second, validating parse.
     not_json = body.isNull() | (p.getField(CORRUPT_COLUMN).isNotNull() & ~is_json(body))
+    # Whether there are features comes first, so that telling good responses from
+    # failed ones reads each body once.
     reason = (
         F.when(F.col("status_code").isNull(), F.lit(REASON_NO_RESPONSE))
         .when(F.col("status_code") != 200, F.lit(REASON_HTTP_STATUS))
-        .when(not_json, F.lit(REASON_NOT_JSON))
-        .when(p.getField("features").isNull(), F.lit(REASON_NO_FEATURES))
+        .when(p.getField("features").isNull(), F.when(not_json, F.lit(REASON_NOT_JSON)).otherwise(F.lit(REASON_NO_FEATURES)))
     )
     features = p.getField("features")
     if features_as == "text":
@@ -168,8 +169,11 @@ def feature_text(doc: Column) -> Column:
 
 def explode_feature_docs(ok: DataFrame, keep: list[str]) -> DataFrame:
     """One row per element of each successful response's features, in order,
-    as a VARIANT `doc`."""
-    return ok.select(*keep, F.posexplode("features").alias("pos", "doc"))
+    as a VARIANT `doc`.
+
+    Spark filters on an exploded column before it explodes it, and would read the
+    bodies again for that; it does not filter on an expression."""
+    return ok.select(*keep, F.posexplode(F.coalesce("features", F.array())).alias("pos", "doc"))
 
 
 def explode_features(ok: DataFrame, keep: list[str]) -> DataFrame:
