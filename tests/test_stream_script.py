@@ -9,8 +9,11 @@ import json
 import os
 import tempfile
 
+from tremor.operators import reports
+from tremor.operators.messages import flatten_messages
 from tremor.schema import envelope_schema
 from tremor.sources import topic as topics
+from tremor.session import new_run_dir
 from tremor.streaming import jobs, runner
 
 DAY_MS = 86_400_000
@@ -94,3 +97,32 @@ def test_dedup_ingest_keeps_late_first_deliveries(spark):
     # "a" repeats and is dropped; "g" is far older than the newest event but new; the
     # message without an id stays.
     assert sorted(str(r["id"]) for r in rows.collect()) == ["None", "a", "b", "c", "d", "e", "f", "g"]
+
+
+def _flat(spark, values: list[str | None]):
+    """The flat rows of one batch with these message values."""
+    at = dt.datetime(2024, 1, 1)
+    rows = [(None, None if v is None else v.encode(), "earthquake-data", 0, i, at, 0) for i, v in enumerate(values)]
+    return flatten_messages(spark.createDataFrame(rows, envelope_schema()))
+
+
+def test_reports_of_a_batch_with_odd_rows_and_of_an_empty_one(spark):
+    run_dir = new_run_dir(spark, "odd_batches")
+    event = _event("a", 1, T0)[1]
+    jobs.batch_reports(run_dir, _flat(spark, [event, event, None, "", "not json", _event("b", 0, T0)[1]]), 0, 0.0)
+    jobs.batch_reports(run_dir, _flat(spark, []), 1, 0.0)
+    read = lambda name: spark.read.parquet(os.path.join(run_dir, name))
+    size = reports.data_size(_flat(spark, [event, event, _event("b", 0, T0)[1]])).first()["bytes"]
+    found = [tuple(r) for r in read("batch_metrics").select("batch_id", "rows", "bytes", "tsunami_events", "message").orderBy("batch_id").collect()]
+    assert found == [(0, 6, size, 2, reports.REPORT_HEADING), (1, 0, 0, 0, reports.EMPTY_REPORT)]
+    assert sorted(r["offset"] for r in read("tsunami").collect()) == [0, 1]
+    assert {(r["batch_id"], r["total_rows"]) for r in read("preview").collect()} == {(0, 6)}
+
+
+def test_preview_does_not_count_rows_that_are_counted(spark):
+    flat = _flat(spark, [value for _, value in STEPS[0]])
+    counted, given = reports.preview_head_tail(flat), reports.preview_head_tail(flat, total=3)
+    scans = lambda rows: rows._jdf.queryExecution().executedPlan().toString().count("CollectMetrics")
+    assert sorted(map(str, given.collect())) == sorted(map(str, counted.collect()))
+    assert given.schema["total_rows"].dataType == counted.schema["total_rows"].dataType
+    assert scans(given) < scans(counted)

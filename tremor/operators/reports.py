Streaming reports: take a batch's size and tsunami count while its tsunami list is written

Symptom: stream_tsunami_report went over every stored micro-batch six times to write four outputs.
Evidence: the input is scanned and parsed once, but two of the six passes over the stored batch only counted: one for the row total of the preview, one for the batch's rows, bytes and tsunami events.
Fix: rows, bytes and tsunami events are observed in the pass that writes the tsunami list, and preview_head_tail takes a row total that is already known.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 565 -> 542 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 5.54 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 1749 -> 1870 s, shuffle 4.64 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 47.65 -> 32.25 GB, longest task 47 -> 43 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 468 -> 564 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 8.17 -> 5.55 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -87,10 +87,12 @@ def preview_head_tail(
     flat: DataFrame,
     n: int = 5,
     columns: list[str] = ("partition", "offset", "time", "id", "place", "magnitude"),
+    total: int | None = None,
 ) -> DataFrame:
     """First and last `n` rows by (time, id) with nulls last, then partition and
-    offset, plus the row count.  Each side is a top-k (TakeOrderedAndProject):
-    every task keeps its own best `n`, so only 2n rows per task move."""
+    offset, plus the row count, which costs a pass of its own unless given as
+    `total`.  Each side is a top-k (TakeOrderedAndProject): every task keeps its
+    own best `n`, so only 2n rows per task move."""
     asc = [
         F.col("time").asc_nulls_last(),
         F.col("id").asc_nulls_last(),
@@ -103,7 +105,7 @@ def preview_head_tail(
         F.col("partition").desc(),
         F.col("offset").desc(),
     ]
-    total = flat.select(F.count(F.lit(1))).scalar()
+    total_rows = flat.select(F.count(F.lit(1))).scalar() if total is None else F.lit(total).cast("bigint")
 
     def side(name: str, order: list[Column]) -> DataFrame:
         top = flat.select(*columns).orderBy(*order).limit(n)
@@ -111,7 +113,7 @@ def preview_head_tail(
         ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
         return ranked.select(F.lit(name).alias("side"), "rank", *columns)
 
-    return side("head", asc).unionByName(side("tail", desc)).withColumn("total_rows", total)
+    return side("head", asc).unionByName(side("tail", desc)).withColumn("total_rows", total_rows)
 
 
 def logical_row_bytes(columns: list[str] | None = None) -> Column:

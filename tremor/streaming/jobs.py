@@ -18,7 +18,7 @@ import time
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -163,16 +163,20 @@ def batch_reports(run_dir: str, flat: DataFrame, batch_id: int, started: float,
     try:
         if keep_events:
             runner.overwrite_batch(flat.select(*FLAT_COLUMNS), f"{run_dir}/events", batch_id)
-        flagged = flat.where(F.col("tsunami") == 1).select(*_KEYS, *REPORT_COLUMNS)
-        runner.overwrite_batch(flagged, f"{run_dir}/tsunami", batch_id)
-        runner.overwrite_batch(reports.map_layers(flat), f"{run_dir}/map_layers", batch_id)
-        runner.overwrite_batch(reports.preview_head_tail(flat), f"{run_dir}/preview", batch_id)
-        # One aggregate gives the size and the tsunami status of the batch.
-        m = flat.agg(
+        # Writing the tsunami list passes over every row, so the size and the tsunami
+        # status of the batch are taken on the way.
+        measured = Observation()
+        observed = flat.observe(
+            measured,
             F.count(F.lit(1)).alias("rows"),
             F.coalesce(F.sum(reports.logical_row_bytes()), F.lit(0)).cast("bigint").alias("bytes"),
             F.count_if(reports.is_flagged(F.col("tsunami"))).cast("bigint").alias("tsunami_events"),
-        ).first()
+        )
+        flagged = observed.where(F.col("tsunami") == 1).select(*_KEYS, *REPORT_COLUMNS)
+        runner.overwrite_batch(flagged, f"{run_dir}/tsunami", batch_id)
+        m = measured.get
+        runner.overwrite_batch(reports.map_layers(flat), f"{run_dir}/map_layers", batch_id)
+        runner.overwrite_batch(reports.preview_head_tail(flat, total=m["rows"]), f"{run_dir}/preview", batch_id)
         mib = m["bytes"] / 1048576.0
         message = reports.REPORT_HEADING if m["tsunami_events"] > 0 else reports.EMPTY_REPORT
         elapsed = time.time() - started
